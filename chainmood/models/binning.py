@@ -1,0 +1,57 @@
+"""Quantile bins that let a forest learn from every quote without holding every quote.
+
+A tree only ever asks on which side of a bin's edge a feature lies. Examples that agree in all
+bins are the same to it, and can be handed over as one weighted row. MLlib keeps about 8 bytes per
+tree for each training row, so this matters: rows grow with the data, but occupied bins level off.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import inf
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainmood.operators.quantiles import exact_quantiles
+
+BINS_PER_FEATURE = 32
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The ascending lower edges of each feature's bins."""
+
+    edges: dict[str, list[float]]
+
+    def snap(self, rows: DataFrame) -> DataFrame:
+        """Replace each feature by the lower edge of its bin. The first bin is open below."""
+        if not self.edges:
+            return rows
+        numbers = {name: f"_{name}_bin" for name in self.edges}
+        numbered = Bucketizer(
+            splitsArray=[[-inf, *edges, inf] for edges in self.edges.values()],
+            inputCols=list(numbers),
+            outputCols=list(numbers.values()),
+        ).transform(rows)
+        snapped = {}
+        for name, edges in self.edges.items():
+            values = ", ".join(f"{edge!r}D" for edge in (edges[0], *edges))
+            snapped[name] = F.expr(f"array({values})[int({numbers[name]})]")
+        return numbered.withColumns(snapped).drop(*numbers.values())
+
+    def collapse(self, rows: DataFrame) -> DataFrame:
+        """The distinct snapped rows, with the `quote_count` that each stands for."""
+        return self.snap(rows).groupBy(*rows.columns).agg(F.count("*").alias("quote_count"))
+
+
+def fit_bins(rows: DataFrame, features: Sequence[str], count: int = BINS_PER_FEATURE) -> Bins:
+    """Up to `count` equally filled bins per feature, from exact quantiles over all rows."""
+    values = rows.unpivot([], list(features), "feature", "value")
+    levels = [step / count for step in range(count)]
+    edges = (
+        exact_quantiles(values, "value", levels, keys=["feature"])
+        .groupBy("feature")
+        .agg(F.sort_array(F.collect_set("value")))
+    )
+    return Bins(dict(sorted(edges.collect())))
