@@ -1,0 +1,45 @@
+"""Every job runs on every market, and returns what its plain SQL does where it has some."""
+
+import importlib
+import importlib.util
+
+import pytest
+
+from chainmood.cli import jobs
+from tests.support import assert_same_rows
+
+MARKETS = ["sample", "odd", "flat", "empty"]
+
+
+def sql_of(job):
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
+STATED = {name: sql_of(job) for name, job in jobs().items() if sql_of(job)}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_selected_runs(request, runs):
+    for test in request.session.items:
+        if test.module is request.module:
+            runs.start(test.callspec.params["job"], test.callspec.params["market"])
+
+
+@pytest.mark.parametrize("job", jobs())
+@pytest.mark.parametrize("market", MARKETS)
+def test_job_runs_in_the_jvm_without_pairing_all_rows(runs, job, market):
+    plan = runs(job, market).plan
+    assert "CartesianProduct" not in plan
+    assert "NestedLoopJoin" not in plan
+    assert "Python" not in plan
+
+
+@pytest.mark.parametrize("job", STATED)
+@pytest.mark.parametrize("market", MARKETS)
+def test_job_matches_its_sql(runs, job, market):
+    actual, expected = runs(job, market).table, runs.sql(STATED[job], market)
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)
