@@ -1,10 +1,12 @@
 """Arithmetic that never throws, whether or not the session is in ANSI mode."""
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LEVEL_STEPS = 100_000
+
 
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
@@ -21,11 +23,20 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def quantile_rank(count: Column | str, level: Column | float) -> Column:
-    """ceil(level * count), in decimals: doubles would put 0.07 of 100 values at rank 8."""
-    share = level if isinstance(level, Column) else F.lit(Decimal(str(level)))
-    exact = as_column(count).cast("decimal(19,0)") * share.cast("decimal(13,12)")
-    return F.ceil(exact).cast("bigint")
+def level_in_steps(level: float) -> int:
+    """A quantile level from 0 to 1 as a whole number of `LEVEL_STEPS`."""
+    steps = Fraction(str(level)) * LEVEL_STEPS
+    if steps.denominator != 1 or not 0 <= level <= 1:
+        raise ValueError(f"A quantile level lies from 0 to 1 with at most five decimals: {level}")
+    return int(steps)
+
+
+def quantile_rank(count: str, steps: str | int) -> Column:
+    """ceil(level * count), but at least 1, for a level given by `level_in_steps`.
+
+    It is worked out in whole numbers: doubles would put 0.07 of 100 values at rank 8.
+    """
+    return F.expr(f"greatest(1, ({count} * {steps} + {LEVEL_STEPS - 1}) div {LEVEL_STEPS})")
 
 
 def trailing_bit_count(value: Column, kept: int) -> Column:

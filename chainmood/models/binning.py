@@ -7,7 +7,7 @@ tree for each training row, so this matters: rows grow with the data, but occupi
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import inf
+from math import inf, nextafter
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -20,23 +20,26 @@ BINS_PER_FEATURE = 32
 
 @dataclass(frozen=True)
 class Bins:
-    """The ascending lower edges of each feature's bins."""
+    """The ascending upper edges of each feature's bins. An edge belongs to its bin."""
 
     edges: dict[str, list[float]]
 
     def snap(self, rows: DataFrame) -> DataFrame:
-        """Replace each feature by the lower edge of its bin. The first bin is open below."""
+        """Replace each feature by the upper edge of its bin. The last bin is open above."""
         if not self.edges:
             return rows
         numbers = {name: f"_{name}_bin" for name in self.edges}
         numbered = Bucketizer(
-            splitsArray=[[-inf, *edges, inf] for edges in self.edges.values()],
+            splitsArray=[
+                [-inf, *[nextafter(edge, inf) for edge in edges], inf]
+                for edges in self.edges.values()
+            ],
             inputCols=list(numbers),
             outputCols=list(numbers.values()),
         ).transform(rows)
         snapped = {}
         for name, edges in self.edges.items():
-            values = ", ".join(f"{edge!r}D" for edge in (edges[0], *edges))
+            values = ", ".join(f"{edge!r}D" for edge in (*edges, edges[-1]))
             snapped[name] = F.expr(f"array({values})[int({numbers[name]})]")
         return numbered.withColumns(snapped).drop(*numbers.values())
 
@@ -45,10 +48,10 @@ class Bins:
         return self.snap(rows).groupBy(*rows.columns).agg(F.count("*").alias("quote_count"))
 
 
-def fit_bins(rows: DataFrame, features: Sequence[str], count: int = BINS_PER_FEATURE) -> Bins:
-    """Up to `count` equally filled bins per feature, from exact quantiles over all rows."""
+def fit_bins(rows: DataFrame, features: Sequence[str]) -> Bins:
+    """Equally filled bins for each feature, from exact quantiles over all rows."""
     values = rows.unpivot([], list(features), "feature", "value")
-    levels = [step / count for step in range(count)]
+    levels = [step / BINS_PER_FEATURE for step in range(1, BINS_PER_FEATURE + 1)]
     edges = (
         exact_quantiles(values, "value", levels, keys=["feature"])
         .groupBy("feature")

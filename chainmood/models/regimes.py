@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainmood.execution import concurrently
+from chainmood.execution import concurrently, materialize
 from chainmood.functions.geometry import nearest_centre
 from chainmood.functions.weighted import weighted_mean
 from chainmood.models.components import Components, fit_pca
@@ -84,23 +84,32 @@ def refine_regimes(days: DataFrame, start: Centres = STARTING_CENTRES) -> Regime
     return refine(days, RegimeModel(fit_scaling(days), [] if days.isEmpty() else start))
 
 
-def fit_regimes(
-    days: DataFrame, k: int = REGIME_COUNT, seed: int = SEED, components: Components | None = None
-) -> RegimeModel:
+def fit_regimes(days: DataFrame, k: int = REGIME_COUNT, seed: int = SEED) -> RegimeModel:
     """Cluster the principal components of the model days, starting from seeded random centres.
 
     There are fewer than `k` regimes only if there are fewer distinct points.
     """
-    components = components or fit_pca(days)
+    return fit_regime_range(days, [k], seed)[k]
+
+
+def fit_regime_range(
+    days: DataFrame, counts: Sequence[int] = SWEPT_COUNTS, seed: int = SEED
+) -> dict[int, RegimeModel]:
+    """`fit_regimes` for several numbers of regimes, side by side on the same components."""
+    components = fit_pca(days)
+    scaling = components.scaling
+    log.info("The components explain %.6f of the variance", sum(components.explained_shares()))
     if not components.total_variance:
-        return RegimeModel(components.scaling, [[0.0] * len(components.scaling.columns)])
-    points = days.orderBy("quote_date").select(
-        array_to_vector(F.array(*components.coordinates())).alias("features"), "quote_count"
-    )
-    fitted = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="quote_count").fit(points)
-    in_use = np.array(fitted.clusterCenters())[np.flatnonzero(fitted.summary.clusterSizes)]
-    model = RegimeModel(components.scaling, (in_use @ components.loadings).tolist())
-    return fill_regimes(days, model, k)
+        return dict.fromkeys(counts, RegimeModel(scaling, [[0.0] * len(scaling.columns)]))
+    vector = array_to_vector(F.array(*components.coordinates())).alias("features")
+    points = materialize(days.orderBy("quote_date").select(vector, "quote_count"))
+
+    def fit(k: int) -> RegimeModel:
+        fitted = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="quote_count").fit(points)
+        in_use = np.array(fitted.clusterCenters())[np.flatnonzero(fitted.summary.clusterSizes)]
+        return fill_regimes(days, RegimeModel(scaling, (in_use @ components.loadings).tolist()), k)
+
+    return dict(zip(counts, concurrently(days.sparkSession, [partial(fit, k) for k in counts])))
 
 
 def fill_regimes(days: DataFrame, model: RegimeModel, k: int) -> RegimeModel:
@@ -117,16 +126,6 @@ def fill_regimes(days: DataFrame, model: RegimeModel, k: int) -> RegimeModel:
     return model
 
 
-def fit_regime_range(
-    days: DataFrame, counts: Sequence[int] = SWEPT_COUNTS, seed: int = SEED
-) -> dict[int, RegimeModel]:
-    """`fit_regimes` for several numbers of regimes, side by side on the same components."""
-    components = fit_pca(days)
-    log.info("The components explain %.6f of the variance", sum(components.explained_shares()))
-    fits = [partial(fit_regimes, days, k, seed, components) for k in counts]
-    return dict(zip(counts, concurrently(days.sparkSession, fits)))
-
-
 def compare_regimes(
     days: DataFrame, models: dict[int, RegimeModel], scaled: bool = False
 ) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from chainmood.execution import materialize
 from chainmood.functions.numeric import (
+    LEVEL_STEPS,
     as_column,
     leading_bits,
+    level_in_steps,
     quantile_rank,
     shift_left,
     trailing_bit_count,
@@ -53,12 +55,12 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per key and `level` with its quantile as `value`; none for a key without values."""
     ranked = running_totals(value_counts(rows, value, weight, keys), "value", ["weight"], keys)
-    rank = F.greatest(quantile_rank("weight_total", F.col("level")), F.lit(1))
     last_rank = F.col("weight_so_far")
+    first_rank = last_rank - F.col("weight") + 1
     return (
-        ranked.withColumn("level", F.explode(F.lit([float(level) for level in levels])))
-        .where(rank.between(last_rank - F.col("weight") + 1, last_rank))
-        .select(*keys, "level", "value")
+        ranked.withColumn("steps", F.explode(F.lit([level_in_steps(level) for level in levels])))
+        .where(quantile_rank("weight_total", "steps").between(first_rank, last_rank))
+        .select(*keys, (F.col("steps") / LEVEL_STEPS).alias("level"), "value")
     )
 
 
@@ -127,7 +129,7 @@ def expanding_quantile(rows: DataFrame, value: Column | str, level: float) -> Da
     )
     candidates = history.where("history_count > 0").select(
         "quote_date",
-        F.greatest(quantile_rank("history_count", level), F.lit(1)).alias("rank"),
+        quantile_rank("history_count", level_in_steps(level)).alias("rank"),
         F.explode(F.expr(_POWERS_OF_TWO)).alias("cell"),
     )
     in_play, bits = counts.where(present), 1

@@ -34,6 +34,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_files(folder, files):
+    """Write text files, given by name as lists of lines."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def run_sql(data_dir, query):
     """The result of DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as database:
@@ -52,6 +60,10 @@ def read_csv_folder(folder):
     return rows
 
 
+def read_csv_numbers(folder, columns):
+    return np.array([[float(row[name]) for name in columns] for row in read_csv_folder(folder)])
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
