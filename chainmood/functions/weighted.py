@@ -31,7 +31,7 @@ def weighted_count(
 def weighted_mean(
     value: Column | str, weight: Column | str | None, over: WindowSpec | None = None
 ) -> Column:
-    """The mean of the observations. It is kept within their range, so equal ones give it exactly."""
+    """The mean of the observations, kept within their range so that equal ones give it exactly."""
     value = as_column(value)
     total = _framed(F.sum(value * weight_of(weight)), over)
     mean = safe_ratio(total, weighted_count(value.isNotNull(), weight, over))
@@ -52,3 +52,13 @@ def pearson(cross: Column, first_squares: Column, second_squares: Column) -> Col
     """Pearson's coefficient from sums of products of deviations from the means."""
     ratio = safe_ratio(cross, F.sqrt(first_squares * second_squares))
     return F.when(ratio > 1, 1.0).when(ratio < -1, -1.0).otherwise(ratio)
+
+
+def correlation(first: str, second: str) -> Column:
+    """Pearson's coefficient over the rows with both values, each counting once.
+
+    It is null where a side is constant, which makes Spark's own `corr` fail in ANSI mode.
+    """
+    both = F.isnotnull(first) & F.isnotnull(second)
+    x, y = F.when(both, F.col(first)), F.when(both, F.col(second))
+    return F.when(varies(x) & varies(y), pearson(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))

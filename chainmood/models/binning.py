@@ -40,7 +40,7 @@ class Bins:
         snapped = {}
         for name, edges in self.edges.items():
             values = ", ".join(f"{edge!r}D" for edge in (*edges, edges[-1]))
-            snapped[name] = F.expr(f"array({values})[int({numbers[name]})]")
+            snapped[name] = F.expr(f"get(array({values}), int({numbers[name]}))")
         return numbered.withColumns(snapped).drop(*numbers.values())
 
     def collapse(self, rows: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from chainmood.execution import concurrently, materialize
 from chainmood.functions.geometry import nearest_centre
 from chainmood.functions.weighted import weighted_mean
-from chainmood.models.components import Components, fit_pca
+from chainmood.models.components import fit_pca
 from chainmood.models.evaluation import with_silhouette
 from chainmood.models.scaling import Scaling, fit_scaling
 from chainmood.operators.joins import repeat_rows
+from chainmood.operators.ordering import by_date
 from chainmood.operators.sentiment import indicator_means
 from chainmood.schema import INDICATORS
 
@@ -203,3 +204,15 @@ def regimes_by_phase(assigned: DataFrame) -> DataFrame:
         .withColumn("share_of_regime", _share_within("regime"))
         .withColumn("share_of_phase", _share_within("market_phase"))
     )
+
+
+def regime_transitions(assigned: DataFrame) -> DataFrame:
+    """How often a day of one regime is followed by a model day of each regime, itself included."""
+    leaving = F.sum("day_count").over(Window.partitionBy("regime"))
+    return (
+        assigned.withColumn("next_regime", F.lead("regime").over(by_date()))
+        .where("next_regime IS NOT NULL")
+        .groupBy("regime", "next_regime")
+        .agg(F.count("*").alias("day_count"))
+        .withColumn("probability", F.col("day_count") / leaving)
+    )

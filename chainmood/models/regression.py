@@ -86,7 +86,7 @@ def split_days(split_quotes: DataFrame, threshold: int | None) -> tuple[DataFram
 
 
 def iv_regression_report(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Fit on some days and judge on others: one row of counts, equation and test figures."""
+    """Fit on some days and test on others: one row of counts, equation and test figures."""
     counts = [days.agg(F.sum("quote_count")).first()[0] or 0 for days in (train, test)]
     fit = fit_iv_regression(train)
     figures = [None] * 5

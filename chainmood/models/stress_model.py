@@ -37,6 +37,10 @@ class StressModel:
         }
         write_json(spark, f"{folder}/settings.json", settings)
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        return read_json(spark, f"{folder}/settings.json") is not None
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "StressModel":
         settings = read_json(spark, f"{folder}/settings.json")

@@ -69,7 +69,7 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Drop the rows with a null, NaN or infinity in any of the columns; by default, in any at all."""
+    """Drop the rows with a null, NaN or infinity in any of the columns, by default all."""
     kinds = dict(rows.dtypes)
     present = [
         _finite(name) if kinds[name] in ("float", "double") else f"`{name}` IS NOT NULL"

@@ -98,7 +98,7 @@ def previous_price(prices: DataFrame) -> DataFrame:
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
-    """Add `prev_price`, `daily_return` and `abs_return`; the returns are null after a price of 0."""
+    """Add `prev_price`, `daily_return` and `abs_return`. Returns are null after a price of 0."""
     change = safe_ratio(F.col("underlying_last") - F.col("prev_price"), "prev_price")
     return previous_price(prices).withColumns({"daily_return": change, "abs_return": F.abs(change)})
 

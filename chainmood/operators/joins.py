@@ -15,8 +15,9 @@ MAX_COPIES_PER_TASK = 5_000_000
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure a table of plain columns as Spark holds it in memory."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    width = " + ".join([f"{BYTES_PER_FIELD * (len(rows.columns) + 1)}L", *texts])
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
+    width = " + ".join([f"{BYTES_PER_FIELD * (len(rows.columns) + 1)}L", *lengths])
     return rows.agg(F.expr(f"sum({width})")).first()[0] or 0
 
 

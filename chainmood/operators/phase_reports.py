@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainmood.functions.phases import OTHER_PHASE, STUDY_PHASES, Phase, market_phase
 from chainmood.functions.pricing import relative_spread
-from chainmood.functions.weighted import differ, pearson, varies, weighted_mean
+from chainmood.functions.weighted import correlation, differ, pearson, weighted_mean
 from chainmood.operators.features import DAILY_FEATURES
 from chainmood.operators.quantiles import sketch_accuracy
 from chainmood.operators.sentiment import indicator_means
@@ -134,12 +134,11 @@ def proxy_against_quoted_iv(quotes: DataFrame, phases: Sequence[Phase] = STUDY_P
     )
     pooled = [F.expr(f"sum(quotes * ({x}_{y} + {x}_gap * {y}_gap))") for x, y in products]
     proxy_varies, quoted_varies = (differ(F.min(f"{s}_low"), F.max(f"{s}_high")) for s in sides)
-    over_days = pearson(*[F.covar_pop(x, y) for x, y in products])
     return centred.groupBy("market_phase").agg(
         F.sum("quotes").alias("quote_count"),
         F.count("*").alias("day_count"),
         weighted_mean("proxy", "quotes").alias("mean_proxy"),
         weighted_mean("quoted", "quotes").alias("mean_quoted_iv"),
         F.when(proxy_varies & quoted_varies, pearson(*pooled)).alias("quote_correlation"),
-        F.when(varies("proxy") & varies("quoted"), over_days).alias("day_correlation"),
+        correlation("proxy", "quoted").alias("day_correlation"),
     )

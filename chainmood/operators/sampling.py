@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmood.functions.numeric import uniform_draw
+from chainmood.functions.weighted import correlation
+from chainmood.operators.statistics import indicator_values
 
 
 def sample_quotes(quotes: DataFrame, fraction: float = 0.03, seed: int = 42) -> DataFrame:
@@ -18,7 +20,25 @@ def sample_quotes(quotes: DataFrame, fraction: float = 0.03, seed: int = 42) ->
 
 def split_random(quotes: DataFrame, test: float = 0.2, seed: int = 42) -> DataFrame:
     """Add `split_name`: test with probability `test`, else train."""
-    held_out = uniform_draw("row_id", seed) >= 1 - test
-    return quotes.withColumn("split_name", F.when(held_out, "test").otherwise("train")).drop(
-        "row_id"
+    side = F.when(uniform_draw("row_id", seed) >= 1 - test, "test").otherwise("train")
+    return quotes.withColumn("split_name", side).drop("row_id")
+
+
+def sampling_error(days: DataFrame, sampled_days: DataFrame) -> DataFrame:
+    """Per indicator: the days that a sample misses, and its error on the days that it has."""
+    estimates = indicator_values(sampled_days).select(
+        "quote_date", "indicator", F.col("value").alias("estimate")
+    )
+    error = F.col("estimate") - F.col("value")
+    return (
+        indicator_values(days)
+        .join(estimates, ["quote_date", "indicator"], "left")
+        .groupBy("indicator")
+        .agg(
+            F.count("value").alias("day_count"),
+            (F.count("value") - F.count(error)).alias("missed_days"),
+            F.avg(error).alias("mean_error"),
+            F.avg(F.abs(error)).alias("mean_absolute_error"),
+            correlation("value", "estimate").alias("correlation"),
+        )
     )

@@ -20,13 +20,15 @@ from chainmood.functions.phases import STUDY_PHASES, Phase, market_phase
 from chainmood.functions.pricing import relative_spread
 from chainmood.functions.sizes import is_large_trade, quote_size
 from chainmood.functions.weighted import weighted_mean
-from chainmood.operators.cleaning import with_calendar, with_sizes
+from chainmood.operators.cleaning import drop_incomplete, with_calendar, with_sizes
 from chainmood.operators.joins import lookup_join
 from chainmood.operators.large_trades import LARGE_TRADE_LEVEL, size_threshold
 from chainmood.operators.measures import Ratio, mean_of, measure, rolled_up, tally
+from chainmood.operators.merging import newest
 from chainmood.schema import (
     INDICATORS,
     PRICE_COLUMNS,
+    QUOTE_KEY,
     SENTIMENT_COLUMNS,
     SIZE_COLUMNS,
     VOLUME_COLUMNS,
@@ -90,6 +92,18 @@ def large_trade_ratio(quotes: DataFrame, threshold: int | None) -> DataFrame:
     return daily_sentiment_at(quotes, threshold).select("quote_date", "ltf_ratio")
 
 
+def closing_sentiment(quotes: DataFrame, threshold: int | None) -> DataFrame:
+    """The days from each contract's last reading alone, free of repeats and intraday readings.
+
+    Of conflicting versions of that reading, the one with the greatest values is taken. Quotes
+    that don't name their contract are left out.
+    """
+    order = ["quote_unixtime", *PRICE_COLUMNS, *VOLUME_COLUMNS, *SIZE_COLUMNS]
+    named = drop_incomplete(quotes.select(*QUOTE_KEY, *order), QUOTE_KEY)
+    days = daily_sentiment_at(newest(named, QUOTE_KEY, order), threshold)
+    return days.withColumnRenamed("quote_count", "contract_count")
+
+
 def with_large_trade_flag(quotes: DataFrame, threshold: int | None) -> DataFrame:
     """Add both sizes as numbers, and `is_large_trade`."""
     large = is_large_trade("c_size_num", "p_size_num", threshold)

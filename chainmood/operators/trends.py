@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmood.functions.numeric import safe_ratio
-from chainmood.functions.weighted import differ
+from chainmood.functions.weighted import correlation, differ
 from chainmood.operators.ordering import by_date
 from chainmood.operators.statistics import indicator_values
+from chainmood.schema import INDICATORS
 
 
 def sentiment_trends(days: DataFrame, baseline_days: int = 20) -> DataFrame:
@@ -30,6 +31,21 @@ def sentiment_trends(days: DataFrame, baseline_days: int = 20) -> DataFrame:
     )
 
 
+def lead_lag(days: DataFrame, max_lead: int = 5) -> DataFrame:
+    """Each indicator's correlation with the volatility proxy 0 to `max_lead` trading days later."""
+    later = F.array(*[F.lead("iv_proxy", lead).over(by_date()) for lead in range(max_lead + 1)])
+    return (
+        days.withColumn("later", later)
+        .unpivot("later", list(INDICATORS), "indicator", "value")
+        .select("indicator", "value", F.posexplode("later").alias("lead_days", "later_proxy"))
+        .groupBy("indicator", "lead_days")
+        .agg(
+            F.expr("count(value, later_proxy)").alias("pair_count"),
+            correlation("value", "later_proxy").alias("correlation"),
+        )
+    )
+
+
 def _labelled_dates(features: DataFrame) -> DataFrame:
     return features.select("quote_date", "market_phase", "iv_proxy", "high_vol").distinct()
 

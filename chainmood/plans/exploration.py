@@ -69,6 +69,11 @@ def sentiment_trends(spark: SparkSession, data_dir: str, baseline_days: int = 20
     return trends.sentiment_trends(load_days(spark, data_dir), baseline_days)
 
 
+def indicator_lead_lag(spark: SparkSession, data_dir: str, max_lead: int = 5) -> DataFrame:
+    """Show whether sentiment runs ahead of volatility, or only moves with it on the same day."""
+    return trends.lead_lag(load_days(spark, data_dir), max_lead)
+
+
 def high_vol_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the high-volatility days into unbroken bursts, with their length and peak."""
     return trends.high_vol_episodes(load_features(spark, data_dir))

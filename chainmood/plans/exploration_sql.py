@@ -131,6 +131,18 @@ WINDOW baseline AS (
     PARTITION BY indicator ORDER BY quote_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 """
 
+INDICATOR_LEAD_LAG = f"""{WITH_STUDY},
+numbered AS (SELECT *, row_number() OVER (ORDER BY quote_date) AS place FROM days),
+pairs AS (
+    SELECT indicator, lead_days::INTEGER AS lead_days,
+        CASE WHEN later.iv_proxy IS NOT NULL THEN x END AS a,
+        CASE WHEN x IS NOT NULL THEN later.iv_proxy END AS b
+    FROM (SELECT *, unnest(range(6)) AS lead_days FROM {long_form("numbered")}) AS today
+        LEFT JOIN numbered AS later ON later.place = today.place + lead_days)
+SELECT indicator, lead_days, count(a) AS pair_count, {_correlation("a", "b")} AS correlation
+FROM pairs GROUP BY indicator, lead_days
+"""
+
 HIGH_VOL_EPISODES = f"""{WITH_STUDY},
 runs AS (
     SELECT *, row_number() OVER (ORDER BY quote_date)

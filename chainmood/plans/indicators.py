@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmood.execution import materialize, materialize_columnar
+from chainmood.execution import materialize
 from chainmood.operators import cleaning, large_trades, sentiment
 from chainmood.operators.ordering import chronological
 from chainmood.operators.profiling import inferred_profile
+from chainmood.operators.sampling import sample_quotes, sampling_error
 from chainmood.plans.inputs import load_days, load_identified_quotes, load_quotes, output_folder
 from chainmood.schema import INDICATORS, QUOTE_KEY, SENTIMENT_COLUMNS, SIZE_COLUMNS, VOLUME_COLUMNS
 from chainmood.sources.exports import read_export, write_csv, write_daily_sentiment
+from chainmood.sources.tables import working_copy
 from chainmood.sources.vendor_files import read_quotes
 
 log = logging.getLogger(__name__)
@@ -32,10 +34,10 @@ def daily_sentiment_from_files(
     The files are parsed once, and only in the nine columns that the indicators need.
     """
     parsed = read_quotes(spark, data_dir, sentiment.SENTIMENT_INPUTS)
-    quotes = materialize_columnar(cleaning.clean_quotes(parsed), "clean_quotes")
-    log.info("Read %d clean quotes", quotes.count())
-    threshold = large_trades.size_threshold(quotes, rank_error=rank_error)
-    days = materialize(sentiment.daily_sentiment_at(quotes, threshold))
+    with working_copy(cleaning.clean_quotes(parsed)) as quotes:
+        log.info("Read %d clean quotes", quotes.count())
+        threshold = large_trades.size_threshold(quotes, rank_error=rank_error)
+        days = materialize(sentiment.daily_sentiment_at(quotes, threshold))
     write_daily_sentiment(days, output_folder(spark, output, "daily_sentiment_from_files"))
     return days.select(*SENTIMENT_COLUMNS, F.lit(threshold).cast("bigint").alias("size_threshold"))
 
@@ -61,6 +63,32 @@ def enriched_reload_profile(
     return inferred_profile(read_export(spark, folder))
 
 
+def daily_sentiment_from_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Export the enriched quotes, and recover the daily table from those files alone."""
+    folder = output_folder(spark, output, "daily_sentiment_from_export")
+    enriched = enriched_quotes_export(spark, data_dir, folder)
+    return sentiment.distinct_daily(read_export(spark, folder, enriched.schema))
+
+
+def closing_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each day's indicators with every contract counted once, by its last reading."""
+    quotes = load_quotes(spark, data_dir)
+    return sentiment.closing_sentiment(quotes, large_trades.size_threshold(quotes))
+
+
+def sample_sentiment_error(
+    spark: SparkSession, data_dir: str, fraction: float = 0.03, seed: int = 42
+) -> DataFrame:
+    """Measure how far a sample's daily indicators lie from the true ones, before relying on it."""
+    quotes = load_identified_quotes(spark, data_dir)
+    drawn = sample_quotes(quotes, fraction, seed).select(*sentiment.SENTIMENT_INPUTS)
+    with working_copy(drawn) as sample:
+        sampled_days = sentiment.daily_sentiment(sample)
+    return sampling_error(sentiment.daily_sentiment(quotes), sampled_days)
+
+
 def phase_quotes_extract(
     spark: SparkSession, data_dir: str, output: str | None = None, phase: str = "Correction"
 ) -> DataFrame:

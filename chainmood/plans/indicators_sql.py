@@ -6,6 +6,21 @@ DAILY_SENTIMENT = f"{WITH_STUDY} SELECT * FROM days"
 
 ENRICHED_QUOTES_EXPORT = f"{WITH_STUDY} SELECT * FROM enriched"
 
+DAILY_SENTIMENT_FROM_EXPORT = f"""{WITH_STUDY}
+SELECT days.*, count(*) AS quote_count FROM days JOIN clean USING (quote_date) GROUP BY ALL
+"""
+
+CLOSING_SENTIMENT = f"""{WITH_STUDY},
+closing AS (
+    FROM flagged WHERE expire_date IS NOT NULL AND strike IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY quote_date, expire_date, strike
+        ORDER BY quote_unixtime DESC NULLS LAST, c_bid DESC, c_ask DESC, p_bid DESC, p_ask DESC,
+            c_volume DESC, p_volume DESC, c_size DESC NULLS LAST, p_size DESC NULLS LAST) = 1)
+SELECT quote_date, count(*) AS contract_count, {INDICATOR_AGGREGATES}, {PHASE} AS market_phase
+FROM closing GROUP BY quote_date
+"""
+
 PHASE_QUOTES_EXTRACT = f"""{WITH_STUDY}
 SELECT quote_date, expire_date, strike, c_volume, p_volume, put_call_ratio, iv_proxy, ltf_ratio
 FROM enriched WHERE market_phase = 'Correction'

@@ -105,7 +105,8 @@ TYPED_LINES = finite(f"""(
 WINNERS = f"""(
     FROM {cleaned("quote_deliveries")} WHERE expire_date IS NOT NULL AND strike IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY quote_date, expire_date, strike ORDER BY sent_at DESC, delivery_id DESC) = 1)"""
+        PARTITION BY quote_date, expire_date, strike
+        ORDER BY sent_at DESC, delivery_id DESC) = 1)"""
 
 WITH_STUDY = f"""
 WITH clean AS {cleaned("option_quotes")},

@@ -30,7 +30,7 @@ from chainmood.plans.inputs import (
 )
 from chainmood.schema import CONTRACT_KEY, DELIVERY_ORDER
 from chainmood.sources.exports import prediction_report, write_predictions
-from chainmood.sources.tables import read_table
+from chainmood.sources.tables import read_table, replace_table
 
 
 def iv_regression_holdout(
@@ -139,16 +139,24 @@ def roc_curve_binned(spark: SparkSession, data_dir: str, max_points: int = 1000)
     return roc_curve(labelled, "high_stress", "c_iv", max_points=max_points)
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the stress model, load it again, and score the delivered days that the history lacks."""
-    folder = output_folder(spark, output, "saved_model_scoring")
-    quotes = load_quotes(spark, data_dir)
+def _save_stress_model(quotes: DataFrame, folder: str) -> None:
     threshold = size_threshold(quotes)
     days = materialize(daily_sentiment_at(quotes, threshold))
     train, _ = split_by_year(label_high_stress(days))
-    StressModel(experiments.fit_stress_logistic(train), threshold).save(spark, folder)
+    replace_table(days.select("quote_date"), f"{folder}/history_days")
+    StressModel(experiments.fit_stress_logistic(train), threshold).save(quotes.sparkSession, folder)
+
 
+def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the delivered days that the history lacks, with the stress model saved in `output`.
+
+    The first run fits and saves the model. Later runs only load it, and don't read the history.
+    """
+    folder = output_folder(spark, output, "saved_model_scoring")
+    if not StressModel.is_saved(spark, folder):
+        _save_stress_model(load_quotes(spark, data_dir), folder)
+    history_days = spark.read.schema("quote_date date").parquet(f"{folder}/history_days")
     deliveries = read_table(spark, data_dir, "quote_deliveries")
     needed = deliveries.select(*SENTIMENT_INPUTS, *CONTRACT_KEY, *DELIVERY_ORDER)
-    new_quotes = winning_deliveries(without_keys(needed, days, ["quote_date"]))
+    new_quotes = winning_deliveries(without_keys(needed, history_days, ["quote_date"]))
     return StressModel.load(spark, folder).score_days(new_quotes)

@@ -71,6 +71,13 @@ def regimes_by_phase(
     return regimes.regimes_by_phase(_refined_days(spark, data_dir, start))
 
 
+def regime_transitions(
+    spark: SparkSession, data_dir: str, start: regimes.Centres = regimes.STARTING_CENTRES
+) -> DataFrame:
+    """Show which regime follows which from day to day, to tell lasting states from noise."""
+    return regimes.regime_transitions(_refined_days(spark, data_dir, start))
+
+
 def phase_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how well the calendar phases separate sentiment, as the yardstick for regimes."""
     return silhouette(load_model_days(spark, data_dir), INDICATORS, "market_phase")

@@ -22,7 +22,8 @@ def assigned(points: str, centres: str) -> str:
     return f"""(
         SELECT *, (z_put_call - a) ** 2 + (z_iv - b) ** 2 + (z_ltf - c) ** 2 AS squared_distance
         FROM {points}, {centres}
-        QUALIFY row_number() OVER (PARTITION BY quote_date ORDER BY squared_distance, regime) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY quote_date ORDER BY squared_distance, regime) = 1)"""
 
 
 _ITERATIONS = ", ".join(
@@ -78,6 +79,13 @@ SELECT regime, market_phase, count(*) AS day_count, sum(quote_count)::BIGINT AS
 FROM regimes GROUP BY regime, market_phase
 """
 
+REGIME_TRANSITIONS = f"""{WITH_REGIMES}
+SELECT today.regime, later.regime AS next_regime, count(*) AS day_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY today.regime) AS probability
+FROM regimes AS today ASOF JOIN regimes AS later ON today.quote_date < later.quote_date
+GROUP BY 1, 2
+"""
+
 PHASE_SILHOUETTE = f"""{_WITH_POINTS},
 distances AS (
     SELECT p.quote_date, p.market_phase, p.quote_count, p.market_phase = q.market_phase AS own,

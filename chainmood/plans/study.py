@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmood.execution import concurrently, materialize_columnar, small_table
+from chainmood.execution import concurrently, small_table
 from chainmood.models import regimes
 from chainmood.models.experiments import Experiment, study_experiments
 from chainmood.operators.cleaning import clean_quotes
@@ -17,6 +17,7 @@ from chainmood.operators.sentiment import SENTIMENT_INPUTS
 from chainmood.plans import ingestion
 from chainmood.plans.inputs import output_folder
 from chainmood.sources import exports
+from chainmood.sources.tables import working_copy
 from chainmood.sources.vendor_files import read_quotes
 
 log = logging.getLogger(__name__)
@@ -28,30 +29,10 @@ STUDY_INPUTS = (*SENTIMENT_INPUTS, *CONTRACT_FEATURES, "c_theta")
 def full_study_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole study on vendor files, and describe its five exports as they were written.
 
-    The files are parsed once, and the daily tables are built once for all five branches, which
-    then run side by side. Each export replaces its folder, so a stopped run can simply be repeated.
+    Each export replaces its folder, so a stopped run can simply be repeated.
     """
     folder = output_folder(spark, output, "full_study_run")
-    parsed = read_quotes(spark, data_dir, STUDY_INPUTS)
-    quotes = materialize_columnar(clean_quotes(parsed), "clean_quotes")
-    log.info("Read %d clean quotes", quotes.count())
-
-    tables = daily_tables(quotes)
-    classifiers = study_experiments(quotes, label_high_stress(tables.days), daily_features(tables))
-    branches = {
-        "daily_sentiment": partial(_export_sentiment, tables.days),
-        "regime_clusters_export": partial(_export_regimes, model_days(tables.days)),
-        **{f"{name}_predictions": partial(_export_test, run) for name, run in classifiers.items()},
-    }
-    summaries = concurrently(
-        spark, [partial(export, f"{folder}/{name}") for name, export in branches.items()]
-    )
-    return small_table(
-        spark,
-        [(name, *summary) for name, summary in zip(branches, summaries)],
-        "export_name string, row_count bigint, day_count bigint, first_date date, last_date date,"
-        " positive_count bigint, quality double",
-    )
+    return _run_study(read_quotes(spark, data_dir, STUDY_INPUTS), folder)
 
 
 def sample_rehearsal_run(
@@ -59,8 +40,33 @@ def sample_rehearsal_run(
 ) -> DataFrame:
     """Save a sample of the quotes and run the whole study on that file, as a cheap rehearsal."""
     folder = output_folder(spark, output, "sample_rehearsal_run")
-    ingestion.quote_sample_export(spark, data_dir, f"{folder}/sample", fraction)
-    return full_study_run(spark, f"{folder}/sample", f"{folder}/study")
+    path = f"{folder}/sample"
+    sample = ingestion.quote_sample_export(spark, data_dir, path, fraction)
+    saved = exports.read_export(spark, path, sample.schema, exports.has_line_ends(sample))
+    return _run_study(saved.select(*STUDY_INPUTS), f"{folder}/study")
+
+
+def _run_study(raw: DataFrame, folder: str) -> DataFrame:
+    """Parse the files and build the daily tables once, then run the five branches side by side."""
+    spark = raw.sparkSession
+    with working_copy(clean_quotes(raw)) as quotes:
+        log.info("Read %d clean quotes", quotes.count())
+        tables = daily_tables(quotes)
+        models = study_experiments(quotes, label_high_stress(tables.days), daily_features(tables))
+        branches = {
+            "daily_sentiment": partial(_export_sentiment, tables.days),
+            "regime_clusters_export": partial(_export_regimes, model_days(tables.days)),
+            **{f"{name}_predictions": partial(_export_test, run) for name, run in models.items()},
+        }
+        summaries = concurrently(
+            spark, [partial(export, f"{folder}/{name}") for name, export in branches.items()]
+        )
+    return small_table(
+        spark,
+        [(name, *summary) for name, summary in zip(branches, summaries)],
+        "export_name string, row_count bigint, day_count bigint, first_date date, last_date date,"
+        " positive_count bigint, quality double",
+    )
 
 
 def _export_sentiment(days: DataFrame, path: str) -> tuple:
@@ -90,7 +96,7 @@ def _describe(spark: SparkSession, written: exports.Export, label: str | None =
     """The rows, days, first and last date and positives that an export's files hold."""
     positives = F.count_if(F.col(label) == 1) if label else F.lit(None)
     return (
-        exports.read_export(spark, *written)
+        exports.read_export(spark, *written, line_ends=False)
         .agg(
             F.count("*"),
             F.count_distinct("quote_date"),

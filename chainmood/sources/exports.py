@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainmood.operators.ordering import chronological
@@ -35,12 +36,24 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = MAX_ROWS_PER_FILE
     return Export(path, rows.schema)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Load an export. Without a schema, a first pass over all rows infers numbers and dates."""
+def read_export(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_ends: bool = True
+) -> DataFrame:
+    """Load an export. Large files are split over tasks if their text holds no `line_ends`.
+
+    Without a schema, fields are trimmed and a first pass over all rows infers numbers and dates.
+    """
+    infer = schema is None
     reader = spark.read.options(
-        **_DIALECT, multiLine=True, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
+        **_DIALECT, ignoreLeadingWhiteSpace=infer, ignoreTrailingWhiteSpace=infer
     )
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(path, schema=schema, inferSchema=infer, multiLine=line_ends)
+
+
+def has_line_ends(rows: DataFrame) -> bool:
+    """Whether any text of the rows would take more than one line of an export."""
+    texts = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
+    return not rows.where(texts.rlike(r"[\r\n]")).isEmpty()
 
 
 def write_daily_sentiment(days: DataFrame, path: str) -> Export:

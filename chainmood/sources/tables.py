@@ -1,9 +1,14 @@
-"""The Parquet input tables of a data folder, read with fixed schemas."""
+"""Parquet tables: the inputs of a data folder, read with fixed schemas, and those jobs write."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainmood.execution import shared_folder
 from chainmood.schema import DELIVERY_SCHEMA, LINE_SCHEMA, PHASE_RANGE_SCHEMA, QUOTE_SCHEMA
+from chainmood.sources.files import staging_folder
 
 TABLE_SCHEMAS = {
     "option_quotes": QUOTE_SCHEMA,
@@ -39,3 +44,12 @@ def replace_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partitions) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+@contextmanager
+def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are costly to compute as a table in the shared folder while a block runs."""
+    spark = rows.sparkSession
+    parent = shared_folder(spark)
+    with staging_folder(spark, parent) as name:
+        yield replace_table(rows, f"{parent}/{name}/rows")

@@ -115,8 +115,8 @@ def holds_rank(values, value, level, rank_error=0.01):
 def pairwise_auc(scores, labels):
     """The AUC by its definition: comparing every positive with every negative."""
     scores, labels = np.asarray(scores), np.asarray(labels)
-    negatives = scores[labels == 0]
-    wins = [np.mean((score > negatives) + (score == negatives) / 2) for score in scores[labels == 1]]
+    positives, negatives = scores[labels == 1], scores[labels == 0]
+    wins = [np.mean((score > negatives) + (score == negatives) / 2) for score in positives]
     return float(np.mean(wins))
 
 

@@ -8,13 +8,13 @@ import pytest
 
 from chainmood.operators.phase_reports import CHAIN_FEATURES
 from chainmood.operators.sampling import sample_quotes, split_random
-from chainmood.plans import features_sql, ingestion_sql, inputs_sql
+from chainmood.plans import features_sql, indicators_sql, ingestion_sql, inputs_sql
 from chainmood.plans.inputs import load_identified_quotes
 from chainmood.plans.inputs_sql import INDICATOR_AGGREGATES, PHASE, TYPED_LINES, WITH_STUDY
-from chainmood.schema import QUOTE_COLUMNS, QUOTE_SCHEMA
+from chainmood.schema import INDICATORS, QUOTE_COLUMNS, QUOTE_SCHEMA
 from chainmood.sources.vendor_files import read_quotes
 from tests.markets import quote
-from tests.support import arrow_table, assert_same_rows, holds_rank
+from tests.support import arrow_table, assert_same_rows, holds_rank, run_sql, write_tables
 
 MARKETS = ["sample", "odd"]
 
@@ -85,8 +85,8 @@ def test_estimated_stress_labels(runs, market):
 
 def test_sample_is_a_fair_part_of_the_clean_quotes(runs):
     sample, clean = runs("quote_sample_export").table, runs.sql(ingestion_sql.CLEAN_QUOTES)
-    kept, all_rows = (Counter(tuple(row.values()) for row in t.to_pylist()) for t in (sample, clean))
-    assert kept <= all_rows
+    kept, whole = (Counter(tuple(row.values()) for row in t.to_pylist()) for t in (sample, clean))
+    assert kept <= whole
     kept_by_year = Counter(sample["year"].to_pylist())
     for year, count in Counter(clean["year"].to_pylist()).items():
         assert abs(kept_by_year[year] - 0.03 * count) <= 2 + 5 * math.sqrt(0.03 * count)
@@ -99,6 +99,19 @@ def test_sample_is_one_file_that_reads_back_as_quotes(spark, runs):
     assert_same_rows(read_quotes(spark, str(run.output), columns), run.table.select(columns))
 
 
+def test_sampling_error_is_that_of_the_exported_sample(runs, tmp_path):
+    sample = write_tables(tmp_path, option_quotes=runs("quote_sample_export").table.to_pylist())
+    query = indicators_sql.DAILY_SENTIMENT
+    days, sampled = runs.sql(query).to_pandas(), run_sql(sample, query).to_pandas()
+    both, expected = days.merge(sampled, "left", "quote_date", suffixes=("", "_sampled")), []
+    for name in INDICATORS:
+        true, estimate = both[name], both[f"{name}_sampled"]
+        error = estimate - true
+        figures = (error.mean(), error.abs().mean(), true.corr(estimate))
+        expected.append((name, int(true.count()), int(true.count() - error.count()), *figures))
+    assert_same_rows(runs("sample_sentiment_error").table, expected)
+
+
 def test_holdout_split_assigns_every_model_quote_once(runs):
     split = runs("random_holdout_split")
     quotes = split.table.drop_columns("split_name")

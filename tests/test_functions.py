@@ -56,7 +56,8 @@ def test_unreadable_sizes(evaluate):
     # Junk made up for this test.
     junk = [None, "", "10x", "x5", "10X5", "10×5", "1.5x2", "1.5", "n/a", "１２x4", "1 2", "\x017"]
     too_large = ["9223372036854775808", "4294967296x4294967296", "99999999999999999999x0"]
-    assert set(evaluate(quote_size("t"), "t string", [[text] for text in junk + too_large])) == {None}
+    sizes = evaluate(quote_size("t"), "t string", [[text] for text in junk + too_large])
+    assert set(sizes) == {None}
 
 
 def test_large_trades_lie_strictly_above_the_threshold(evaluate):

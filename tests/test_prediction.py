@@ -14,8 +14,10 @@ from chainmood.models.regression import fit_iv_regression, regression_metrics
 from chainmood.models.stress_model import StressModel
 from chainmood.operators.features import DAILY_FEATURES
 from chainmood.plans import features_sql, indicators_sql, live_sql
+from chainmood.plans.prediction import saved_model_scoring
 from tests import brute_force
-from tests.support import assert_same_rows, pairwise_auc, read_csv_folder
+from tests.markets import odd_market
+from tests.support import assert_same_rows, pairwise_auc, read_csv_folder, write_tables
 
 MARKETS = ["sample", "odd"]
 CLASSIFIERS = {
@@ -71,7 +73,8 @@ def test_holdout_regression_is_least_squares_on_the_published_split(runs, market
     equation = np.linalg.lstsq(brute_force.design(train), train.iv_proxy)[0]
     squared = ((test.iv_proxy - brute_force.design(test) @ equation) ** 2).mean()
     figures = (*equation, 1 - squared / test.iv_proxy.var(ddof=0), math.sqrt(squared))
-    assert_same_rows(runs("iv_regression_holdout", market).table, [(len(train), len(test), *figures)])
+    found = runs("iv_regression_holdout", market).table
+    assert_same_rows(found, [(len(train), len(test), *figures)])
 
 
 @pytest.mark.parametrize("market", MARKETS)
@@ -98,6 +101,12 @@ def test_saved_model_scores_new_days_like_the_fitted_one(runs, market):
     assert list(found.prediction.isna()) == list(found.put_call_ratio.isna())
 
 
+def test_a_later_run_scores_without_the_history(spark, runs, tmp_path):
+    first = runs("saved_model_scoring", "odd")
+    data_dir = write_tables(tmp_path, quote_deliveries=odd_market()["quote_deliveries"])
+    assert_same_rows(saved_model_scoring(spark, data_dir, str(first.output)), first.table)
+
+
 def test_a_folder_without_a_model_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StressModel.load(spark, str(tmp_path))

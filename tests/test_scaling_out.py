@@ -1,4 +1,4 @@
-"""What the jobs need to stay fast on a cluster: pruned scans, checked broadcasts, split hot keys."""
+"""What keeps the jobs fast on a cluster: pruned scans, checked broadcasts, split hot keys."""
 
 import re
 from unittest import mock
