@@ -50,12 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute an aggregate once and keep it in the shared folder.
 
     Later steps then neither scan the quotes again nor depend on an executor staying alive, and
-    all of them see the same floating-point sums. A checkpoint hides its partition count from the
-    planner; restating it moves no rows, and spares a tiny table every later shuffle.
+    all of them see the same floating-point sums. If the result was so small that adaptive execution
+    merged it into one partition, the planner is told so, which spares it every later shuffle.
     """
     shared_folder(rows.sparkSession)
     saved = rows.checkpoint()
-    return saved.coalesce(partition_count(saved))
+    return saved.coalesce(1) if partition_count(saved) == 1 else saved
 
 
 def materialize_columnar(rows: DataFrame, name: str) -> DataFrame:

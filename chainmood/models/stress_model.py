@@ -21,9 +21,8 @@ class StressModel:
     def score_days(self, quotes: DataFrame) -> DataFrame:
         """Derive each day's predictors from clean quotes just as in training, and score them."""
         days = daily_sentiment_at(quotes, self.size_threshold)
-        return self.classifier.score(
-            days.select("quote_date", "quote_count", *self.classifier.features)
-        )
+        predictors = days.select("quote_date", "quote_count", *self.classifier.features)
+        return self.classifier.score(predictors).drop("raw_score")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the model in a folder. Until this has finished, the folder holds no model."""

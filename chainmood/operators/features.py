@@ -1,5 +1,6 @@
 """The classifiers' inputs: returns, chain averages, and the examples per day and per quote."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chainmood.execution import materialize
 from chainmood.functions.numeric import safe_ratio
-from chainmood.functions.phases import market_phase
+from chainmood.functions.phases import STUDY_PHASES, Phase, market_phase
 from chainmood.functions.pricing import spread
 from chainmood.operators.cleaning import drop_incomplete
 from chainmood.operators.joins import lookup_join
@@ -103,11 +104,13 @@ def daily_returns(prices: DataFrame) -> DataFrame:
     return previous_price(prices).withColumns({"daily_return": change, "abs_return": F.abs(change)})
 
 
-def daily_tables(quotes: DataFrame, level: float = LARGE_TRADE_LEVEL) -> DailyTables:
+def daily_tables(
+    quotes: DataFrame, level: float = LARGE_TRADE_LEVEL, phases: Sequence[Phase] = STUDY_PHASES
+) -> DailyTables:
     """Indicators, chain averages and prices from one scan, after that for the size threshold."""
     ratios = indicator_ratios(size_threshold(quotes, level)) | _chain_ratios()
     sums = materialize(tally(quotes, ["quote_date", "underlying_last"], ratios))
-    days = sums.groupBy("quote_date").agg(*rolled_up(ratios)).select("*", market_phase())
+    days = sums.groupBy("quote_date", market_phase(phases=phases)).agg(*rolled_up(ratios))
     return DailyTables(materialize(days), daily_prices(sums))
 
 

@@ -2,10 +2,11 @@
 
 A draw is a hash of the seed and the row's `row_id` (see `sources.tables.with_row_id`). Unlike
 `DataFrame.sample` and `randomSplit`, it doesn't change with the number of cores, the size of the
-splits or a task being run again, and copies of one row are still drawn separately.
+splits or a task being run again, and copies of one row are still drawn separately. Quotes without
+such an id are drawn by their place in a partition, which repeats only if the partitions do.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmood.functions.numeric import uniform_draw
@@ -13,14 +14,18 @@ from chainmood.functions.weighted import correlation
 from chainmood.operators.statistics import indicator_values
 
 
+def _draw(quotes: DataFrame, seed: int) -> Column:
+    return uniform_draw("row_id", seed) if "row_id" in quotes.columns else F.rand(seed)
+
+
 def sample_quotes(quotes: DataFrame, fraction: float = 0.03, seed: int = 42) -> DataFrame:
     """Keep each quote independently with probability `fraction`."""
-    return quotes.where(uniform_draw("row_id", seed) < fraction).drop("row_id")
+    return quotes.where(_draw(quotes, seed) < fraction).drop("row_id")
 
 
 def split_random(quotes: DataFrame, test: float = 0.2, seed: int = 42) -> DataFrame:
     """Add `split_name`: test with probability `test`, else train."""
-    side = F.when(uniform_draw("row_id", seed) >= 1 - test, "test").otherwise("train")
+    side = F.when(_draw(quotes, seed) >= 1 - test, "test").otherwise("train")
     return quotes.withColumn("split_name", side).drop("row_id")
 
 

@@ -63,15 +63,6 @@ def enriched_reload_profile(
     return inferred_profile(read_export(spark, folder))
 
 
-def daily_sentiment_from_export(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Export the enriched quotes, and recover the daily table from those files alone."""
-    folder = output_folder(spark, output, "daily_sentiment_from_export")
-    enriched = enriched_quotes_export(spark, data_dir, folder)
-    return sentiment.distinct_daily(read_export(spark, folder, enriched.schema))
-
-
 def closing_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each day's indicators with every contract counted once, by its last reading."""
     quotes = load_quotes(spark, data_dir)

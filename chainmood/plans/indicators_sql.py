@@ -6,10 +6,6 @@ DAILY_SENTIMENT = f"{WITH_STUDY} SELECT * FROM days"
 
 ENRICHED_QUOTES_EXPORT = f"{WITH_STUDY} SELECT * FROM enriched"
 
-DAILY_SENTIMENT_FROM_EXPORT = f"""{WITH_STUDY}
-SELECT days.*, count(*) AS quote_count FROM days JOIN clean USING (quote_date) GROUP BY ALL
-"""
-
 CLOSING_SENTIMENT = f"""{WITH_STUDY},
 closing AS (
     FROM flagged WHERE expire_date IS NOT NULL AND strike IS NOT NULL

@@ -136,3 +136,9 @@ def test_draws_treat_copies_separately_and_ignore_partitioning(spark, configure,
     assert all(200 < row["count"] < 300 for row in sampled)
     configure({"spark.sql.files.maxPartitionBytes": "8k"})
     assert draws() == (sampled, split)
+
+
+def test_rows_without_an_id_can_be_drawn_too(spark):
+    rows = spark.range(4000)
+    assert 300 < sample_quotes(rows, 0.1).count() < 500
+    assert 700 < split_random(rows).where("split_name = 'test'").count() < 900

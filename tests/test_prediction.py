@@ -141,7 +141,11 @@ def test_a_forest_follows_the_weights(spark):
     train = materialize(small_table(spark, rows, "x double, y int, n long"))
     forest = fit_forest(train, ["x"], "y", ForestSettings(trees=10, depth=2, seed=1), "n")
     scored = forest.score(small_table(spark, [[0.0], [1.0], [None]], "x double"))
-    assert_same_rows(scored, [(0.0, 1, 0.99), (1.0, 0, 0.01), (None, None, None)], tolerance=0.01)
+    assert_same_rows(
+        scored.selectExpr("x", "prediction", "probability", "raw_score / 10"),
+        [(0.0, 1, 0.99, 0.99), (1.0, 0, 0.01, 0.01), (None, None, None, None)],
+        tolerance=0.01,
+    )
     assert len(forest.model.trees) == 10
 
 
