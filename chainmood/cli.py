@@ -33,6 +33,9 @@ JOB_MODULES = (
     live,
 )
 
+# How an option is read, by the type of its default. Lists of centres are given as JSON.
+OPTION_READERS = {int: int, float: float, tuple: json.loads}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules."""
@@ -55,10 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the input tables or vendor files")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            is_text = option.default is None or isinstance(option.default, str)
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=str if is_text else json.loads,
+                type=OPTION_READERS.get(type(option.default), str),
                 default=option.default,
                 help="default: %(default)s" if option.default else "default: a new scratch folder",
             )

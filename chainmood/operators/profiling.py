@@ -1,11 +1,16 @@
-"""The shape of a table and the gaps of its columns, each profile from a single scan."""
+"""The shape of a table and the gaps of its columns."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, NumericType, StringType
 
+# Spark compiles an aggregation only up to 100 figures. A columnar table is therefore profiled in
+# slices of columns, which still reads each column once.
+COLUMNS_PER_PASS = 11
+
 
 def row_count(rows: DataFrame) -> DataFrame:
     """The number of rows, as a table of one row."""
@@ -28,7 +33,7 @@ def table_profile(rows: DataFrame) -> DataFrame:
             "max_value": f"max({finite})" if numeric else "double(NULL)",
         }
 
-    return _row_per_column(rows, figures)
+    return _row_per_column(rows, figures, COLUMNS_PER_PASS)
 
 
 def inferred_profile(rows: DataFrame) -> DataFrame:
@@ -43,14 +48,20 @@ def inferred_profile(rows: DataFrame) -> DataFrame:
             "missing_count": f"count(*) - count_if({column} {is_present})",
         }
 
-    return _row_per_column(rows, figures)
+    return _row_per_column(rows, figures, len(rows.columns))
 
 
-def _row_per_column(rows: DataFrame, figures: Callable[[str, DataType], dict]) -> DataFrame:
-    """Compute every column's SQL aggregates side by side, then turn them into rows."""
+def _row_per_column(
+    rows: DataFrame, figures: Callable[[str, DataType], dict], per_pass: int
+) -> DataFrame:
+    """Compute the SQL aggregates of `per_pass` columns at a time, and turn them into rows."""
     summaries = []
     for place, field in enumerate(rows.schema, start=1):
         aggregates = figures(f"`{field.name}`", field.dataType)
         named = ", ".join(f"{sql} AS {name}" for name, sql in aggregates.items())
         summaries.append(f"struct('{field.name}' AS column_name, {place} AS column_no, {named})")
-    return rows.selectExpr(f"array({', '.join(summaries)}) AS columns").select(F.inline("columns"))
+    parts = [
+        rows.selectExpr(f"array({', '.join(summaries[start : start + per_pass])}) AS found")
+        for start in range(0, len(summaries), per_pass)
+    ]
+    return reduce(DataFrame.union, parts).select(F.inline("found"))

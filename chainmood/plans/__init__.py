@@ -1,6 +1,6 @@
 """The jobs: each reads a data folder, runs operators and models, and returns a DataFrame.
 
-Every job is a function of `(spark, data_dir)`. One that writes also takes `output`; without it,
-it writes to a new folder under `spark.checkpoint.dir`. Beside each module, `<module>_sql` states
-the same results as plain DuckDB SQL, which the tests compare the jobs with.
+Every job is a function of `(spark, data_dir)`. One that writes also takes `output`, and writes to
+`<output>/<job name>`, or without it to a new folder under `spark.checkpoint.dir`. Beside each
+module, `<module>_sql` states the same results as plain DuckDB SQL, for the tests to compare with.
 """

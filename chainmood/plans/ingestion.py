@@ -11,23 +11,33 @@ from chainmood.plans.inputs import load_identified_quotes, load_quotes, output_f
 from chainmood.schema import QUOTE_COLUMNS
 from chainmood.sources.exports import write_sample
 from chainmood.sources.file_loads import FileLoads
+from chainmood.sources.files import same_place
 from chainmood.sources.stores import QuoteHistory, SentimentStore
-from chainmood.sources.tables import read_table, replace_table
+from chainmood.sources.tables import read_table, replace_table, table_path
 from chainmood.sources.vendor_files import read_quotes, vendor_files
 
 log = logging.getLogger(__name__)
 
 
 def ingest_quote_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the vendor's CSV files into a typed Parquet table, losing no row to a bad field."""
+    """Read the vendor's CSV files into a typed Parquet table, losing no row to a bad field.
+
+    The job's folder can then serve as the data folder of the later jobs.
+    """
     folder = output_folder(spark, output, "ingest_quote_files")
-    return replace_table(read_quotes(spark, data_dir), folder)
+    return replace_table(read_quotes(spark, data_dir), table_path(folder, "option_quotes"))
 
 
 def clean_quotes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the complete, non-negative quotes with year and month, in a folder per year."""
+    """Store the complete, non-negative quotes with year and month, in a folder per year.
+
+    The job's folder can then serve as the data folder of the later jobs.
+    """
     folder = output_folder(spark, output, "clean_quotes")
-    stored = replace_table(load_quotes(spark, data_dir), folder, "year")
+    if same_place(spark, folder, data_dir):
+        raise ValueError(f"The clean quotes would replace their own input in {data_dir}")
+    path = table_path(folder, "option_quotes")
+    stored = replace_table(load_quotes(spark, data_dir), path, "year")
     log.info("Stored %d clean quotes", stored.count())
     return stored
 

@@ -15,8 +15,11 @@ log = logging.getLogger(__name__)
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """Where a job writes: the caller's folder, or a new one in the cluster's shared folder."""
-    folder = output or scratch_folder(spark, job)
+    """A job's own folder: inside `output`, or else a new one in the cluster's shared folder.
+
+    A rerun replaces only what lies in there, never `output` itself or anything else in it.
+    """
+    folder = f"{output}/{job}" if output else scratch_folder(spark, job)
     log.info("%s writes to %s", job, folder)
     return folder
 

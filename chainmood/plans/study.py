@@ -40,10 +40,10 @@ def sample_rehearsal_run(
 ) -> DataFrame:
     """Save a sample of the quotes and run the whole study on that file, as a cheap rehearsal."""
     folder = output_folder(spark, output, "sample_rehearsal_run")
-    path = f"{folder}/sample"
-    sample = ingestion.quote_sample_export(spark, data_dir, path, fraction)
+    sample = ingestion.quote_sample_export(spark, data_dir, folder, fraction)
+    path = f"{folder}/quote_sample_export"
     saved = exports.read_export(spark, path, sample.schema, exports.has_line_ends(sample))
-    return _run_study(saved.select(*STUDY_INPUTS), f"{folder}/study")
+    return _run_study(saved.select(*STUDY_INPUTS), folder)
 
 
 def _run_study(raw: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark frees a checkpoint once nothing uses it, which a stream that runs for weeks relies on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Forests shuffle their split statistics as objects, which Kryo packs faster.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -20,6 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are ways of writing the same one."""
+    system, location = _locate(spark, path)
+    other_system, other_location = _locate(spark, other)
+    return system.makeQualified(location).equals(other_system.makeQualified(other_location))
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob pattern."""
     system, location = _locate(spark, pattern)

@@ -15,7 +15,7 @@ from chainmood.execution import materialize, materialize_columnar, small_table
 from chainmood.operators.joins import lookup_join
 from chainmood.operators.parsing import is_data_line, split_fields, type_fields
 from chainmood.schema import QUOTE_COLUMNS
-from chainmood.sources.files import exists
+from chainmood.sources.files import count_matches, exists
 from chainmood.sources.tables import read_table, table_path
 
 # The CSV reader fails on a line with more fields than this.
@@ -128,6 +128,8 @@ def vendor_files(spark: SparkSession, location: str) -> VendorFiles:
     """The files archived in the location's `quote_lines` table, or else its CSV files."""
     if exists(spark, table_path(location, "quote_lines")):
         return LineTable(read_table(spark, location, "quote_lines"))
+    if count_matches(spark, table_path(location, "*")):
+        raise FileNotFoundError(f"{location} holds Parquet tables, but not quote_lines")
     return CsvFiles(spark, location)
 
 

@@ -12,11 +12,9 @@ from tests.support import JobRuns, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "chainmood tests",
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"},
-    )
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:+UseParallelGC")
+    session = build_session("chainmood tests", "local[*]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

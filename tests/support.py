@@ -150,7 +150,7 @@ class JobRuns:
         return run_sql(self._folders[market], query)
 
     def _run(self, name, market):
-        job, output = jobs()[name], self._outputs / market / name
+        job, output = jobs()[name], self._outputs / market
         options = {"output": str(output)} if "output" in inspect.signature(job).parameters else {}
         result = job(self._spark.newSession(), self._folders[market], **options)
-        return Run(result.toArrow(), physical_plan(result), output)
+        return Run(result.toArrow(), physical_plan(result), output / name)

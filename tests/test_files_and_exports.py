@@ -10,7 +10,6 @@ from chainmood.plans import indicators_sql, ingestion, ingestion_sql, quality, q
 from chainmood.plans.indicators import phase_quotes_extract
 from chainmood.schema import LINE_SCHEMA, QUOTE_COLUMNS, SENTIMENT_COLUMNS
 from chainmood.sources.exports import read_export, write_csv
-from chainmood.sources.tables import table_path
 from chainmood.sources.vendor_files import CsvFiles, LineTable
 from tests.markets import HEADER, HEAVY_DAY, as_line, numbered, odd_files, odd_market, quote
 from tests.support import assert_same_rows, frame, read_csv_folder, write_files
@@ -57,6 +56,11 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, csv_folder, confi
     assert_same_rows(CsvFiles(spark, csv_folder).lines(), expected)
 
 
+def test_other_tables_are_not_mistaken_for_vendor_files(spark, runs):
+    with pytest.raises(FileNotFoundError, match="quote_lines"):
+        ingestion.ingest_quote_files(spark, str(runs("clean_quotes", "odd").output))
+
+
 def test_faulty_lines_are_quarantined_with_their_place(runs):
     run = runs("quote_file_validation", "odd")
     quarantine, files = pq.read_table(run.output).to_pandas(), odd_files()
@@ -75,10 +79,14 @@ def test_every_raw_quote_is_clean_or_quarantined(runs):
 
 
 def test_stored_clean_quotes_feed_the_later_jobs(spark, runs, folders, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the job's to replace")
     for _ in range(2):
-        ingestion.clean_quotes(spark, folders["odd"], table_path(tmp_path, "option_quotes"))
+        ingestion.clean_quotes(spark, folders["odd"], str(tmp_path))
+    with pytest.raises(ValueError, match="own input"):
+        ingestion.clean_quotes(spark, f"file:{tmp_path}/clean_quotes/", str(tmp_path))
     expected = runs.sql(indicators_sql.PHASE_QUOTES_EXTRACT, "odd")
-    assert_same_rows(phase_quotes_extract(spark, str(tmp_path)), expected)
+    assert_same_rows(phase_quotes_extract(spark, f"{tmp_path}/clean_quotes"), expected)
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_an_export_replaces_the_earlier_one(spark, tmp_path):
@@ -99,9 +107,10 @@ def test_daily_sentiment_is_exported_in_date_order(runs):
 def test_a_heavy_day_spans_files_that_stay_in_date_order(spark, folders, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     extract = phase_quotes_extract(spark, folders["odd"], str(tmp_path), "Pandemic")
-    dates = [row["quote_date"] for row in read_csv_folder(tmp_path)]
+    folder = tmp_path / "phase_quotes_extract"
+    dates = [row["quote_date"] for row in read_csv_folder(folder)]
     assert dates == sorted(str(row.quote_date) for row in extract.collect())
-    assert sum(f"\n{HEAVY_DAY}," in path.read_text() for path in tmp_path.glob("*.csv")) > 2
+    assert sum(f"\n{HEAVY_DAY}," in path.read_text() for path in folder.glob("*.csv")) > 2
 
 
 def test_enriched_export_keeps_awkward_text(runs):

@@ -89,7 +89,7 @@ def test_deliveries_apply_in_any_order_and_across_a_stop(spark, runs, tmp_path,
 
 def test_each_file_is_loaded_once_across_runs_and_stops(spark, runs, tmp_path):
     files = {**odd_files(), "no_bytes.csv": []}
-    inbox, loads = tmp_path / "inbox", FileLoads(spark, str(tmp_path / "loads"))
+    inbox, loads = tmp_path / "inbox", FileLoads(spark, str(tmp_path / "resumable_file_load"))
 
     def load_after_arrival(count):
         return loads.load(CsvFiles(spark, write_files(inbox, dict(list(files.items())[:count]))))
@@ -104,7 +104,7 @@ def test_each_file_is_loaded_once_across_runs_and_stops(spark, runs, tmp_path):
     assert load_after_arrival(7) == 0
     assert_same_rows(loads.loaded_files().select("file_name"), [[name] for name in files])
     assert_same_rows(
-        ingestion.resumable_file_load(spark, str(inbox), loads.folder),
+        ingestion.resumable_file_load(spark, str(inbox), str(tmp_path)),
         runs.sql(ingestion_sql.RESUMABLE_FILE_LOAD, "odd"),
     )
 
