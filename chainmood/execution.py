@@ -58,14 +58,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return saved.coalesce(1) if partition_count(saved) == 1 else saved
 
 
-def materialize_columnar(rows: DataFrame, name: str) -> DataFrame:
-    """Like `materialize`, for a large table of which later steps read only some columns."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
     """How many tasks keep the cores busy while each gets from `least` to `most` rows."""
     busy = min(spark.sparkContext.defaultParallelism, rows // least)

@@ -116,6 +116,13 @@ def enrich_quotes(quotes: DataFrame, days: DataFrame, how: str = "left") -> Data
     return joined.select(*quotes.columns, *INDICATORS, "market_phase")
 
 
+def fully_enriched(quotes: DataFrame, level: float = LARGE_TRADE_LEVEL) -> DataFrame:
+    """The quotes with their sizes, their large-trade flag and their day's sentiment."""
+    threshold = size_threshold(quotes, level)
+    days = materialize(daily_sentiment_at(quotes, threshold))
+    return enrich_quotes(with_large_trade_flag(quotes, threshold), days)
+
+
 def distinct_daily(enriched: DataFrame) -> DataFrame:
     """Recover the days, with their quote counts, from enriched quotes."""
     return enriched.groupBy(*SENTIMENT_COLUMNS).agg(F.count("*").alias("quote_count"))

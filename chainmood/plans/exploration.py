@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainmood.operators import phase_reports, statistics, trends
-from chainmood.operators.features import daily_features, daily_tables
-from chainmood.plans.inputs import load_days, load_features, load_quotes
+from chainmood.operators.features import daily_features
+from chainmood.plans.inputs import load_daily_tables, load_days, load_features, load_quotes
 from chainmood.sources.tables import read_table
 
 
@@ -81,5 +81,5 @@ def high_vol_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_vol_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check in each phase whether high-volatility days come with drawdowns of the fund."""
-    tables = daily_tables(load_quotes(spark, data_dir))
+    tables = load_daily_tables(spark, data_dir)
     return trends.high_vol_drawdowns(daily_features(tables), tables.prices)

@@ -11,6 +11,7 @@ from chainmood.operators.sentiment import daily_sentiment, enrich_quotes
 from chainmood.plans.inputs import load_features, load_identified_quotes, load_quotes, output_folder
 from chainmood.schema import QUOTE_KEY
 from chainmood.sources.exports import write_csv
+from chainmood.sources.stores import DailySummary
 
 
 def daily_chain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,16 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.daily_returns(features.daily_prices(load_quotes(spark, data_dir)))
 
 
+def daily_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store each day's indicators, chain averages and prices, for later jobs to start from.
+
+    With the job's folder as their data folder, the jobs that work on days scan no quotes.
+    """
+    summary = DailySummary(spark, output_folder(spark, output, "daily_summary"))
+    summary.replace(features.daily_tables(load_quotes(spark, data_dir)))
+    return summary.read().days
+
+
 def daily_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the daily modelling table: sentiment, returns, chain averages and the label."""
     table = load_features(spark, data_dir)

@@ -9,6 +9,12 @@ DAILY_CHAIN_PROFILE = f"{WITH_STUDY} SELECT * FROM chain"
 
 DAILY_RETURNS = f"{WITH_STUDY} SELECT * FROM price_returns"
 
+DAILY_SUMMARY = f"""{WITH_STUDY}
+SELECT quote_date, market_phase, count(*) AS quote_count, put_call_ratio, iv_proxy, ltf_ratio,
+    chain.* EXCLUDE (quote_date)
+FROM enriched JOIN chain USING (quote_date) GROUP BY ALL
+"""
+
 DAILY_FEATURES = f"{WITH_STUDY} SELECT * FROM features"
 
 HIGH_STRESS_LABELS = f"""{WITH_STUDY}

@@ -46,10 +46,7 @@ def enriched_quotes_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export every clean quote with its sizes, its large-trade flag and its day's sentiment."""
-    quotes = load_quotes(spark, data_dir)
-    threshold = large_trades.size_threshold(quotes)
-    days = materialize(sentiment.daily_sentiment_at(quotes, threshold))
-    enriched = sentiment.enrich_quotes(sentiment.with_large_trade_flag(quotes, threshold), days)
+    enriched = sentiment.fully_enriched(load_quotes(spark, data_dir))
     write_csv(enriched, output_folder(spark, output, "enriched_quotes_export"))
     return enriched
 
@@ -58,9 +55,9 @@ def enriched_reload_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export the enriched quotes, load them without a schema, and show what such a reader gets."""
-    folder = output_folder(spark, output, "enriched_reload_profile")
-    enriched_quotes_export(spark, data_dir, folder)
-    return inferred_profile(read_export(spark, folder))
+    enriched = sentiment.fully_enriched(load_quotes(spark, data_dir))
+    written = write_csv(enriched, output_folder(spark, output, "enriched_reload_profile"))
+    return inferred_profile(read_export(spark, written.path))
 
 
 def closing_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmood.execution import materialize_columnar
 from chainmood.operators.sampling import sample_quotes
 from chainmood.plans.inputs import load_identified_quotes, load_quotes, output_folder
 from chainmood.schema import QUOTE_COLUMNS
@@ -13,7 +12,7 @@ from chainmood.sources.exports import write_sample
 from chainmood.sources.file_loads import FileLoads
 from chainmood.sources.files import same_place
 from chainmood.sources.stores import QuoteHistory, SentimentStore
-from chainmood.sources.tables import read_table, replace_table, table_path
+from chainmood.sources.tables import read_table, replace_table, scratch_table, table_path
 from chainmood.sources.vendor_files import read_quotes, vendor_files
 
 log = logging.getLogger(__name__)
@@ -51,7 +50,7 @@ def quote_sample_export(
 ) -> DataFrame:
     """Draw a repeatable sample of the clean quotes and save it as one CSV file for trial runs."""
     drawn = sample_quotes(load_identified_quotes(spark, data_dir), fraction, seed)
-    sample = materialize_columnar(drawn, "sample")
+    sample = scratch_table(drawn, "sample")
     write_sample(sample, output_folder(spark, output, "quote_sample_export"))
     return sample
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainmood.execution import scratch_folder
 from chainmood.operators.cleaning import clean_quotes
-from chainmood.operators.features import daily_features, daily_tables
+from chainmood.operators.features import DailyTables, daily_features, daily_tables
 from chainmood.operators.labels import model_days
 from chainmood.operators.sentiment import daily_sentiment
+from chainmood.schema import SENTIMENT_COLUMNS
+from chainmood.sources.stores import DailySummary
 from chainmood.sources.tables import read_table, with_row_id
 
 log = logging.getLogger(__name__)
@@ -40,10 +42,19 @@ def load_identified_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's quote count, indicators and phase."""
+    """Each day's quote count, indicators and phase, from a daily summary or from the quotes."""
+    summary = DailySummary(spark, data_dir)
+    if summary.is_stored():
+        return summary.read().days.select("quote_count", *SENTIMENT_COLUMNS)
     return daily_sentiment(load_quotes(spark, data_dir))
 
 
+def load_daily_tables(spark: SparkSession, data_dir: str) -> DailyTables:
+    """Like `load_days`, with the chain averages and the fund's prices too."""
+    summary = DailySummary(spark, data_dir)
+    return summary.read() if summary.is_stored() else daily_tables(load_quotes(spark, data_dir))
+
+
 def load_model_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that have all three indicators."""
     return model_days(load_days(spark, data_dir))
@@ -51,4 +62,4 @@ def load_model_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily modelling table."""
-    return daily_features(daily_tables(load_quotes(spark, data_dir)))
+    return daily_features(load_daily_tables(spark, data_dir))

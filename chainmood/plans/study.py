@@ -13,9 +13,9 @@ from chainmood.models.experiments import Experiment, study_experiments
 from chainmood.operators.cleaning import clean_quotes
 from chainmood.operators.features import CONTRACT_FEATURES, daily_features, daily_tables
 from chainmood.operators.labels import label_high_stress, model_days
+from chainmood.operators.sampling import sample_quotes
 from chainmood.operators.sentiment import SENTIMENT_INPUTS
-from chainmood.plans import ingestion
-from chainmood.plans.inputs import output_folder
+from chainmood.plans.inputs import load_identified_quotes, output_folder
 from chainmood.sources import exports
 from chainmood.sources.tables import working_copy
 from chainmood.sources.vendor_files import read_quotes
@@ -40,9 +40,9 @@ def sample_rehearsal_run(
 ) -> DataFrame:
     """Save a sample of the quotes and run the whole study on that file, as a cheap rehearsal."""
     folder = output_folder(spark, output, "sample_rehearsal_run")
-    sample = ingestion.quote_sample_export(spark, data_dir, folder, fraction)
-    path = f"{folder}/quote_sample_export"
-    saved = exports.read_export(spark, path, sample.schema, exports.has_line_ends(sample))
+    with working_copy(sample_quotes(load_identified_quotes(spark, data_dir), fraction)) as sample:
+        written = exports.write_sample(sample, f"{folder}/sample")
+        saved = exports.read_export(spark, *written, exports.has_line_ends(sample))
     return _run_study(saved.select(*STUDY_INPUTS), folder)
 
 

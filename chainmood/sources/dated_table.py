@@ -4,6 +4,7 @@ Every change can be repeated after a stop without losing or doubling rows. A tab
 writer at a time.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -62,8 +63,13 @@ class DatedTable:
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows. Use it where readers don't mind rows that were added twice."""
-        self._write(rows, "append")
+        """Add the rows. Use it where readers don't mind rows that were added twice.
+
+        Hadoop publishes all task files under a write's attempt number, also those that a killed
+        write left there. So every append takes a number of its own.
+        """
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        self._write(rows, "append", **attempt)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of the materialised rows whose key isn't stored yet.
@@ -87,7 +93,10 @@ class DatedTable:
         """
         self._publish_pending()
         changes = materialize(changes.select(*self.schema.names))
-        merged = combine(self._read_periods(dates_of(changes, self.date_column)), changes)
+        dates = dates_of(changes, self.date_column)
+        if not dates:
+            return
+        merged = combine(self._read_periods(dates), changes)
         with staging_folder(self.spark, self._staging) as name:
             merged.write.parquet(f"{self._staging}/{name}/rows")
             write_json(self.spark, self._pending_note, name)

@@ -1,10 +1,11 @@
-"""The stored tables that deliveries keep current: the quote history and the daily sentiment."""
+"""The tables that outlast a run: the daily summary, and those that deliveries keep current."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainmood.execution import materialize
+from chainmood.operators.features import DailyTables
 from chainmood.operators.large_trades import size_threshold
 from chainmood.operators.merging import apply_deliveries, newest, replace_keys, winning_deliveries
 from chainmood.operators.sentiment import SENTIMENT_INPUTS, daily_sentiment_at
@@ -17,7 +18,30 @@ from chainmood.schema import (
     delivery_fields,
 )
 from chainmood.sources.dated_table import DatedTable, dates_of, on_dates
-from chainmood.sources.files import read_json, settle_once
+from chainmood.sources.files import read_json, settle_once, write_json
+from chainmood.sources.tables import replace_table, table_path
+
+
+class DailySummary:
+    """The daily tables, stored so that the jobs that need nothing else don't scan any quotes."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._note_path = f"{folder}/daily_summary.json"
+        self._paths = [table_path(folder, name) for name in DailyTables._fields]
+
+    def is_stored(self) -> bool:
+        return read_json(self._spark, self._note_path) == "complete"
+
+    def replace(self, tables: DailyTables) -> None:
+        """Until both tables are written, the folder holds no summary."""
+        write_json(self._spark, self._note_path, "incomplete")
+        for table, path in zip(tables, self._paths):
+            replace_table(table, path)
+        write_json(self._spark, self._note_path, "complete")
+
+    def read(self) -> DailyTables:
+        return DailyTables(*[materialize(self._spark.read.parquet(path)) for path in self._paths])
 
 
 class QuoteHistory:

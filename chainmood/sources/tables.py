@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmood.execution import shared_folder
+from chainmood.execution import scratch_folder, shared_folder
 from chainmood.schema import DELIVERY_SCHEMA, LINE_SCHEMA, PHASE_RANGE_SCHEMA, QUOTE_SCHEMA
 from chainmood.sources.files import staging_folder
 
@@ -46,9 +46,14 @@ def replace_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def scratch_table(rows: DataFrame, name: str) -> DataFrame:
+    """Save many rows that are costly to compute as a table in the shared folder."""
+    return replace_table(rows, scratch_folder(rows.sparkSession, name))
+
+
 @contextmanager
 def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that are costly to compute as a table in the shared folder while a block runs."""
+    """Like `scratch_table`, for rows that are needed only while a block runs."""
     spark = rows.sparkSession
     parent = shared_folder(spark)
     with staging_folder(spark, parent) as name:

@@ -11,12 +11,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainmood.execution import materialize, materialize_columnar, small_table
+from chainmood.execution import materialize, small_table
 from chainmood.operators.joins import lookup_join
 from chainmood.operators.parsing import is_data_line, split_fields, type_fields
 from chainmood.schema import QUOTE_COLUMNS
 from chainmood.sources.files import count_matches, exists
-from chainmood.sources.tables import read_table, table_path
+from chainmood.sources.tables import read_table, scratch_table, table_path
 
 # The CSV reader fails on a line with more fields than this.
 MAX_FIELDS_PER_LINE = 1_000_000
@@ -95,7 +95,7 @@ class CsvFiles(VendorFiles):
     def lines(self) -> DataFrame:
         """Number the lines within each split, and add the lengths of the file's earlier splits."""
         split_key = ["file_name", "split_start"]
-        read = materialize_columnar(
+        read = scratch_table(
             self._spark.read.text(self._paths).select(
                 F.expr(_FILE_NAME),
                 F.col("_metadata.file_block_start").alias("split_start"),

@@ -77,6 +77,7 @@ def _as_tuples(rows):
 
 
 def _sort_key(value):
+    """Numbers sort by six decimals, shifted so that noise rarely carries one across a digit."""
     if isinstance(value, (list, tuple)):
         return "|".join(_sort_key(item) for item in value)
     if isinstance(value, datetime):
@@ -97,7 +98,10 @@ def _same(left, right, tolerance):
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Compare two bags of rows, given as DataFrames, Arrow tables or tuples."""
-    actual, expected = (sorted(_as_tuples(rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (
+        sorted(_as_tuples(rows), key=lambda row: (_sort_key(row), repr(row)))
+        for rows in (actual, expected)
+    )
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected):
         assert _same(found, wanted, tolerance), f"{found} != {wanted}"

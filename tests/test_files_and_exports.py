@@ -5,6 +5,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from chainmood.cli import jobs
 from chainmood.execution import small_table
 from chainmood.plans import indicators_sql, ingestion, ingestion_sql, quality, quality_sql
 from chainmood.plans.indicators import phase_quotes_extract
@@ -89,6 +90,14 @@ def test_stored_clean_quotes_feed_the_later_jobs(spark, runs, folders, tmp_path)
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize(
+    "job", ["phase_summary", "pca_projection", "high_vol_drawdowns", "stress_logistic_predictions"]
+)
+def test_a_stored_summary_stands_in_for_the_quotes(spark, runs, job):
+    summary = str(runs("daily_summary", "odd").output)
+    assert_same_rows(jobs()[job](spark, summary), runs(job, "odd").table)
+
+
 def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     write_csv(spark.range(100).repartition(4), str(tmp_path))
     rows = small_table(spark, [(date(2020, 1, 2), 0.1 + 0.2), (None, 1e-300)], "d date, x double")

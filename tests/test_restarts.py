@@ -70,6 +70,15 @@ def test_only_missing_keys_are_appended(spark, prices):
     assert_same_rows(prices.read().select("price"), [[1], [2], [3], [4]])
 
 
+def test_task_files_of_a_killed_append_are_not_published_later(spark, prices, tmp_path):
+    new_rows = materialize(small_table(spark, [(MARCH, 4)], PRICES))
+    left_behind = tmp_path / "_temporary/0/task_202101010000_0001_m_000000/period=2021-03"
+    left_behind.mkdir(parents=True)
+    pq.write_table(new_rows.toArrow(), left_behind / "part-00000.parquet")
+    prices.append_new(new_rows, ["day"])
+    assert_same_rows(prices.read().select("price"), [[1], [2], [3], [4]])
+
+
 @pytest.mark.parametrize("job", ["quote_upsert", "daily_sentiment_refresh"])
 def test_deliveries_apply_in_any_order_and_across_a_stop(spark, runs, tmp_path, job):
     market = odd_market()
