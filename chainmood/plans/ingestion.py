@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmood.operators.sampling import sample_quotes
-from chainmood.plans.inputs import load_identified_quotes, load_quotes, output_folder
+from chainmood.plans.inputs import load_identified_quotes, load_quotes, load_raw, output_folder
 from chainmood.schema import QUOTE_COLUMNS
 from chainmood.sources.exports import write_sample
 from chainmood.sources.file_loads import FileLoads
@@ -71,14 +71,15 @@ def resumable_file_load(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def quote_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "month"
+    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "auto"
 ) -> DataFrame:
     """Merge new and corrected quotes into the stored history, so that the latest delivery wins.
 
-    The first run stores the clean history, with a folder per `period`: year, month or day.
+    The first run stores the clean history with a folder per `period`: year, month, day, or by
+    default the shortest that the quotes fill. A merge rewrites only the folders that it touches.
     """
     history = QuoteHistory(spark, output_folder(spark, output, "quote_upsert"))
-    history.start_from(load_quotes(spark, data_dir), period)
+    history.start_from(load_raw(spark, data_dir), period)
     history.merge(read_table(spark, data_dir, "quote_deliveries"))
     return history.read().select(*QUOTE_COLUMNS, "delivery_id")
 

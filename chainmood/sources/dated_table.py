@@ -21,9 +21,25 @@ from chainmood.sources.files import exists, read_json, staging_folder, write_jso
 # A period is named by this many leading characters of a date written yyyy-MM-dd.
 PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
+# Below this, a folder per period costs more in small files than it saves in rewriting.
+MIN_ROWS_PER_PERIOD = 100_000
+
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def fitting_period(rows: DataFrame, column: str) -> str:
+    """The shortest period that these rows fill well enough. Only the date column is scanned."""
+    total, day_count, month_count = rows.agg(
+        F.count(column),
+        F.approx_count_distinct(column),
+        F.approx_count_distinct(F.trunc(column, "month")),
+    ).first()
+    for period, count in (("day", day_count), ("month", month_count)):
+        if total and total / count >= MIN_ROWS_PER_PERIOD:
+            return period
+    return "year"
+
+
 def dates_of(rows: DataFrame, column: str) -> list[date]:
     """The distinct dates of materialised rows. The calendar bounds their number."""
     return sorted(day for (day,) in rows.select(column).distinct().collect())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainmood.execution import materialize
+from chainmood.operators.cleaning import clean_quotes
 from chainmood.operators.features import DailyTables
 from chainmood.operators.large_trades import size_threshold
 from chainmood.operators.merging import apply_deliveries, newest, replace_keys, winning_deliveries
@@ -17,7 +18,7 @@ from chainmood.schema import (
     SENTIMENT_SCHEMA,
     delivery_fields,
 )
-from chainmood.sources.dated_table import DatedTable, dates_of, on_dates
+from chainmood.sources.dated_table import DatedTable, dates_of, fitting_period, on_dates
 from chainmood.sources.files import read_json, settle_once, write_json
 from chainmood.sources.tables import replace_table, table_path
 
@@ -52,15 +53,16 @@ class QuoteHistory:
         self._settings_path = f"{folder}/settings.json"
         self._table_path = f"{folder}/quotes"
 
-    def start_from(self, quotes: DataFrame, period: str = "month") -> None:
-        """Store clean quotes with a folder per period, unless an earlier run has done so."""
+    def start_from(self, raw: DataFrame, period: str = "auto") -> None:
+        """Clean and store quotes with a folder per period, unless an earlier run has done so."""
         no_message = {
             name: F.lit(None).cast(DELIVERY_SCHEMA[name].dataType) for name in DELIVERY_ORDER
         }
 
         def store() -> dict:
-            self._table(period).replace(quotes.withColumns(no_message))
-            return {"period": period}
+            chosen = fitting_period(raw, "quote_date") if period == "auto" else period
+            self._table(chosen).replace(clean_quotes(raw).withColumns(no_message))
+            return {"period": chosen}
 
         settle_once(self._spark, self._settings_path, store)
 

@@ -83,8 +83,10 @@ def test_estimated_stress_labels(runs, market):
     assert (days.high_stress == (days.iv_proxy >= threshold)).all()
 
 
-def test_sample_is_a_fair_part_of_the_clean_quotes(runs):
-    sample, clean = runs("quote_sample_export").table, runs.sql(ingestion_sql.CLEAN_QUOTES)
+@pytest.mark.parametrize("market", MARKETS)
+def test_sample_is_a_fair_part_of_the_clean_quotes(runs, market):
+    sample = runs("quote_sample_export", market).table
+    clean = runs.sql(ingestion_sql.CLEAN_QUOTES, market)
     kept, whole = (Counter(tuple(row.values()) for row in t.to_pylist()) for t in (sample, clean))
     assert kept <= whole
     kept_by_year = Counter(sample["year"].to_pylist())
@@ -99,24 +101,26 @@ def test_sample_is_one_file_that_reads_back_as_quotes(spark, runs):
     assert_same_rows(read_quotes(spark, str(run.output), columns), run.table.select(columns))
 
 
-def test_sampling_error_is_that_of_the_exported_sample(runs, tmp_path):
-    sample = write_tables(tmp_path, option_quotes=runs("quote_sample_export").table.to_pylist())
-    query = indicators_sql.DAILY_SENTIMENT
-    days, sampled = runs.sql(query).to_pandas(), run_sql(sample, query).to_pandas()
+@pytest.mark.parametrize("market", MARKETS)
+def test_sampling_error_is_that_of_the_exported_sample(runs, tmp_path, market):
+    drawn = runs("quote_sample_export", market).table.to_pylist()
+    sample, query = write_tables(tmp_path, option_quotes=drawn), indicators_sql.DAILY_SENTIMENT
+    days, sampled = runs.sql(query, market).to_pandas(), run_sql(sample, query).to_pandas()
     both, expected = days.merge(sampled, "left", "quote_date", suffixes=("", "_sampled")), []
     for name in INDICATORS:
         true, estimate = both[name], both[f"{name}_sampled"]
         error = estimate - true
         figures = (error.mean(), error.abs().mean(), true.corr(estimate))
         expected.append((name, int(true.count()), int(true.count() - error.count()), *figures))
-    assert_same_rows(runs("sample_sentiment_error").table, expected)
+    assert_same_rows(runs("sample_sentiment_error", market).table, expected)
 
 
-def test_holdout_split_assigns_every_model_quote_once(runs):
-    split = runs("random_holdout_split")
+@pytest.mark.parametrize("market", MARKETS)
+def test_holdout_split_assigns_every_model_quote_once(runs, market):
+    split = runs("random_holdout_split", market)
     quotes = split.table.drop_columns("split_name")
     expected = f"{WITH_STUDY} SELECT {', '.join(quotes.column_names)} FROM model_quotes"
-    assert_same_rows(quotes, runs.sql(expected))
+    assert_same_rows(quotes, runs.sql(expected, market))
     for _, year in split.rows.groupby([day.year for day in split.rows.quote_date]):
         held_out = (year.split_name == "test").sum()
         assert abs(held_out - 0.2 * len(year)) <= 2 + 2 * math.sqrt(len(year))

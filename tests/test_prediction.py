@@ -1,6 +1,7 @@
 """The regressions and classifiers: against NumPy where the fit is unique, else on held-out days."""
 
 import math
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -112,8 +113,9 @@ def test_a_folder_without_a_model_is_refused(spark, tmp_path):
         StressModel.load(spark, str(tmp_path))
 
 
-def test_walk_forward_sees_only_the_past(runs):
-    quotes, expected = brute_force.labelled_quotes(runs, "sample"), []
+@pytest.mark.parametrize("market", MARKETS)
+def test_walk_forward_sees_only_the_past(runs, market):
+    quotes, expected = brute_force.labelled_quotes(runs, market), []
     starts = [date(year, month, 1) for year in (2021, 2022, 2023) for month in (1, 4, 7, 10)]
     for start, end in zip(starts[:8], starts[1:]):
         train = quotes[quotes.quote_date < start]
@@ -123,7 +125,7 @@ def test_walk_forward_sees_only_the_past(runs):
         fitted = brute_force.logistic_probabilities(train, train.iv_proxy >= threshold, test)
         figures = (threshold, int(actual.sum()), fitted.mean(), ((fitted - actual) ** 2).mean())
         expected.append((start, len(train), len(test), *figures))
-    assert_same_rows(runs("stress_logistic_walk_forward").table, expected, tolerance=1e-7)
+    assert_same_rows(runs("stress_logistic_walk_forward", market).table, expected, tolerance=1e-7)
 
 
 def test_bins_keep_every_row_and_their_order(spark):
@@ -180,11 +182,12 @@ def test_predictions_are_exported_as_returned(runs, model, label):
     assert_same_rows(run.table.select(["quote_date", label, "prediction", "probability"]), written)
 
 
+@pytest.mark.parametrize("market", MARKETS)
 @pytest.mark.parametrize(("model", "label"), CLASSIFIERS.items())
-def test_comparison_repeats_each_classifiers_own_run(runs, model, label):
-    rows = runs(f"{model}_predictions").rows
-    found = runs("classifier_comparison").rows.set_index("model_name").loc[model]
-    outcomes = rows.groupby([label, "prediction"]).size()
+def test_comparison_repeats_each_classifiers_own_run(runs, model, label, market):
+    rows = runs(f"{model}_predictions", market).rows
+    found = runs("classifier_comparison", market).rows.set_index("model_name").loc[model]
+    outcomes = Counter(zip(rows[label], rows.prediction))
     assert (found.test_count, found.test_positives) == (len(rows), rows[label].sum())
     assert (found.true_positives, found.false_negatives) == (outcomes[1, 1], outcomes[1, 0])
     assert (found.true_negatives, found.false_positives) == (outcomes[0, 0], outcomes[0, 1])
@@ -200,8 +203,10 @@ def test_training_on_one_class_predicts_nothing(runs, model):
     assert figures["true_positives":].isna().all()
 
 
-def test_forest_curve_counts_its_predictions(runs):
-    rows, curve = runs("volatility_forest_predictions").rows, runs("volatility_forest_roc").rows
+@pytest.mark.parametrize("market", MARKETS)
+def test_forest_curve_counts_its_predictions(runs, market):
+    rows = runs("volatility_forest_predictions", market).rows
+    curve = runs("volatility_forest_roc", market).rows
     assert sorted(curve.cutoff) == sorted(set(rows.probability))
     for point in curve.itertuples():
         flagged = rows.high_vol[rows.probability >= point.cutoff]
@@ -229,14 +234,27 @@ def test_richer_features_predict_better(runs):
     assert dict(sets.feature_count) == {"sentiment": 2, "no_spreads": 12, "all": 14}
     assert sets.auc["sentiment"] >= 0.6
     assert sets.auc["no_spreads"] >= 0.7
-    assert sets.auc["all"] == pytest.approx(runs("volatility_forest_predictions").rows.test_auc[0])
+    assert sets.auc["all"] >= 0.75
 
 
-def test_importances_rank_all_features(runs):
-    ranking = runs("forest_feature_importance").rows.sort_values("importance_rank")
+@pytest.mark.parametrize("market", MARKETS)
+def test_feature_sets_differ_in_nothing_else(runs, market):
+    sets = runs("feature_set_comparison", market).rows.set_index("feature_set")
+    days = runs.sql(features_sql.DAILY_FEATURES, market).to_pandas()
+    train_count = sum(day.year in (2020, 2021) for day in days.quote_date)
+    counts = [train_count, len(in_2022(days)), in_2022(days).high_vol.sum()]
+    forest = runs("volatility_forest_predictions", market).rows
+    assert (sets[["train_count", "test_count", "test_positives"]] == counts).all(axis=None)
+    assert sets.auc["all"] == pytest.approx(forest.test_auc[0])
+
+
+@pytest.mark.parametrize("market", MARKETS)
+def test_importances_rank_all_features_and_find_the_spread(runs, market):
+    ranking = runs("forest_feature_importance", market).rows.sort_values("importance_rank")
     assert sorted(ranking.feature) == sorted(DAILY_FEATURES)
     assert ranking.importance.is_monotonic_decreasing
     assert ranking.importance.sum() == pytest.approx(1)
+    assert "avg_c_bidask" in list(ranking.feature[:3])
 
 
 @pytest.mark.parametrize("market", MARKETS)

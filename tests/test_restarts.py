@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from chainmood.execution import materialize, small_table
 from chainmood.plans import ingestion, ingestion_sql, live, live_sql
 from chainmood.schema import DELIVERY_SCHEMA
-from chainmood.sources.dated_table import DatedTable
+from chainmood.sources.dated_table import DatedTable, fitting_period
 from chainmood.sources.file_loads import FileLoads
 from chainmood.sources.tables import table_path
 from chainmood.sources.vendor_files import CsvFiles
@@ -45,6 +45,15 @@ def prices(spark, tmp_path):
     return table
 
 
+@pytest.mark.parametrize(
+    ("rows", "days", "period"),
+    [(0, 1, "year"), (5000, 20, "year"), (200_000, 20, "month"), (400_000, 2, "day")],
+)
+def test_denser_tables_get_shorter_periods(spark, rows, days, period):
+    table = spark.range(rows).selectExpr(f"DATE '2021-01-01' + int(id % {days}) AS day")
+    assert fitting_period(table, "day") == period
+
+
 def test_an_upsert_leaves_other_periods_alone(spark, prices, tmp_path):
     january_files = set(tmp_path.glob("period=2021-01/*"))
     prices.upsert(small_table(spark, [(FEBRUARY, 20), (MARCH, 4)], PRICES), ["day"])

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from chainmood.execution import concurrently, materialize, shared_folder, small_table
 from chainmood.operators.cleaning import in_phase
 from chainmood.operators.joins import lookup_join, repeat_rows, size_in_bytes
-from chainmood.operators.sentiment import SENTIMENT_INPUTS, daily_sentiment_at
+from chainmood.operators.sentiment import SENTIMENT_INPUTS, daily_sentiment, daily_sentiment_at
 from chainmood.plans.inputs import load_quotes
-from tests.support import assert_same_rows, physical_plan
+from tests.markets import quote
+from tests.support import assert_same_rows, physical_plan, write_tables
 
 
 def shuffles(plan):
@@ -67,6 +68,16 @@ def test_copies_of_a_heavy_row_are_made_by_several_tasks(spark):
     assert copies.where("day = 'heavy'").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_materialised_days_need_neither_their_input_nor_any_executors_memory(spark, tmp_path):
+    data_dir = write_tables(tmp_path, option_quotes=[quote()])
+    days = daily_sentiment(load_quotes(spark, data_dir))
+    (tmp_path / "option_quotes.parquet").unlink()
+    lineage = days.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage
+    assert "Shuffled" not in lineage
+    assert days.count() == 1
+
+
 def cluster_session(setting):
     session = mock.Mock()
     session.conf.get.return_value = setting
