@@ -84,6 +84,7 @@ class DatedTable:
         Hadoop publishes all task files under a write's attempt number, also those that a killed
         write left there. So every append takes a number of its own.
         """
+        self._publish_pending()
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         self._write(rows, "append", **attempt)
 
@@ -92,6 +93,7 @@ class DatedTable:
 
         Rows with one key must have one date, since only the keys of those dates are searched.
         """
+        self._publish_pending()
         stored_keys = self.read_dates_of(rows).select(*keys)
         known = lookup_join(stored_keys, rows.select(*keys), keys, "left_semi")
         self.append(rows.join(known, list(keys), "left_anti"))
@@ -101,20 +103,26 @@ class DatedTable:
         self.merge(changes, lambda stored, new: replace_keys(stored, new, keys))
 
     def merge(self, changes: DataFrame, combine: Merge) -> None:
-        """Replace the periods that the changes touch by `combine(their stored rows, changes)`.
-
-        Swapping folders isn't atomic, and a stop in the middle could lose one. So the new periods
-        are first saved aside and noted as pending, and every merge begins by finishing a pending
-        one.
-        """
+        """Replace the periods that the changes touch by `combine(their stored rows, changes)`."""
         self._publish_pending()
         changes = materialize(changes.select(*self.schema.names))
-        dates = dates_of(changes, self.date_column)
-        if not dates:
-            return
-        merged = combine(self._read_periods(dates), changes)
+        if dates := dates_of(changes, self.date_column):
+            self._rewrite(combine(self._read_periods(dates), changes))
+
+    def compact(self, dates: Sequence[date]) -> None:
+        """Rewrite the periods of some dates, so that the small files of many appends become few."""
+        self._publish_pending()
+        self._rewrite(self._read_periods(dates))
+
+    def _rewrite(self, periods: DataFrame) -> None:
+        """Replace whole periods by new rows.
+
+        Swapping folders isn't atomic, and a stop in the middle could lose one. So the new rows
+        are first saved aside and noted as pending, and every change begins by finishing a pending
+        swap.
+        """
         with staging_folder(self.spark, self._staging) as name:
-            merged.write.parquet(f"{self._staging}/{name}/rows")
+            periods.write.parquet(f"{self._staging}/{name}/rows")
             write_json(self.spark, self._pending_note, name)
             self._publish_pending()
 

@@ -13,7 +13,7 @@ from chainmood.schema import INDICATORS, SENTIMENT_COLUMNS
 CLUSTER_COLUMNS = ("quote_date", *INDICATORS, "prediction")
 
 # Quoted text may hold line ends, so a reader can't split a file. This keeps each to a task's work.
-MAX_ROWS_PER_FILE = 2_000_000
+MAX_ROWS_PER_FILE = 500_000
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 

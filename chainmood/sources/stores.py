@@ -92,13 +92,13 @@ class DeliveryLog:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = delivery_fields(*SENTIMENT_INPUTS, *CONTRACT_KEY, *DELIVERY_ORDER)
-        self._table = DatedTable(spark, path, schema, "quote_date")
+        self.table = DatedTable(spark, path, schema, "quote_date")
 
     def record(self, deliveries: DataFrame) -> DataFrame:
         """Add raw deliveries, and return all winning quotes so far of the dates that they touch."""
-        winners = materialize(winning_deliveries(deliveries.select(*self._table.schema.names)))
-        self._table.append(winners)
-        return newest(self._table.read_dates_of(winners), QUOTE_KEY, DELIVERY_ORDER)
+        winners = materialize(winning_deliveries(deliveries.select(*self.table.schema.names)))
+        self.table.append(winners)
+        return newest(self.table.read_dates_of(winners), QUOTE_KEY, DELIVERY_ORDER)
 
 
 class SentimentStore:

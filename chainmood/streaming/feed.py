@@ -7,11 +7,14 @@ together with the stream's checkpoint makes each message count exactly once.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chainmood.schema import DELIVERY_SCHEMA
+from chainmood.sources.dated_table import DatedTable
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -32,8 +35,9 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 class FeedJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder, and resumes from there."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, appended: Sequence[DatedTable] = ()):
         self.folder = folder
+        self._appended = appended
 
     @abstractmethod
     def process(self, messages: DataFrame, batch_id: int) -> None:
@@ -57,3 +61,8 @@ class FeedJob(ABC):
         """Process all that has arrived since the last run, and return the result."""
         self.start(feed).awaitTermination()
         return self.result()
+
+    def compact(self, dates: Sequence[date]) -> None:
+        """While the stream is stopped, merge the small files that batches added for some dates."""
+        for table in self._appended:
+            table.compact(dates)

@@ -55,11 +55,11 @@ class LiveSentiment(FeedJob):
     )
 
     def __init__(self, spark: SparkSession, folder: str, size_threshold: int | None):
-        super().__init__(folder)
         self._size_threshold = size_threshold
         self._log = DeliveryLog(spark, f"{folder}/deliveries")
         schema = StructType.fromDDL(self.COLUMNS)
         self._days = DatedTable(spark, f"{folder}/days", schema, "quote_date", "year")
+        super().__init__(folder, [self._log.table])
 
     def summarize(self, quotes: DataFrame) -> DataFrame:
         """The rows to store for the whole of some days' quotes."""

@@ -30,10 +30,10 @@ class QuoteIngest(FeedJob):
     """Stores every message once: the clean ones as quotes, the others in a quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
         message = DELIVERY_SCHEMA.toDDL()
         self._quotes = _by_sent_date(spark, f"{folder}/quotes", f"{message}, year int, month int")
         self._rejects = _by_sent_date(spark, f"{folder}/quarantine", f"{message}, verdict string")
+        super().__init__(folder, [self._quotes, self._rejects])
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         once = materialize(_with_sent_date(messages.distinct()))
@@ -57,7 +57,6 @@ class LargeTradeAlerts(FeedJob):
     """Stores one alert per clean message with a size above a fixed threshold."""
 
     def __init__(self, spark: SparkSession, folder: str, size_threshold: int | None):
-        super().__init__(folder)
         self._size_threshold = size_threshold
         self._alerts = _by_sent_date(
             spark,
@@ -65,6 +64,7 @@ class LargeTradeAlerts(FeedJob):
             delivery_fields("delivery_id", "sent_at", *QUOTE_KEY).toDDL()
             + ", c_size_num bigint, p_size_num bigint, size_threshold bigint, large_side string",
         )
+        super().__init__(folder, [self._alerts])
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         threshold = F.lit(self._size_threshold).cast("bigint")
@@ -85,7 +85,6 @@ class FeedHealth(FeedJob):
     """Keeps hourly counts of messages, and of the repeated, rejected and late ones among them."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
         self._receipts = _by_sent_date(
             spark,
             f"{folder}/receipts",
@@ -98,6 +97,7 @@ class FeedHealth(FeedJob):
             "hour_start timestamp, message_count bigint, repeat_count bigint,"
             " rejected_count bigint, late_count bigint, max_delay_days int",
         )
+        super().__init__(folder, [self._receipts])
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         """Note how often each message came in this batch, then count the touched hours afresh.

@@ -105,7 +105,7 @@ def test_saved_model_scores_new_days_like_the_fitted_one(runs, market):
 def test_a_later_run_scores_without_the_history(spark, runs, tmp_path):
     first = runs("saved_model_scoring", "odd")
     data_dir = write_tables(tmp_path, quote_deliveries=odd_market()["quote_deliveries"])
-    assert_same_rows(saved_model_scoring(spark, data_dir, str(first.output)), first.table)
+    assert_same_rows(saved_model_scoring(spark, data_dir, str(first.output.parent)), first.table)
 
 
 def test_a_folder_without_a_model_is_refused(spark, tmp_path):

@@ -20,7 +20,7 @@ from chainmood.streaming.feed import read_feed
 from chainmood.streaming.market import LatestQuotes, LiveRegimes, LiveSentiment
 from chainmood.streaming.messages import FeedHealth, LargeTradeAlerts, QuoteIngest
 from tests.markets import delivery, odd_files, odd_market
-from tests.support import arrow_table, assert_same_rows, write_files, write_tables
+from tests.support import arrow_table, assert_same_rows, frame, write_files, write_tables
 
 FEED_JOBS = {
     "stream_quote_ingest": QuoteIngest,
@@ -158,6 +158,18 @@ def test_every_message_is_stored_or_quarantined_once(spark, runs):
     assert_same_rows(stored, {(row["delivery_id"],) for row in odd_market()["quote_deliveries"]})
 
 
+def test_compaction_merges_files_and_still_knows_every_message(spark, tmp_path):
+    ingest = QuoteIngest(spark, str(tmp_path))
+    batches = [frame(spark, [delivery(number)], DELIVERY_SCHEMA) for number in (1, 2)]
+    for batch_id, batch in enumerate(batches):
+        ingest.process(batch, batch_id)
+    assert len(list(tmp_path.glob("quotes/period=*/*.parquet"))) == 2
+    ingest.compact([date(2023, 2, 1)])
+    ingest.process(batches[0], batch_id=2)
+    assert len(list(tmp_path.glob("quotes/period=*/*.parquet"))) == 1
+    assert_same_rows(ingest.result().select("delivery_id"), [[1], [2]])
+
+
 def test_a_running_chain_ignores_a_late_correction_of_an_earlier_day(spark, tmp_path):
     inbox, chain = tmp_path / "inbox", LatestQuotes(spark, str(tmp_path / "store"))
     inbox.mkdir()
