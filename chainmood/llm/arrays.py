@@ -111,7 +111,8 @@ class HashSet:
     SLOT_BITS = 20
 
     def __init__(self, hashes: np.ndarray):
-        self.keys = np.unique(hashes)
+        ordered = np.sort(hashes)
+        self.keys = np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))
         self._taken = np.zeros(1 << self.SLOT_BITS, bool)
         self._taken[self._slots(self.keys)] = True
 

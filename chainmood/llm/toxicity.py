@@ -1,8 +1,8 @@
 """Toxicity categories predicted by a chain of linear models.
 
-Each link is a logistic regression on the words that a text holds and on the probabilities of the
-links before it. While training, those probabilities are out-of-fold predictions, so that a link
-learns how far to trust its predecessors on texts they haven't seen.
+Each link is a logistic regression on a text's word counts and on the probabilities of the links
+before it. While training, those probabilities are out-of-fold predictions, so that a link learns
+how far to trust its predecessors on texts they haven't seen.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,9 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chainmood.llm.arrays import HashSet, Ragged, offsets_of
+from chainmood.llm.arrays import HashSet, Ragged, offsets_of, span_hashes
 from chainmood.llm.batches import PORTION_BYTES, annotate, bounded
 from chainmood.llm.logistic import Design, fit_logistic, sigmoid
 from chainmood.llm.training import labelled_sample
@@ -25,46 +24,55 @@ CUE_WORDS = {
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "worthless"),
 }
 
-# A word is a feature if the log-likelihood ratio of its lean towards the category reaches this.
-MIN_EVIDENCE = 6.0
+MIN_LIFT = 2
 MAX_WORDS_PER_LINK = 5_000
-RIDGE = 0.3
+SHORT_TEXT_WORDS = 100
+SHINGLE_WORDS = 5
+RIDGE = 0.1
 
 
 @dataclass(frozen=True)
-class Presence:
-    """Which words of a vocabulary each text holds, as distinct pairs, and how long the texts are."""
+class WordCounts:
+    """How often texts (`rows`) hold the `words` of a vocabulary of `size`, and their lengths."""
 
     rows: np.ndarray
     words: np.ndarray
+    counts: np.ndarray
     lengths: np.ndarray
+    size: int
 
     @classmethod
-    def of(cls, texts: Ragged, vocabulary: HashSet) -> "Presence":
-        """From the word hashes of each text."""
-        places, words = vocabulary.find(texts.values)
-        width = max(len(vocabulary), 1)
-        pairs = np.sort(texts.rows_at(places) * width + words)
-        rows, words = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], width)
-        return cls(rows.astype(np.int32), words.astype(np.int32), texts.sizes)
-
-    @classmethod
-    def stacked(cls, parts: Sequence["Presence"]) -> "Presence":
-        """The texts of several parts, one after another."""
-        firsts = offsets_of([len(part.lengths) for part in parts]).tolist()
-        fields = [(part.rows + n, part.words, part.lengths) for part, n in zip(parts, firsts)]
-        return cls(*map(np.concatenate, zip(*fields)))
-
-    def only(self, chosen: np.ndarray) -> "Presence":
-        """Without the other words of the vocabulary, and with the chosen ones numbered anew."""
-        kept = chosen[self.words]
-        return Presence(self.rows[kept], (np.cumsum(chosen) - 1)[self.words[kept]], self.lengths)
-
-    def of_rows(self, chosen: np.ndarray) -> "Presence":
+    def of(cls, parts: Sequence[Ragged], vocabulary: HashSet) -> "WordCounts":
+        """From the word hashes of the texts, given in parts."""
+        fields, width = [], max(len(vocabulary), 1)
+        for part, first_row in zip(parts, offsets_of([len(part) for part in parts])):
+            places, words = vocabulary.find(part.values)
+            pairs, counts = np.unique(part.rows_at(places) * width + words, return_counts=True)
+            cells = pairs // width + first_row, pairs % width, counts, part.sizes
+            fields.append([field.astype(np.int32) for field in cells])
+        return cls(*map(np.concatenate, zip(*fields)), len(vocabulary))
+
+    def of_rows(self, chosen: np.ndarray) -> "WordCounts":
         """Without the other texts."""
         kept = chosen[self.rows]
-        rows = (np.cumsum(chosen) - 1)[self.rows[kept]]
-        return Presence(rows, self.words[kept], self.lengths[chosen])
+        rows = (np.cumsum(chosen, dtype=np.int32) - 1)[self.rows[kept]]
+        return WordCounts(rows, self.words[kept], self.counts[kept], self.lengths[chosen], self.size)
+
+    def design(self, chosen: np.ndarray, earlier: np.ndarray) -> Design:
+        """The chosen words' counts, followed by the earlier categories' probabilities.
+
+        Counts are divided by the root of the length. Dividing by all of it would let a long text
+        dilute abuse, and not at all would condemn it for the words it holds by chance.
+        """
+        kept, width = chosen[self.words], int(chosen.sum())
+        scaled = self.counts[kept] / np.sqrt(1 + self.lengths / SHORT_TEXT_WORDS)[self.rows[kept]]
+        rows, columns = (places.ravel() for places in np.indices(earlier.shape))
+        return Design(
+            np.concatenate((self.rows[kept], rows)),
+            np.concatenate(((np.cumsum(chosen) - 1)[self.words[kept]], width + columns)),
+            np.concatenate((scaled, earlier.ravel())),
+            (len(earlier), width + earlier.shape[1]),
+        )
 
 
 @dataclass(frozen=True)
@@ -74,9 +82,15 @@ class Link:
     chosen: np.ndarray
     weights: np.ndarray
 
-    def predict(self, texts: Presence, earlier: np.ndarray) -> np.ndarray:
+    @classmethod
+    def fit(cls, texts: WordCounts, earlier: np.ndarray, labels: np.ndarray) -> "Link":
+        """Choose the telling words and fit them to boolean labels."""
+        chosen = _telling_words(texts, labels)
+        return cls(chosen, fit_logistic(texts.design(chosen, earlier), labels, RIDGE))
+
+    def predict(self, texts: WordCounts, earlier: np.ndarray) -> np.ndarray:
         """The category's probability, given those of the earlier categories."""
-        return sigmoid(_design(texts, self.chosen, earlier).margins(self.weights))
+        return sigmoid(texts.design(self.chosen, earlier).margins(self.weights))
 
 
 @dataclass(frozen=True)
@@ -86,58 +100,86 @@ class ToxicityChain:
     vocabulary: HashSet
     links: dict[str, Link]
 
+    def predict(self, texts: pa.Array) -> np.ndarray:
+        """A row per text with each category's probability."""
+        words = WordCounts.of([_word_hashes(texts)], self.vocabulary)
+        scores = np.empty((len(texts), 0))
+        for link in self.links.values():
+            scores = np.column_stack((scores, link.predict(words, scores)))
+        return scores
 
-def _design(texts: Presence, chosen: np.ndarray, earlier: np.ndarray) -> Design:
-    """Word presence, then earlier probabilities and length: long texts hold words by chance."""
-    words, size = texts.only(chosen), int(chosen.sum())
-    dense = np.column_stack((earlier, np.log1p(texts.lengths / 1000)))
-    rows, columns = np.indices(dense.shape).reshape(2, -1)
-    return Design(
-        np.concatenate((words.rows, rows)),
-        np.concatenate((words.words, size + columns)),
-        np.concatenate((np.ones(len(words.rows)), dense.ravel())),
-        (len(dense), size + dense.shape[1]),
-    )
-
-
-def _telling_words(texts: Presence, labels: np.ndarray, size: int) -> np.ndarray:
-    """The words that lean towards positive texts most clearly."""
-    holders = np.bincount(texts.words, minlength=size)
-    positive = np.bincount(texts.words[labels.astype(bool)[texts.rows]], minlength=size)
-    usual = (labels.sum() + 1) / (len(labels) + 2)
-    share = np.clip(positive / np.maximum(holders, 1), usual, 1 - 1e-9)
-    evidence = positive * np.log(share / usual)
-    evidence += (holders - positive) * np.log((1 - share) / (1 - usual))
-    clear = np.flatnonzero(evidence >= MIN_EVIDENCE)
-    chosen = np.zeros(size, bool)
-    chosen[clear[np.argsort(-evidence[clear], kind="stable")[:MAX_WORDS_PER_LINK]]] = True
-    return chosen
 
+def _word_hashes(texts: pa.Array) -> Ragged:
+    return Words.folded(texts).hashes()
 
-def _fit_link(texts: Presence, earlier: np.ndarray, labels: np.ndarray, size: int) -> Link:
-    chosen = _telling_words(texts, labels, size)
-    return Link(chosen, fit_logistic(_design(texts, chosen, earlier), labels, RIDGE))
 
+def _telling_words(texts: WordCounts, labels: np.ndarray) -> np.ndarray:
+    """The words that most clearly multiply a text's odds of being positive by over `MIN_LIFT`.
 
-def out_of_fold(
-    texts: Presence, earlier: np.ndarray, labels: np.ndarray, size: int, folds: int
-) -> np.ndarray:
+    A word's likelihood ratio must exceed the number of words tried, so that few pass by chance.
+    """
+    holders = np.bincount(texts.words, minlength=texts.size)
+    positive = np.bincount(texts.words[labels[texts.rows]], minlength=texts.size)
+    bar = sigmoid(np.log(MIN_LIFT * (labels.sum() + 1) / ((~labels).sum() + 1)))
+    share = np.clip(positive / np.maximum(holders, 1), bar, 1 - 1e-9)
+    evidence = positive * np.log(share / bar)
+    evidence += (holders - positive) * np.log((1 - share) / (1 - bar))
+    clear = np.flatnonzero(evidence > np.log1p(texts.size))
+    chosen = np.zeros(texts.size, bool)
+    chosen[clear[np.argsort(-evidence[clear], kind="stable")[:MAX_WORDS_PER_LINK]]] = True
+    return chosen
+
+
+def out_of_fold(texts: WordCounts, earlier: np.ndarray, labels: np.ndarray, folds: int) -> np.ndarray:
     """Each text's probability from a link that was chosen and fitted without its fold."""
     predictions = np.zeros(len(labels))
     for fold in range(folds):
         seen = np.arange(len(labels)) % folds != fold
-        link = _fit_link(texts.of_rows(seen), earlier[seen], labels[seen], size)
+        link = Link.fit(texts.of_rows(seen), earlier[seen], labels[seen])
         predictions[~seen] = link.predict(texts, earlier)[~seen]
     return predictions
 
 
-def _word_hashes(texts: pa.Array) -> Ragged:
-    return Words.folded(texts).hashes()
+def _hashed_parts(sample: pa.Table) -> list[Ragged]:
+    parts = (part for batch in sample.to_batches() for part in bounded(batch, "text", PORTION_BYTES))
+    return [_word_hashes(part["text"]) for part in parts] or [_word_hashes(pa.nulls(0, pa.string()))]
+
+
+def _without_near_copies(sample: pa.Table) -> pa.Table:
+    """One text per least shingle hash, or a much-edited toxic text would taint all its words."""
+    keys = []
+    for part in _hashed_parts(sample):
+        starts = part.windows(SHINGLE_WORDS)
+        shingles = Ragged(span_hashes(part.values, starts.values, SHINGLE_WORDS), starts.offsets)
+        keys += [shingles[n].min() if size else part[n].sum() for n, size in enumerate(starts.sizes)]
+    return sample.take(np.sort(np.unique(keys, return_index=True)[1]))
+
+
+def _fit_chain(
+    sample: pa.Table, categories: Sequence[str], cue_words: Mapping[str, Sequence[str]], folds: int
+) -> ToxicityChain:
+    marks = np.array(sample["marks"].to_pylist(), bool).reshape(-1, len(categories))
+    positive, parts = marks.any(axis=1), _hashed_parts(sample)
 
+    def holding_any(words: Sequence[str]) -> np.ndarray:
+        cues = HashSet(_word_hashes(pa.array(words, pa.string())).values)
+        return np.isin(np.arange(len(marks)), WordCounts.of(parts, cues).rows)
 
-def _holds_any(texts: Ragged, words: Sequence[str]) -> np.ndarray:
-    cues = HashSet(_word_hashes(pa.array(words, pa.string())).values)
-    return np.isin(np.arange(len(texts)), Presence.of(texts, cues).rows)
+    targets = {category: positive & holding_any(words) for category, words in cue_words.items()}
+    targets |= dict(zip(categories, marks.T))
+    first_rows = offsets_of([len(part) for part in parts])
+    suspects = [part.values[positive[row + part.rows()]] for part, row in zip(parts, first_rows)]
+    vocabulary = HashSet(np.concatenate(suspects))
+    texts = WordCounts.of(parts, vocabulary)
+
+    links, earlier = {}, np.empty((len(marks), 0))
+    for category, target in targets.items():
+        links[category] = Link.fit(texts, earlier, target)
+        if len(links) < len(targets):
+            earlier = np.column_stack((earlier, out_of_fold(texts, earlier, target, folds)))
+    used = np.any([link.chosen for link in links.values()], axis=0)
+    trimmed = {category: Link(link.chosen[used], link.weights) for category, link in links.items()}
+    return ToxicityChain(HashSet(vocabulary.keys[used]), trimmed)
 
 
 def train_toxicity_chain(
@@ -155,50 +197,22 @@ def train_toxicity_chain(
     categories ahead of them: a text belongs to one if it has a positive label and one of its words.
 
     The fit uses a repeatable sample of distinct, whole, non-null texts that `max_training_rows`
-    and `max_training_bytes` bound. Without any, every probability is 0.5.
+    and `max_training_bytes` bound; near copies in it count once. Without any, all scores are 0.5.
     """
     sample = labelled_sample(docs, labels, categories, max_training_rows, max_training_bytes)
-    sample = sample.toArrow().sort_by("draw")
-    marks = np.array(sample["marks"].to_pylist(), bool).reshape(-1, len(categories))
-    parts = [
-        _word_hashes(part["text"])
-        for batch in sample.to_batches()
-        for part in bounded(batch, "text", PORTION_BYTES)
-    ] or [_word_hashes(pa.array([], pa.string()))]
-    positive = marks.any(axis=1)
-    targets = {
-        category: positive & np.concatenate([_holds_any(part, words) for part in parts])
-        for category, words in (cue_words or {}).items()
-    } | dict(zip(categories, marks.T))
-
-    firsts = offsets_of([len(part) for part in parts])
-    suspects = [part.values[positive[first + part.rows()]] for part, first in zip(parts, firsts)]
-    vocabulary = HashSet(np.concatenate(suspects))
-    texts = Presence.stacked([Presence.of(part, vocabulary) for part in parts])
-
-    links, earlier = {}, np.empty((len(marks), 0))
-    for category, target in targets.items():
-        links[category] = _fit_link(texts, earlier, target, len(vocabulary))
-        if len(links) < len(targets):
-            unseen = out_of_fold(texts, earlier, target, len(vocabulary), folds)
-            earlier = np.column_stack((earlier, unseen))
-    used = np.any([link.chosen for link in links.values()], axis=0)
-    trimmed = {category: Link(link.chosen[used], link.weights) for category, link in links.items()}
-    return ToxicityChain(HashSet(vocabulary.keys[used]), trimmed)
+    examples = _without_near_copies(sample.toArrow().sort_by("draw"))
+    return _fit_chain(examples, categories, cue_words or {}, folds)
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
     """Add `<category>_score` for each link, and `is_toxic` if any lies above `threshold`.
 
-    Whole texts are scored in one map-only pass, blind to case and punctuation. A word counts by
-    its presence, so length doesn't dilute it. A null or empty text holds no words.
+    Whole texts are scored in one map-only pass, blind to case and punctuation. A null or empty
+    text holds no words.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        words = Presence.of(_word_hashes(texts), chain.vocabulary)
-        scores = np.empty((len(texts), 0))
-        for link in chain.links.values():
-            scores = np.column_stack((scores, link.predict(words, scores)))
+        scores = chain.predict(texts)
         return [*scores.T, (scores > threshold).any(axis=1)]
 
     fields = [f"`{category}_score` double" for category in chain.links]
