@@ -112,7 +112,7 @@ def peak_entropy(token: Column, alphabet: str, window: int) -> Column:
     def sweep(symbols: Column) -> Column:
         def slide(old: Column, place: Column) -> Column:
             entering, leaving = symbols[place], F.get(symbols, place - window)
-            lost = F.nvl(gains[old.counts[leaving] - 1], F.lit(0))
+            lost = F.when(place >= window, gains[old.counts[leaving] - 1]).otherwise(0)
             won = gains[old.counts[entering] - entering.eqNullSafe(leaving).cast("int")]
             counts = F.transform(
                 old.counts,
