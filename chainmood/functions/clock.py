@@ -1,8 +1,9 @@
-"""UTC days and hours of a timestamp, whatever the session's time zone."""
+"""UTC days, hours and minutes of a timestamp, whatever the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
@@ -12,7 +13,15 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
+def _rounded_down(moment: Column | str, seconds: int) -> Column:
+    return F.timestamp_seconds(F.floor(F.unix_seconds(moment) / seconds) * seconds)
+
+
 def utc_hour(moment: Column | str) -> Column:
     """The beginning of the UTC hour that holds the moment."""
-    hours = F.floor(F.unix_seconds(moment) / SECONDS_PER_HOUR)
-    return F.timestamp_seconds(hours * SECONDS_PER_HOUR)
+    return _rounded_down(moment, SECONDS_PER_HOUR)
+
+
+def utc_minute(moment: Column | str) -> Column:
+    """The beginning of the minute that holds the moment."""
+    return _rounded_down(moment, SECONDS_PER_MINUTE)

@@ -44,8 +44,10 @@ def apply_deliveries(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Merge materialised winning deliveries into quotes that may hold earlier ones.
 
     History rows have no `delivery_id` and always give way. An earlier delivery gives way only to
-    a newer one, so that neither the order nor the batches of the messages matter.
+    a newer one, so that neither the order nor the batches of the messages matter. History rows
+    stay in their tasks; only the delivered ones are gathered by date, to make few files.
     """
     history = without_keys(stored.where("delivery_id IS NULL"), winners, QUOTE_KEY)
     delivered = stored.where("delivery_id IS NOT NULL").unionByName(winners)
-    return history.unionByName(newest(delivered, QUOTE_KEY, DELIVERY_ORDER))
+    current = newest(delivered, QUOTE_KEY, DELIVERY_ORDER)
+    return history.unionByName(current.hint("rebalance", "quote_date"))

@@ -1,13 +1,16 @@
-"""Plain Parquet tables with a folder per period, which jobs add to and update in place.
+"""Parquet tables with a folder per period, which jobs add to and update.
 
-Every change can be repeated after a stop without losing or doubling rows. A table has one
-writer at a time.
+A period's rows lie in numbered slots. A change writes its rows once, into slots that are not in
+use, and then names those in a small manifest. Readers follow the manifest, so they see the table
+wholly before or wholly after a change, wherever its writer stopped, and they list only the folders
+they need. Freed slots are overwritten by later changes. A table has one writer at a time.
 """
 
-import secrets
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,38 +19,44 @@ from pyspark.sql.types import StructType
 from chainmood.execution import materialize
 from chainmood.operators.joins import lookup_join
 from chainmood.operators.merging import replace_keys
-from chainmood.sources.files import exists, read_json, staging_folder, write_json
+from chainmood.sources.files import read_json, write_json
 
-# A period is named by this many leading characters of a date written yyyy-MM-dd.
-PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
+# A period is numbered like 2021, 202103 or 20210301.
+PERIOD_NUMBERS = {
+    "year": "bigint(year({0}))",
+    "month": "year({0}) * 100L + month({0})",
+    "day": "year({0}) * 10000L + month({0}) * 100 + day({0})",
+}
 
-# Below this, a folder per period costs more in small files than it saves in rewriting.
-MIN_ROWS_PER_PERIOD = 100_000
+# This many slots of one level merge into one of the next, so a row is rewritten at most TOP_LEVEL
+# times, and a period's files grow by one slot per 512 appends.
+SLOTS_PER_MERGE = 8
+TOP_LEVEL = 3
+
+# A lookup can skip stored rows in pages of this size.
+ROWS_PER_PAGE = 2_000
+
+# It narrows this many of its latest dates down to a range of buckets, to keep its filter small.
+NARROWED_DATES = 64
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def fitting_period(rows: DataFrame, column: str) -> str:
-    """The shortest period that these rows fill well enough. Only the date column is scanned."""
-    total, day_count, month_count = rows.agg(
-        F.count(column),
-        F.approx_count_distinct(column),
-        F.approx_count_distinct(F.trunc(column, "month")),
-    ).first()
-    for period, count in (("day", day_count), ("month", month_count)):
-        if total and total / count >= MIN_ROWS_PER_PERIOD:
-            return period
-    return "year"
+class Slot(NamedTuple):
+    """A folder of a period's rows, and how often appended slots were merged to make it."""
 
+    number: int
+    level: int
 
-def dates_of(rows: DataFrame, column: str) -> list[date]:
-    """The distinct dates of materialised rows. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
 
+def dates_of(rows: DataFrame, column: str) -> list[int]:
+    """The distinct dates of materialised rows, in days since 1970: Python lacks some of them."""
+    return sorted(day for (day,) in rows.select(F.unix_date(column)).distinct().collect())
 
-def on_dates(column: str, dates: Sequence[date]) -> Column:
-    """Whether a column holds one of the dates, as a filter that reaches the Parquet reader."""
-    literals = ", ".join(f"DATE '{day}'" for day in dates)
+
+def on_dates(column: str, dates: Sequence[int]) -> Column:
+    """Whether a column holds one of the `dates_of`, as a filter that reaches the Parquet reader."""
+    literals = ", ".join(f"date_from_unix_date({day})" for day in dates)
     return F.expr(f"{column} IN ({literals})") if dates else F.lit(False)
 
 
@@ -55,8 +64,9 @@ def on_dates(column: str, dates: Sequence[date]) -> Column:
 class DatedTable:
     """A table partitioned by the year, month or day of `date_column`, which is never null.
 
-    Rows are sorted by date within their files, so that a read of a few days skips the others
-    whatever the period. An update rewrites whole periods: choose them small enough for that.
+    Files are sorted by date and then by `bucket_column`, a date or timestamp that cuts a day into
+    parts which can be read on their own. `resolve` reduces appended rows to those that count, such
+    as the newest per key. It must work bucket by bucket, and is applied on reading and merging.
     """
 
     spark: SparkSession
@@ -64,99 +74,137 @@ class DatedTable:
     schema: StructType
     date_column: str
     period: str = "month"
+    bucket_column: str | None = None
+    resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
-        return self._scan().drop("period")
+        return self.resolve(self._scan(self._slots()))
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a date with some materialised rows."""
+        stored = self._scan(self._slots(self._periods_of(rows)))
         dates = dates_of(rows, self.date_column)
-        return self._read_periods(dates).where(on_dates(self.date_column, dates))
+        return self.resolve(stored.where(on_dates(self.date_column, dates)))
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their date and bucket with some materialised rows."""
+        day, bucket = keys = self.date_column, self.bucket_column
+        to_number, from_number = {
+            "date": ("unix_date", "date_from_unix_date"),
+            "timestamp": ("unix_micros", "timestamp_micros"),
+        }[self.schema[bucket].dataType.typeName()]
+        ends = [F.expr(f"{to_number}({end}({bucket}))") for end in ("min", "max")]
+        spans = sorted(rows.groupBy(F.unix_date(day), self._period).agg(*ends).collect())
+        recent = [
+            f"{day} = date_from_unix_date({date})"
+            f" AND {bucket} >= {from_number}({low}) AND {bucket} <= {from_number}({high})"
+            for date, _, low, high in spans[-NARROWED_DATES:]
+        ]
+        older = on_dates(day, [date for date, *_ in spans[:-NARROWED_DATES]])
+        stored = self._scan(self._slots(period for _, period, *_ in spans))
+        near = stored.where(F.expr(" OR ".join(recent) or "false") | older)
+        return self.resolve(lookup_join(near, rows.select(*keys).distinct(), keys, "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._write(self._gathered(rows), dict.fromkeys(self._periods_of(rows), []), others={})
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows. Use it where readers don't mind rows that were added twice.
-
-        Hadoop publishes all task files under a write's attempt number, also those that a killed
-        write left there. So every append takes a number of its own.
-        """
-        self._publish_pending()
-        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        self._write(rows, "append", **attempt)
+        """Add materialised rows. Small slots that have piled up are merged in the same write."""
+        kept, merged, levels = {}, {}, {}
+        for period, slots in self._slots(self._periods_of(rows)).items():
+            present, level = [slot.level for slot in slots], 0
+            while level < TOP_LEVEL and present.count(level) == SLOTS_PER_MERGE - 1:
+                level += 1
+            levels[period] = level
+            kept[period] = [slot for slot in slots if slot.level >= level]
+            merged[period] = [slot for slot in slots if slot.level < level]
+        rows = rows.select(*self.schema.names)
+        if any(merged.values()):
+            rows = self.resolve(rows.union(self._scan(merged)))
+        self._write(self._gathered(rows), kept, self._slots(), levels)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of the materialised rows whose key isn't stored yet.
 
-        Rows with one key must have one date, since only the keys of those dates are searched.
+        Rows with one key must have one date and bucket, since only those are searched.
         """
-        self._publish_pending()
-        stored_keys = self.read_dates_of(rows).select(*keys)
-        known = lookup_join(stored_keys, rows.select(*keys), keys, "left_semi")
-        self.append(rows.join(known, list(keys), "left_anti"))
+        known = self.read_buckets_of(rows).select(*keys)
+        self.append(materialize(rows.join(known, list(keys), "left_anti")))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let each change replace the stored rows with its key, or be added."""
-        self.merge(changes, lambda stored, new: replace_keys(stored, new, keys))
+        self.merge(changes, lambda stored, new: self._gathered(replace_keys(stored, new, keys)))
 
     def merge(self, changes: DataFrame, combine: Merge) -> None:
-        """Replace the periods that the changes touch by `combine(their stored rows, changes)`."""
-        self._publish_pending()
-        changes = materialize(changes.select(*self.schema.names))
-        if dates := dates_of(changes, self.date_column):
-            self._rewrite(combine(self._read_periods(dates), changes))
-
-    def compact(self, dates: Sequence[date]) -> None:
-        """Rewrite the periods of some dates, so that the small files of many appends become few."""
-        self._publish_pending()
-        self._rewrite(self._read_periods(dates))
+        """Replace the periods that the changes touch by `combine(their stored rows, changes)`.
 
-    def _rewrite(self, periods: DataFrame) -> None:
-        """Replace whole periods by new rows.
-
-        Swapping folders isn't atomic, and a stop in the middle could lose one. So the new rows
-        are first saved aside and noted as pending, and every change begins by finishing a pending
-        swap.
+        That must leave rows in each of them. They are written as they are, without a shuffle.
         """
-        with staging_folder(self.spark, self._staging) as name:
-            periods.write.parquet(f"{self._staging}/{name}/rows")
-            write_json(self.spark, self._pending_note, name)
-            self._publish_pending()
-
-    @property
-    def _staging(self) -> str:
-        """Readers skip folders that begin with an underscore."""
-        return f"{self.path}/_staging"
+        changes = materialize(changes.select(*self.schema.names))
+        touched = self._slots(self._periods_of(changes))
+        combined = combine(self.resolve(self._scan(touched)), changes)
+        self._write(combined, dict.fromkeys(touched, []), self._slots())
 
     @property
-    def _pending_note(self) -> str:
-        return f"{self._staging}/pending.json"
-
-    def _publish_pending(self) -> None:
-        name = read_json(self.spark, self._pending_note)
-        if name is not None:
-            staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/{name}/rows")
-            self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
-            write_json(self.spark, self._pending_note, None)
-
-    def _scan(self) -> DataFrame:
-        paths = [self.path] if exists(self.spark, self.path) else []
-        return self.spark.read.schema(f"{self.schema.toDDL()}, period string").parquet(*paths)
+    def _period(self) -> Column:
+        return F.expr(PERIOD_NUMBERS[self.period].format(self.date_column)).cast("string")
 
-    def _read_periods(self, dates: Sequence[date]) -> DataFrame:
-        periods = {day.isoformat()[: PERIOD_LENGTHS[self.period]] for day in dates}
-        return self._scan().where(F.col("period").isin(sorted(periods))).drop("period")
+    def _periods_of(self, rows: DataFrame) -> list[str]:
+        return [period for (period,) in rows.select(self._period).distinct().collect()]
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives light periods one file each and splits heavy ones over many tasks."""
-        period = F.left(F.col(self.date_column).cast("string"), F.lit(PERIOD_LENGTHS[self.period]))
-        (
-            rows.select(*self.schema.names, period.alias("period"))
-            .hint("rebalance", "period")
-            .sortWithinPartitions("period", self.date_column)
-            .write.options(**options)
-            .parquet(self.path, mode=mode, partitionBy="period")
-        )
+        return rows.withColumn("period", self._period).hint("rebalance", "period")
+
+    def _manifest(self) -> dict:
+        """Versions go to two files in turn, so a write that stops halfway leaves the last one."""
+        whole = filter(None, (read_json(self.spark, self._manifest_path(n)) for n in (0, 1)))
+        return max(whole, key=lambda saved: saved["version"], default={"version": 0, "slots": {}})
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifest-{version % 2}.json"
+
+    def _slots(self, periods: Iterable[str] | None = None) -> dict[str, list[Slot]]:
+        stored = self._manifest()["slots"]
+        wanted = stored if periods is None else periods
+        return {period: [Slot(*slot) for slot in stored.get(period, [])] for period in wanted}
+
+    def _scan(self, slots: dict[str, list[Slot]]) -> DataFrame:
+        folders = [
+            f"{self.path}/period={period}/slot={slot.number}"
+            for period, own in slots.items()
+            for slot in own
+        ]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kept: dict[str, list[Slot]],
+        others: dict[str, list[Slot]],
+        levels: dict[str, int] | None = None,
+    ) -> None:
+        """Write each period of `kept` to a free slot, and publish that beside the kept ones."""
+        free = {
+            period: next(n for n in count() if n not in {slot.number for slot in slots})
+            for period, slots in self._slots(kept).items()
+        }
+        if free:
+            slot = F.from_json(F.lit(json.dumps(free)), "map<string, int>")[self._period]
+            order = filter(None, (self.date_column, self.bucket_column))
+            (
+                rows.select(*self.schema.names, self._period.alias("period"), slot.alias("slot"))
+                .sortWithinPartitions("period", "slot", *order)
+                .write.option("partitionOverwriteMode", "dynamic")
+                .option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+                .parquet(self.path, mode="overwrite", partitionBy=["period", "slot"])
+            )
+        changed = {
+            period: [*kept[period], Slot(number, levels[period] if levels else TOP_LEVEL)]
+            for period, number in free.items()
+        }
+        version = self._manifest()["version"] + 1
+        manifest = {"version": version, "slots": others | changed}
+        write_json(self.spark, self._manifest_path(version), manifest)

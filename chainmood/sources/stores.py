@@ -1,5 +1,7 @@
 """The tables that outlast a run: the daily summary, and those that deliveries keep current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,7 +20,7 @@ from chainmood.schema import (
     SENTIMENT_SCHEMA,
     delivery_fields,
 )
-from chainmood.sources.dated_table import DatedTable, dates_of, fitting_period, on_dates
+from chainmood.sources.dated_table import DatedTable, dates_of, on_dates
 from chainmood.sources.files import read_json, settle_once, write_json
 from chainmood.sources.tables import replace_table, table_path
 
@@ -53,16 +55,15 @@ class QuoteHistory:
         self._settings_path = f"{folder}/settings.json"
         self._table_path = f"{folder}/quotes"
 
-    def start_from(self, raw: DataFrame, period: str = "auto") -> None:
+    def start_from(self, raw: DataFrame, period: str = "month") -> None:
         """Clean and store quotes with a folder per period, unless an earlier run has done so."""
         no_message = {
             name: F.lit(None).cast(DELIVERY_SCHEMA[name].dataType) for name in DELIVERY_ORDER
         }
 
         def store() -> dict:
-            chosen = fitting_period(raw, "quote_date") if period == "auto" else period
-            self._table(chosen).replace(clean_quotes(raw).withColumns(no_message))
-            return {"period": chosen}
+            self._table(period).replace(clean_quotes(raw).withColumns(no_message))
+            return {"period": period}
 
         settle_once(self._spark, self._settings_path, store)
 
@@ -84,21 +85,22 @@ class QuoteHistory:
 
 
 class DeliveryLog:
-    """What the indicators need of every usable delivery so far.
+    """What the indicators need of the winning delivery of each quote, by date and expiry.
 
-    It is only ever appended to. Readers take the newest row per quote, so a batch that is added
-    twice or out of order does no harm.
+    It is only ever appended to. The newest row per quote counts, so a batch that is added twice
+    or out of order does no harm.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = delivery_fields(*SENTIMENT_INPUTS, *CONTRACT_KEY, *DELIVERY_ORDER)
-        self.table = DatedTable(spark, path, schema, "quote_date")
+        winners = partial(newest, keys=QUOTE_KEY, order=DELIVERY_ORDER)
+        self.table = DatedTable(spark, path, schema, "quote_date", "month", "expire_date", winners)
 
     def record(self, deliveries: DataFrame) -> DataFrame:
-        """Add raw deliveries, and return all winning quotes so far of the dates that they touch."""
+        """Add raw deliveries, and return the winners among them, materialised."""
         winners = materialize(winning_deliveries(deliveries.select(*self.table.schema.names)))
         self.table.append(winners)
-        return newest(self.table.read_dates_of(winners), QUOTE_KEY, DELIVERY_ORDER)
+        return winners
 
 
 class SentimentStore:
@@ -125,7 +127,8 @@ class SentimentStore:
         touched dates of the history.
         """
         settings = settle_once(self._spark, self._settings_path, lambda: self._start(history))
-        winners = materialize(self._log.record(deliveries).drop(*DELIVERY_ORDER))
+        so_far = self._log.table.read_dates_of(self._log.record(deliveries))
+        winners = materialize(so_far.drop(*DELIVERY_ORDER))
         touched = history.where(on_dates("quote_date", dates_of(winners, "quote_date")))
         merged = replace_keys(touched.select(*winners.columns), winners, QUOTE_KEY)
         days = daily_sentiment_at(merged, settings["size_threshold"])

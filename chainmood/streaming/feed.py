@@ -2,19 +2,17 @@
 
 Messages come again and out of order by weeks, and none may be dropped, so no watermark could
 ever free Spark's state. The jobs keep none. Their memory is their own Parquet tables, of which a
-batch reads only the dates that it touches. Every batch can be applied twice without effect, which
-together with the stream's checkpoint makes each message count exactly once.
+batch reads only the buckets that it touches: a minute of messages, or one day's quotes of one
+expiry. Sums are kept per bucket, and small files are merged as the stream runs. Every batch can be
+applied twice without effect, which with the stream's checkpoint makes each message count once.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chainmood.schema import DELIVERY_SCHEMA
-from chainmood.sources.dated_table import DatedTable
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -35,9 +33,8 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 class FeedJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder, and resumes from there."""
 
-    def __init__(self, folder: str, appended: Sequence[DatedTable] = ()):
+    def __init__(self, folder: str):
         self.folder = folder
-        self._appended = appended
 
     @abstractmethod
     def process(self, messages: DataFrame, batch_id: int) -> None:
@@ -61,8 +58,3 @@ class FeedJob(ABC):
         """Process all that has arrived since the last run, and return the result."""
         self.start(feed).awaitTermination()
         return self.result()
-
-    def compact(self, dates: Sequence[date]) -> None:
-        """While the stream is stopped, merge the small files that batches added for some dates."""
-        for table in self._appended:
-            table.compact(dates)

@@ -1,16 +1,22 @@
 """Feed jobs that keep a view of the market current: its chain, its sentiment and its regime."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chainmood.execution import materialize, small_table
+from chainmood.functions.phases import market_phase
 from chainmood.models.regimes import RegimeModel
+from chainmood.operators.measures import rolled_up, tally
 from chainmood.operators.merging import newest, usable_deliveries
-from chainmood.operators.sentiment import daily_sentiment_at
+from chainmood.operators.sentiment import indicator_ratios
 from chainmood.schema import CONTRACT_KEY, DELIVERY_ORDER, delivery_fields
 from chainmood.sources.dated_table import DatedTable
 from chainmood.sources.stores import DeliveryLog
 from chainmood.streaming.feed import FeedJob
 
+EXPIRY_BUCKET = ("quote_date", "expire_date")
 CHAIN_COLUMNS = (
     *CONTRACT_KEY,
     "quote_date",
@@ -27,20 +33,23 @@ CHAIN_COLUMNS = (
 
 
 class LatestQuotes(FeedJob):
-    """Keeps the newest quote of each contract. A late correction never displaces a later day."""
+    """Keeps the newest quote of each contract. A late correction never displaces a later day.
+
+    A batch stores only its own newest quotes. Those they supersede are hidden from readers, and
+    dropped when files are merged.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         schema = delivery_fields(*CHAIN_COLUMNS)
-        self._chain = DatedTable(spark, f"{folder}/chain", schema, "expire_date", "year")
-
-    @staticmethod
-    def _latest(quotes: DataFrame) -> DataFrame:
-        return newest(quotes, CONTRACT_KEY, ["quote_date", *DELIVERY_ORDER])
+        latest = partial(newest, keys=CONTRACT_KEY, order=["quote_date", *DELIVERY_ORDER])
+        self._chain = DatedTable(
+            spark, f"{folder}/chain", schema, "expire_date", "year", resolve=latest
+        )
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        arrived = self._latest(usable_deliveries(messages.select(*CHAIN_COLUMNS)))
-        self._chain.merge(arrived, lambda stored, new: self._latest(stored.unionByName(new)))
+        usable = usable_deliveries(messages.select(*CHAIN_COLUMNS))
+        self._chain.append(materialize(self._chain.resolve(usable)))
 
     def result(self) -> DataFrame:
         return self._chain.read()
@@ -55,18 +64,25 @@ class LiveSentiment(FeedJob):
     )
 
     def __init__(self, spark: SparkSession, folder: str, size_threshold: int | None):
-        self._size_threshold = size_threshold
+        super().__init__(folder)
+        self._ratios = indicator_ratios(size_threshold)
         self._log = DeliveryLog(spark, f"{folder}/deliveries")
+        no_quotes = small_table(spark, [], self._log.table.schema.toDDL())
+        sums = tally(no_quotes, EXPIRY_BUCKET, self._ratios).schema
+        self._sums = DatedTable(spark, f"{folder}/sums", sums, "quote_date", "year")
         schema = StructType.fromDDL(self.COLUMNS)
         self._days = DatedTable(spark, f"{folder}/days", schema, "quote_date", "year")
-        super().__init__(folder, [self._log.table])
 
-    def summarize(self, quotes: DataFrame) -> DataFrame:
-        """The rows to store for the whole of some days' quotes."""
-        return daily_sentiment_at(quotes, self._size_threshold)
+    def summarize(self, sums: DataFrame) -> DataFrame:
+        """The rows to store for some days, from the sums of all their expiries."""
+        return sums.groupBy("quote_date", market_phase()).agg(*rolled_up(self._ratios))
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        self._days.upsert(self.summarize(self._log.record(messages)), ["quote_date"])
+        """Sum up the touched expiries of each day afresh, and then the days from their expiries."""
+        arrived = self._log.record(messages)
+        quotes = self._log.table.read_buckets_of(arrived)
+        self._sums.upsert(tally(quotes, EXPIRY_BUCKET, self._ratios), EXPIRY_BUCKET)
+        self._days.upsert(self.summarize(self._sums.read_dates_of(arrived)), ["quote_date"])
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -83,5 +99,5 @@ class LiveRegimes(LiveSentiment):
         super().__init__(spark, folder, size_threshold)
         self._model = model
 
-    def summarize(self, quotes: DataFrame) -> DataFrame:
-        return self._model.assign(super().summarize(quotes))
+    def summarize(self, sums: DataFrame) -> DataFrame:
+        return self._model.assign(super().summarize(sums))

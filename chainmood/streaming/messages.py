@@ -1,6 +1,6 @@
 """Feed jobs about single messages: storing them, alerting on them, and counting them.
 
-Copies of a message share its `sent_at`, so they are looked for only under the day it was sent.
+Copies of a message share its `sent_at`, so they are looked for only under the minute it was sent.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,35 +8,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainmood.execution import concurrently, materialize
-from chainmood.functions.clock import utc_date, utc_hour
+from chainmood.functions.clock import utc_date, utc_hour, utc_minute
 from chainmood.functions.sizes import large_side
 from chainmood.operators.audits import rejected_quotes
 from chainmood.operators.cleaning import clean_quotes, is_clean, with_sizes
-from chainmood.operators.joins import lookup_join
 from chainmood.schema import DELIVERY_SCHEMA, QUOTE_KEY, delivery_fields
 from chainmood.sources.dated_table import DatedTable
 from chainmood.streaming.feed import FeedJob
 
+SENT_TIME = ("sent_date", "sent_minute")
+HEALTH_COUNTS = ("message_count", "repeat_count", "rejected_count", "late_count")
 
-def _by_sent_date(spark: SparkSession, path: str, columns: str) -> DatedTable:
-    return DatedTable(spark, path, StructType.fromDDL(f"{columns}, sent_date date"), "sent_date")
 
+def _by_sent_time(spark: SparkSession, path: str, columns: str, **options) -> DatedTable:
+    schema = StructType.fromDDL(f"{columns}, sent_date date, sent_minute timestamp")
+    return DatedTable(spark, path, schema, "sent_date", bucket_column="sent_minute", **options)
 
-def _with_sent_date(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("sent_date", utc_date("sent_at"))
+
+def _with_sent_time(messages: DataFrame) -> DataFrame:
+    return messages.withColumns(dict(zip(SENT_TIME, [utc_date("sent_at"), utc_minute("sent_at")])))
 
 
 class QuoteIngest(FeedJob):
     """Stores every message once: the clean ones as quotes, the others in a quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(folder)
         message = DELIVERY_SCHEMA.toDDL()
-        self._quotes = _by_sent_date(spark, f"{folder}/quotes", f"{message}, year int, month int")
-        self._rejects = _by_sent_date(spark, f"{folder}/quarantine", f"{message}, verdict string")
-        super().__init__(folder, [self._quotes, self._rejects])
+        self._quotes = _by_sent_time(spark, f"{folder}/quotes", f"{message}, year int, month int")
+        self._rejects = _by_sent_time(spark, f"{folder}/quarantine", f"{message}, verdict string")
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        once = materialize(_with_sent_date(messages.distinct()))
+        once = materialize(_with_sent_time(messages.distinct()))
         concurrently(
             once.sparkSession,
             [
@@ -46,31 +49,31 @@ class QuoteIngest(FeedJob):
         )
 
     def result(self) -> DataFrame:
-        return self._quotes.read().drop("sent_date")
+        return self._quotes.read().drop(*SENT_TIME)
 
     def quarantine(self) -> DataFrame:
         """The rejected messages, unchanged, with their `verdict`."""
-        return self._rejects.read().drop("sent_date")
+        return self._rejects.read().drop(*SENT_TIME)
 
 
 class LargeTradeAlerts(FeedJob):
     """Stores one alert per clean message with a size above a fixed threshold."""
 
     def __init__(self, spark: SparkSession, folder: str, size_threshold: int | None):
+        super().__init__(folder)
         self._size_threshold = size_threshold
-        self._alerts = _by_sent_date(
+        self._alerts = _by_sent_time(
             spark,
             f"{folder}/alerts",
             delivery_fields("delivery_id", "sent_at", *QUOTE_KEY).toDDL()
             + ", c_size_num bigint, p_size_num bigint, size_threshold bigint, large_side string",
         )
-        super().__init__(folder, [self._alerts])
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         threshold = F.lit(self._size_threshold).cast("bigint")
         side = large_side("c_size_num", "p_size_num", threshold)
         alerts = (
-            with_sizes(clean_quotes(_with_sent_date(messages)))
+            with_sizes(clean_quotes(_with_sent_time(messages)))
             .withColumns({"size_threshold": threshold, "large_side": side})
             .where("large_side IS NOT NULL")
             .select(*self._alerts.schema.names)
@@ -78,54 +81,44 @@ class LargeTradeAlerts(FeedJob):
         self._alerts.append_new(materialize(alerts.distinct()), ["delivery_id"])
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop("sent_date")
+        return self._alerts.read().drop(*SENT_TIME)
 
 
 class FeedHealth(FeedJob):
     """Keeps hourly counts of messages, and of the repeated, rejected and late ones among them."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._receipts = _by_sent_date(
+        super().__init__(folder)
+        self._receipts = _by_sent_time(
             spark,
             f"{folder}/receipts",
-            "delivery_id bigint, hour_start timestamp, rejected boolean, delay_days int,"
-            " batch_id bigint, copies bigint",
-        )
-        self._hours = _by_sent_date(
-            spark,
-            f"{folder}/hours",
-            "hour_start timestamp, message_count bigint, repeat_count bigint,"
-            " rejected_count bigint, late_count bigint, max_delay_days int",
+            "delivery_id bigint, rejected boolean, delay_days int, batch_id bigint, copies bigint",
+            resolve=lambda receipts: receipts.distinct(),
         )
-        super().__init__(folder, [self._receipts])
+        figures = ", ".join([*(f"{name} bigint" for name in HEALTH_COUNTS), "max_delay_days int"])
+        self._minutes = _by_sent_time(spark, f"{folder}/minutes", figures)
+        hours = StructType.fromDDL(f"hour_start timestamp, {figures}, sent_date date")
+        self._hours = DatedTable(spark, f"{folder}/hours", hours, "sent_date")
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        """Note how often each message came in this batch, then count the touched hours afresh.
+        """Note how often each message came, recount the touched minutes, and add up their hours.
 
         A batch that runs again leaves equal receipts, which are counted once.
         """
-        message = ["sent_date", "hour_start", "delivery_id", "rejected", "delay_days"]
-        facts = {
-            "hour_start": utc_hour("sent_at"),
-            "rejected": ~is_clean(),
-            "delay_days": F.datediff("sent_date", "quote_date"),
-        }
+        message = [*SENT_TIME, "delivery_id", "rejected", "delay_days"]
+        facts = {"rejected": ~is_clean(), "delay_days": F.datediff("sent_date", "quote_date")}
         receipts = materialize(
-            _with_sent_date(messages)
+            _with_sent_time(messages)
             .withColumns(facts)
             .groupBy(*message)
             .agg(F.count("*").alias("copies"), F.lit(batch_id).cast("bigint").alias("batch_id"))
         )
         self._receipts.append(receipts)
-
-        stored = self._receipts.read_dates_of(receipts)
-        touched = receipts.select("hour_start").distinct()
-        hours = (
-            lookup_join(stored, touched, ["hour_start"], "left_semi")
-            .distinct()
+        minutes = (
+            self._receipts.read_buckets_of(receipts)
             .groupBy(*message)
             .agg(F.sum("copies").alias("copies"))
-            .groupBy("sent_date", "hour_start")
+            .groupBy(*SENT_TIME)
             .agg(
                 F.count("*").alias("message_count"),
                 F.sum(F.col("copies") - 1).alias("repeat_count"),
@@ -134,7 +127,14 @@ class FeedHealth(FeedJob):
                 F.max("delay_days").alias("max_delay_days"),
             )
         )
+        self._minutes.upsert(minutes, ["sent_minute"])
+        totals = [F.sum(name).alias(name) for name in HEALTH_COUNTS]
+        hours = (
+            self._minutes.read_dates_of(receipts)
+            .groupBy("sent_date", utc_hour("sent_minute").alias("hour_start"))
+            .agg(*totals, F.max("max_delay_days").alias("max_delay_days"))
+        )
         self._hours.upsert(hours, ["hour_start"])
 
     def result(self) -> DataFrame:
-        return self._hours.read().drop("sent_date")
+        return self._hours.read().drop(*SENT_TIME)

@@ -1,26 +1,37 @@
 """Stored tables end up the same however their input is batched and wherever a run stops."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainmood.execution import materialize, small_table
+from chainmood.execution import concurrently, materialize, small_table
 from chainmood.plans import ingestion, ingestion_sql, live, live_sql
 from chainmood.schema import DELIVERY_SCHEMA
-from chainmood.sources.dated_table import DatedTable, fitting_period
+from chainmood.sources.dated_table import SLOTS_PER_MERGE, DatedTable
 from chainmood.sources.file_loads import FileLoads
+from chainmood.sources.files import write_json
 from chainmood.sources.tables import table_path
 from chainmood.sources.vendor_files import CsvFiles
 from chainmood.streaming.feed import read_feed
 from chainmood.streaming.market import LatestQuotes, LiveRegimes, LiveSentiment
 from chainmood.streaming.messages import FeedHealth, LargeTradeAlerts, QuoteIngest
-from tests.markets import delivery, odd_files, odd_market
-from tests.support import arrow_table, assert_same_rows, frame, write_files, write_tables
+from tests.markets import HEADER, as_line, delivery, odd_files, odd_market, quote
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    write_files,
+    write_tables,
+)
 
 FEED_JOBS = {
     "stream_quote_ingest": QuoteIngest,
@@ -40,38 +51,34 @@ class Stopped(Exception):
 
 @pytest.fixture
 def prices(spark, tmp_path):
-    table = DatedTable(spark, str(tmp_path), StructType.fromDDL(PRICES), "day")
+    table = DatedTable(spark, str(tmp_path), StructType.fromDDL(PRICES), "day", bucket_column="day")
     table.replace(small_table(spark, [(JANUARY, 1), (FEBRUARY, 2), (date(2021, 2, 2), 3)], PRICES))
     return table
 
 
-@pytest.mark.parametrize(
-    ("rows", "days", "period"),
-    [(0, 1, "year"), (5000, 20, "year"), (200_000, 20, "month"), (400_000, 2, "day")],
-)
-def test_denser_tables_get_shorter_periods(spark, rows, days, period):
-    table = spark.range(rows).selectExpr(f"DATE '2021-01-01' + int(id % {days}) AS day")
-    assert fitting_period(table, "day") == period
-
-
-def test_an_upsert_leaves_other_periods_alone(spark, prices, tmp_path):
-    january_files = set(tmp_path.glob("period=2021-01/*"))
+def test_an_upsert_writes_its_periods_once_and_leaves_the_others_alone(spark, prices, tmp_path):
+    before = set(tmp_path.rglob("*.parquet"))
     prices.upsert(small_table(spark, [(FEBRUARY, 20), (MARCH, 4)], PRICES), ["day"])
     assert_same_rows(prices.read().select("price"), [[1], [20], [3], [4]])
-    assert set(tmp_path.glob("period=2021-01/*")) == january_files
-    assert not list(tmp_path.glob("_staging/*/rows"))
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert sorted(path.parent.parent.name for path in written) == ["period=202102", "period=202103"]
 
 
-def test_a_period_lost_in_the_middle_of_a_swap_comes_back(spark, prices, tmp_path):
-    def lose_february(*_, **__):
-        shutil.rmtree(tmp_path / "period=2021-02")
+def test_readers_see_the_whole_old_table_until_a_change_is_published(spark, prices):
+    def stop_halfway(_, path, manifest):
+        write_json(spark, path, manifest)
+        checksum = Path(path).with_name(f".{Path(path).name}.crc")
+        checksum.unlink()
+        Path(path).write_text(Path(path).read_text()[:20])
         raise Stopped
 
-    changes = small_table(spark, [(FEBRUARY, 20)], PRICES)
-    with mock.patch.object(DatedTable, "_write", lose_february), pytest.raises(Stopped):
-        prices.upsert(changes, ["day"])
+    changes = small_table(spark, [(FEBRUARY, 20), (MARCH, 4)], PRICES)
+    with mock.patch("chainmood.sources.dated_table.write_json", stop_halfway):
+        with pytest.raises(Stopped):
+            prices.upsert(changes, ["day"])
+    assert_same_rows(prices.read().select("price"), [[1], [2], [3]])
     prices.upsert(changes, ["day"])
-    assert_same_rows(prices.read().select("price"), [[1], [20], [3]])
+    assert_same_rows(prices.read().select("price"), [[1], [20], [3], [4]])
 
 
 def test_only_missing_keys_are_appended(spark, prices):
@@ -81,7 +88,7 @@ def test_only_missing_keys_are_appended(spark, prices):
 
 def test_task_files_of_a_killed_append_are_not_published_later(spark, prices, tmp_path):
     new_rows = materialize(small_table(spark, [(MARCH, 4)], PRICES))
-    left_behind = tmp_path / "_temporary/0/task_202101010000_0001_m_000000/period=2021-03"
+    left_behind = tmp_path / "_temporary/0/task_202101010000_0001_m_000000/period=202103/slot=0"
     left_behind.mkdir(parents=True)
     pq.write_table(new_rows.toArrow(), left_behind / "part-00000.parquet")
     prices.append_new(new_rows, ["day"])
@@ -127,6 +134,22 @@ def test_each_file_is_loaded_once_across_runs_and_stops(spark, runs, tmp_path):
     )
 
 
+def test_a_name_that_looks_like_a_pattern_loads_only_itself(spark, tmp_path):
+    inbox, loads = tmp_path / "inbox", FileLoads(spark, str(tmp_path / "store"))
+    names = ["q1.csv", "q[1].csv", "q*.csv", "it's.csv"]
+    files = {name: [HEADER, as_line(quote(strike=float(n)))] for n, name in enumerate(names)}
+    loads.load(CsvFiles(spark, write_files(inbox, {"q1.csv": files["q1.csv"]})))
+    assert loads.load(CsvFiles(spark, write_files(inbox, files)), files_per_load=2) == 3
+    assert_same_rows(loads.quotes().select("strike", "file_name"), enumerate(names))
+
+
+def test_files_that_are_loaded_already_are_not_opened(spark, tmp_path):
+    files = CsvFiles(spark, write_files(tmp_path, dict.fromkeys(["old.csv", "new.csv"], [HEADER])))
+    (tmp_path / "old.csv").unlink()
+    new = files.only(small_table(spark, [["new.csv"]], "file_name string"))
+    assert_same_rows(new.lines(), [("new.csv", 1, HEADER)])
+
+
 @pytest.mark.parametrize("job", FEED_JOBS)
 def test_a_stream_resumes_after_a_batch_that_was_stored_but_not_confirmed(
     spark, runs, folders, tmp_path, job
@@ -158,16 +181,61 @@ def test_every_message_is_stored_or_quarantined_once(spark, runs):
     assert_same_rows(stored, {(row["delivery_id"],) for row in odd_market()["quote_deliveries"]})
 
 
-def test_compaction_merges_files_and_still_knows_every_message(spark, tmp_path):
-    ingest = QuoteIngest(spark, str(tmp_path))
-    batches = [frame(spark, [delivery(number)], DELIVERY_SCHEMA) for number in (1, 2)]
-    for batch_id, batch in enumerate(batches):
-        ingest.process(batch, batch_id)
-    assert len(list(tmp_path.glob("quotes/period=*/*.parquet"))) == 2
-    ingest.compact([date(2023, 2, 1)])
-    ingest.process(batches[0], batch_id=2)
-    assert len(list(tmp_path.glob("quotes/period=*/*.parquet"))) == 1
-    assert_same_rows(ingest.result().select("delivery_id"), [[1], [2]])
+def batch_of_one_day(number):
+    """Ten new quotes of one expiry and minute, a correction of an early one, and a repeat."""
+
+    def message(n, strike, **changes):
+        expiry = date(2024, 1, 1) + timedelta(days=n)
+        return {**delivery(100 * n + strike, n, expire_date=expiry, strike=strike), **changes}
+
+    correction = message(number, 0, expire_date=date(2024, 1, 1), p_volume=number)
+    return [*(message(number, strike) for strike in range(1, 11)), correction, message(0, 1)]
+
+
+def test_the_cost_of_a_batch_stays_level_through_a_long_day(spark, tmp_path):
+    batches = [batch_of_one_day(number) for number in range(20)]
+    kinds = [QuoteIngest, LatestQuotes, FeedHealth, partial(LiveSentiment, size_threshold=40)]
+    read_buckets_of, rows_read = DatedTable.read_buckets_of, []
+
+    def counted(table, rows):
+        stored = read_buckets_of(table, rows)
+        if "batched" in table.path:
+            rows_read.append(stored.count())
+        return stored
+
+    def run_day(kind, folder):
+        job, at_once = kind(spark, f"{folder}/batched"), kind(spark, f"{folder}/at_once")
+        for number, batch in enumerate(batches):
+            job.process(frame(spark, batch, DELIVERY_SCHEMA).coalesce(1), number)
+        at_once.process(frame(spark, sum(batches, []), DELIVERY_SCHEMA), 0)
+        assert_same_rows(job.result(), at_once.result())
+        for table in (folder / "batched").iterdir():
+            assert len(list(table.rglob("*.parquet"))) <= SLOTS_PER_MERGE + 1
+
+    with mock.patch.object(DatedTable, "read_buckets_of", counted):
+        concurrently(spark, [partial(run_day, k, tmp_path / str(n)) for n, k in enumerate(kinds)])
+    assert 0 < max(rows_read) <= 4 * len(batches[0])
+
+
+def test_a_lookup_hands_its_range_of_buckets_to_the_parquet_reader(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    columns = "id", f"DATE '{MARCH}' AS day", "timestamp(id div 60) AS t"
+    rows = spark.range(50_000).selectExpr(*columns)
+    table = DatedTable(spark, str(tmp_path), rows.schema, "day", bucket_column="t")
+    table.append(rows)
+    found = table.read_buckets_of(rows.where("id = 30000"))
+    assert len(found.collect()) == 60
+    assert "GreaterThanOrEqual(t," in physical_plan(found)
+
+
+def test_a_date_beyond_the_year_9999_stops_no_job(spark, tmp_path):
+    # The mistyped year is made up for this test.
+    far = F.make_date(F.lit(20230), F.lit(2), F.lit(1))
+    message = frame(spark, [delivery(1)], DELIVERY_SCHEMA)
+    junk = message.withColumns({"quote_date": far, "expire_date": far})
+    for job in LatestQuotes(spark, f"{tmp_path}/a"), LiveSentiment(spark, f"{tmp_path}/b", None):
+        job.process(junk, 0)
+        assert_same_rows(job.result().select(F.year("quote_date")), [[20230]])
 
 
 def test_a_running_chain_ignores_a_late_correction_of_an_earlier_day(spark, tmp_path):
