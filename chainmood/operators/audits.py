@@ -37,11 +37,11 @@ def verdicts_by_month(raw: DataFrame) -> DataFrame:
     )
 
 
-def check_files(lines: DataFrame) -> FileCheck:
+def check_files(lines: DataFrame, names: DataFrame) -> FileCheck:
     """Check the header, field counts and field types of numbered lines, parsing each line once.
 
     Sound lines collapse into a few counts per file, and faulty ones keep their number and text.
-    Both results are read from that one table.
+    Both results are read from that one table. Each of `names` gets a row, even without lines.
     """
     carried = ["file_name", "line_no", "line_text"]
     field_count = len(QUOTE_COLUMNS)
@@ -72,6 +72,7 @@ def check_files(lines: DataFrame) -> FileCheck:
         F.bool_or("good_header").alias("header_ok"),
         *[F.expr(f"sum(IF({name}, count, 0)) AS {name}_lines") for name in findings],
     )
+    summary = names.join(summary, "file_name", "left").fillna(0).fillna(False)
     return FileCheck(summary, checked.where(faulty).select(*carried, *faults))
 
 

@@ -1,22 +1,24 @@
 """Jobs that bring quotes in, clean them, and keep the stored tables current."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmood.operators.sampling import sample_quotes
-from chainmood.plans.inputs import load_identified_quotes, load_quotes, load_raw, output_folder
+from chainmood.plans.inputs import (
+    load_identified_quotes,
+    load_quotes,
+    load_raw,
+    output_folder,
+    report_clean_count,
+)
 from chainmood.schema import QUOTE_COLUMNS
 from chainmood.sources.exports import write_sample
 from chainmood.sources.file_loads import FileLoads
 from chainmood.sources.files import same_place
 from chainmood.sources.stores import QuoteHistory, SentimentStore
-from chainmood.sources.tables import read_table, replace_table, scratch_table, table_path
+from chainmood.sources.tables import read_table, replace_table, table_path
 from chainmood.sources.vendor_files import read_quotes, vendor_files
 
-log = logging.getLogger(__name__)
-
 
 def ingest_quote_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the vendor's CSV files into a typed Parquet table, losing no row to a bad field.
@@ -37,7 +39,7 @@ def clean_quotes(spark: SparkSession, data_dir: str, output: str | None = None)
         raise ValueError(f"The clean quotes would replace their own input in {data_dir}")
     path = table_path(folder, "option_quotes")
     stored = replace_table(load_quotes(spark, data_dir), path, "year")
-    log.info("Stored %d clean quotes", stored.count())
+    report_clean_count(stored)
     return stored
 
 
@@ -49,8 +51,7 @@ def quote_sample_export(
     seed: int = 42,
 ) -> DataFrame:
     """Draw a repeatable sample of the clean quotes and save it as one CSV file for trial runs."""
-    drawn = sample_quotes(load_identified_quotes(spark, data_dir), fraction, seed)
-    sample = scratch_table(drawn, "sample")
+    sample = sample_quotes(load_identified_quotes(spark, data_dir), fraction, seed)
     write_sample(sample, output_folder(spark, output, "quote_sample_export"))
     return sample
 
@@ -71,12 +72,12 @@ def resumable_file_load(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def quote_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "auto"
+    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "month"
 ) -> DataFrame:
     """Merge new and corrected quotes into the stored history, so that the latest delivery wins.
 
-    The first run stores the clean history with a folder per `period`: year, month, day, or by
-    default the shortest that the quotes fill. A merge rewrites only the folders that it touches.
+    The first run stores the clean history with a folder per `period`: year, month or day. A
+    merge writes the folders that it touches once, and leaves the others alone.
     """
     history = QuoteHistory(spark, output_folder(spark, output, "quote_upsert"))
     history.start_from(load_raw(spark, data_dir), period)

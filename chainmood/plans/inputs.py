@@ -8,6 +8,7 @@ from chainmood.execution import scratch_folder
 from chainmood.operators.cleaning import clean_quotes
 from chainmood.operators.features import DailyTables, daily_features, daily_tables
 from chainmood.operators.labels import model_days
+from chainmood.operators.profiling import row_count
 from chainmood.operators.sentiment import daily_sentiment
 from chainmood.schema import SENTIMENT_COLUMNS
 from chainmood.sources.stores import DailySummary
@@ -26,6 +27,11 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return folder
 
 
+def report_clean_count(quotes: DataFrame) -> None:
+    """Log how many quotes passed cleaning. For stored quotes that takes no scan of their values."""
+    log.info("%d clean quotes", row_count(quotes).first().row_count)
+
+
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes before cleaning."""
     return read_table(spark, data_dir, "option_quotes")

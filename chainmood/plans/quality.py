@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainmood.execution import small_table
 from chainmood.operators import audits, profiling
 from chainmood.operators.features import daily_tables
 from chainmood.operators.ordering import preview
@@ -30,8 +31,13 @@ def cleaning_audit(spark: SparkSession, data_dir: str, output: str | None = None
 def quote_file_validation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Check each vendor file's header and fields before loading, and quarantine faulty lines."""
-    check = audits.check_files(vendor_files(spark, data_dir).lines())
+    """Check each vendor file's header and fields before loading, and quarantine faulty lines.
+
+    An empty file, or one whose name keeps Spark from reading it, shows no header and no lines.
+    """
+    files = vendor_files(spark, data_dir)
+    skipped = small_table(spark, [[name] for name in files.unreadable()], "file_name string")
+    check = audits.check_files(files.lines(), files.names().union(skipped))
     replace_table(check.faulty_lines, output_folder(spark, output, "quote_file_validation"))
     return check.summary
 

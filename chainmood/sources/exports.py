@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainmood.execution import shared_folder
 from chainmood.operators.ordering import chronological
-from chainmood.schema import INDICATORS, SENTIMENT_COLUMNS
+from chainmood.schema import INDICATORS, QUOTE_SCHEMA, SENTIMENT_COLUMNS, SENTIMENT_SCHEMA
+from chainmood.sources.files import extend_file, staging_folder
 
 CLUSTER_COLUMNS = ("quote_date", *INDICATORS, "prediction")
 
@@ -25,14 +27,14 @@ class Export(NamedTuple):
     schema: StructType
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = MAX_ROWS_PER_FILE) -> Export:
+def write_csv(rows: DataFrame, path: str, header: bool = True) -> Export:
     """Replace a folder with the rows. Text keeps its spaces; empty text is quoted, null isn't."""
     rows.write.mode("overwrite").options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=rows_per_file,
-    ).csv(path)
+        maxRecordsPerFile=MAX_ROWS_PER_FILE,
+    ).csv(path, header=header)
     return Export(path, rows.schema)
 
 
@@ -50,10 +52,14 @@ def read_export(
     return reader.csv(path, schema=schema, inferSchema=infer, multiLine=line_ends)
 
 
-def has_line_ends(rows: DataFrame) -> bool:
-    """Whether any text of the rows would take more than one line of an export."""
-    texts = F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"])
-    return not rows.where(texts.rlike(r"[\r\n]")).isEmpty()
+def read_enriched(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Typed columns of an export of enriched quotes, found by name in any case and order.
+
+    All its files must have the same header; the read fails on one that doesn't.
+    """
+    kinds = {field.name: field.dataType for field in [*QUOTE_SCHEMA, *SENTIMENT_SCHEMA]}
+    texts = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+    return texts.select([F.col(name).try_cast(kinds[name]).alias(name) for name in columns])
 
 
 def write_daily_sentiment(days: DataFrame, path: str) -> Export:
@@ -79,7 +85,13 @@ def write_predictions(scored: DataFrame, path: str, label: str) -> Export:
 def write_sample(sample: DataFrame, path: str) -> Export:
     """Export a sample as one file, to be carried off for trial runs.
 
-    The shuffle keeps the scan parallel: only sampled rows reach the task that writes the file.
-    For a sample too large to be one file, use `write_csv`.
+    The executors format the rows in parallel. Only their finished bytes are then copied, one part
+    after another, behind the header. Where one file isn't needed, `write_csv` avoids that copy.
     """
-    return write_csv(sample.repartition(1), path, rows_per_file=0)
+    spark = sample.sparkSession
+    parent = shared_folder(spark)
+    with staging_folder(spark, parent) as name:
+        parts = write_csv(sample, f"{parent}/{name}/parts", header=False)
+        written = write_csv(sample.limit(0), path)
+        extend_file(spark, f"{path}/*.csv", f"{parts.path}/*.csv")
+    return written

@@ -14,6 +14,8 @@ from chainmood.sources.vendor_files import VendorFiles
 
 log = logging.getLogger(__name__)
 
+FILES_PER_LOAD = 5_000
+
 
 @dataclass(frozen=True)
 class FileLoads:
@@ -35,18 +37,26 @@ class FileLoads:
         """The `file_name` and `load_no` of every loaded file, even if it held no clean quote."""
         return self._finished("files", "file_name string")
 
-    def load(self, files: VendorFiles) -> int:
-        """Add the files that aren't loaded yet, and return their number."""
-        new_names = materialize(files.names().join(self.loaded_files(), "file_name", "left_anti"))
-        file_count = new_names.count()
-        if file_count:
-            load_no = self._last_load() + 1
-            quotes = clean_quotes(files.only(new_names).quotes())
-            quotes.write.parquet(f"{self.folder}/quotes/load_no={load_no}", mode="overwrite")
-            new_names.write.parquet(f"{self.folder}/files/load_no={load_no}", mode="overwrite")
-            write_json(self.spark, f"{self.folder}/receipts/{load_no}.json", {"files": file_count})
-        log.info("Loaded %d new files", file_count)
-        return file_count
+    def load(self, files: VendorFiles, files_per_load: int = FILES_PER_LOAD) -> int:
+        """Add all files that aren't loaded yet, and return their number.
+
+        A backlog is worked off in several loads, so that a stop loses little work.
+        """
+        names, total = materialize(files.names()), 0
+        while True:
+            waiting = names.join(self.loaded_files(), "file_name", "left_anti")
+            chosen = materialize(waiting.orderBy("file_name").limit(files_per_load))
+            if file_count := chosen.count():
+                load_no = self._last_load() + 1
+                quotes = clean_quotes(files.only(chosen).quotes())
+                quotes.write.parquet(f"{self.folder}/quotes/load_no={load_no}", mode="overwrite")
+                chosen.write.parquet(f"{self.folder}/files/load_no={load_no}", mode="overwrite")
+                receipt = f"{self.folder}/receipts/{load_no}.json"
+                write_json(self.spark, receipt, {"files": file_count})
+            total += file_count
+            if file_count < files_per_load:
+                log.info("Loaded %d new files", total)
+                return total
 
     def _last_load(self) -> int:
         return count_matches(self.spark, f"{self.folder}/receipts/*.json")

@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+COPY_BUFFER_BYTES = 2**20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,6 +35,36 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files in a folder that Spark's readers skip, apart from its own markers and checksums."""
+    system, pattern = _locate(spark, f"{folder}/[_.]*")
+    entries = system.globStatus(pattern) or ()
+    names = [entry.getPath().getName() for entry in entries if entry.isFile()]
+    return sorted(name for name in names if name != "_SUCCESS" and not name.endswith(".crc"))
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URI, as `value`, of each file that a scan has listed. The listing stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+
+
+def extend_file(spark: SparkSession, pattern: str, parts_pattern: str) -> None:
+    """Add the bytes of some files, in name order, to the one small file that a pattern matches."""
+    system, location = _locate(spark, pattern)
+    parts_system, parts = _locate(spark, parts_pattern)
+    (target,) = (entry.getPath() for entry in system.globStatus(location))
+    with closing(system.open(target)) as stream:
+        beginning = stream.readAllBytes()
+    with closing(system.create(target, True)) as joined:
+        joined.write(beginning)
+        for part in parts_system.globStatus(parts):
+            with closing(parts_system.open(part.getPath())) as stream:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, joined, COPY_BUFFER_BYTES)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small document, replacing an earlier one. Its final line end marks it as whole."""
     system, location = _locate(spark, path)

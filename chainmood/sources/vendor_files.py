@@ -1,28 +1,32 @@
 """The vendor's headed CSV files.
 
 They are read either from a folder or from a `quote_lines` table, which archives them with one
-row per line. Neither way needs a whole file in one task, and both type the fields alike.
+row per line. Both give numbered lines to one parser, and neither needs a whole file in one task.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from urllib.parse import unquote
+from copy import copy
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainmood.execution import materialize, small_table
+from chainmood.execution import materialize
 from chainmood.operators.joins import lookup_join
 from chainmood.operators.parsing import is_data_line, split_fields, type_fields
 from chainmood.schema import QUOTE_COLUMNS
-from chainmood.sources.files import count_matches, exists
-from chainmood.sources.tables import read_table, scratch_table, table_path
+from chainmood.sources.files import count_matches, exists, hidden_files, input_files
+from chainmood.sources.tables import read_table, table_path
 
-# The CSV reader fails on a line with more fields than this.
-MAX_FIELDS_PER_LINE = 1_000_000
+log = logging.getLogger(__name__)
 
-# Spark gives a file's name as it stands in a URI, where a plus sign is itself.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+
+
+def _decoded(name: Column | str) -> Column:
+    """Spark gives a file's name as it stands in a URI, where a plus sign is itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 class VendorFiles(ABC):
@@ -34,19 +38,20 @@ class VendorFiles(ABC):
 
     @abstractmethod
     def only(self, names: DataFrame) -> "VendorFiles":
-        """The files whose name is in a materialised table."""
+        """The files whose name is in a materialised table of bounded size."""
 
     @abstractmethod
     def lines(self) -> DataFrame:
         """Every line as `file_name`, `line_no` from 1, and `line_text`."""
 
-    @abstractmethod
-    def fields(self) -> DataFrame:
-        """Every data line as `file_name` and the 33 fields as text without outer spaces."""
+    def unreadable(self) -> list[str]:
+        """Files that aren't among `names` because Spark won't read them until they are renamed."""
+        return []
 
     def quotes(self, columns: Sequence[str] = QUOTE_COLUMNS) -> DataFrame:
         """Every data line as `file_name` and typed quote columns. Only `columns` are parsed."""
-        return type_fields(self.fields(), ["file_name"], columns)
+        fields = split_fields(self.lines().where(is_data_line()), ["file_name"])
+        return type_fields(fields, ["file_name"], columns)
 
 
 class LineTable(VendorFiles):
@@ -64,64 +69,60 @@ class LineTable(VendorFiles):
     def lines(self) -> DataFrame:
         return self._lines
 
-    def fields(self) -> DataFrame:
-        return split_fields(self._lines.where(is_data_line()), ["file_name"])
-
 
 class CsvFiles(VendorFiles):
-    """Files on a file system, given as files, folders or glob patterns."""
+    """The files that a file name, folder or glob pattern stands for when this object is made."""
 
-    def __init__(self, spark: SparkSession, *paths: str):
-        self._spark = spark
-        self._paths = list(paths)
+    def __init__(self, spark: SparkSession, location: str):
+        # Spark would otherwise size its splits by the cores alive, which can change between scans.
+        if spark.conf.get(SPLIT_COUNT_SETTING, None) is None:
+            spark.conf.set(SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
+        self._location = location
+        self._text = spark.read.text(location)
+        self._chosen: list[str] | None = None
 
-    def _paths_by_name(self) -> dict[str, str]:
-        paths = [unquote(uri) for uri in self._spark.read.text(self._paths).inputFiles()]
-        by_name = {path.rpartition("/")[2]: path for path in paths}
-        if len(by_name) < len(paths):
-            raise ValueError("Vendor files are known by name, but two of these share one")
-        return by_name
+    def _is_chosen(self, name: Column) -> Column:
+        return F.lit(True) if self._chosen is None else name.isin(self._chosen)
 
     def names(self) -> DataFrame:
-        names = [[name] for name in self._paths_by_name()]
-        return small_table(self._spark, names, "file_name string")
+        name = _decoded(F.substring_index("value", "/", -1))
+        listed = input_files(self._text).where(self._is_chosen(name))
+        clash = F.raise_error(F.concat(F.lit("Two vendor files share the name "), "file_name"))
+        unique = F.when(F.col("count") > 1, clash).otherwise(F.col("file_name"))
+        return listed.groupBy(name.alias("file_name")).count().select(unique.alias("file_name"))
 
     def only(self, names: DataFrame) -> "CsvFiles":
-        """Choose from the listing, so that the other files are never opened."""
-        paths = self._paths_by_name()
-        listed = self.names().join(names, "file_name", "left_semi")
-        return CsvFiles(self._spark, *[paths[row.file_name] for row in listed.collect()])
+        """Spark applies the choice to its listing, so the other files are never opened."""
+        fewer, listed = copy(self), self.names().join(names, "file_name", "left_semi")
+        fewer._chosen = [row.file_name for row in listed.collect()]
+        return fewer
+
+    def unreadable(self) -> list[str]:
+        return hidden_files(self._text.sparkSession, self._location)
 
     def lines(self) -> DataFrame:
-        """Number the lines within each split, and add the lengths of the file's earlier splits."""
-        split_key = ["file_name", "split_start"]
-        read = scratch_table(
-            self._spark.read.text(self._paths).select(
-                F.expr(_FILE_NAME),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("position"),
-                F.col("value").alias("line_text"),
-            ),
-            "vendor_lines",
-        )
-        in_file = Window.partitionBy("file_name").orderBy("split_start")
-        first_line_no = F.sum("length").over(in_file) - F.col("length") + 1
-        offsets = materialize(
-            read.groupBy(*split_key)
-            .agg(F.min("position").alias("start"), F.count("*").alias("length"))
-            .select(*split_key, (first_line_no - F.col("start")).alias("offset"))
+        """One scan counts the lines of each split, so that the next can number them unshuffled."""
+        name, split = _decoded("_metadata.file_name"), ["file", "split_start", "split_bytes"]
+        read = self._text.where(self._is_chosen(name)).select(
+            name.alias("file_name"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_block_length").alias("split_bytes"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
         )
-        return lookup_join(read, offsets, split_key).select(
-            "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
+        so_far = F.sum("length").over(Window.partitionBy("file").orderBy("split_start"))
+        splits = materialize(
+            read.groupBy(*split)
+            .agg(F.min("position").alias("first"), F.count("*").alias("length"))
+            .withColumn("earlier", so_far - F.col("length"))
         )
-
-    def fields(self) -> DataFrame:
-        """Spark's CSV reader takes a file's first line that isn't blank as its header."""
-        as_text = ", ".join(f"{name} string" for name in QUOTE_COLUMNS)
-        rows = self._spark.read.csv(
-            self._paths, schema=as_text, header=True, quote="", maxColumns=MAX_FIELDS_PER_LINE
+        place = F.col("position") - F.col("first") + 1
+        line_no = F.when(place.between(1, F.col("length")), F.col("earlier") + place).otherwise(
+            F.raise_error("The settings that split files were changed between two scans")
         )
-        return rows.selectExpr(_FILE_NAME, *[f"trim({name}) AS {name}" for name in QUOTE_COLUMNS])
+        numbered = lookup_join(read, splits, split, "left").withColumn("line_no", line_no)
+        return numbered.select("file_name", "line_no", "line_text")
 
 
 def vendor_files(spark: SparkSession, location: str) -> VendorFiles:
@@ -130,7 +131,10 @@ def vendor_files(spark: SparkSession, location: str) -> VendorFiles:
         return LineTable(read_table(spark, location, "quote_lines"))
     if count_matches(spark, table_path(location, "*")):
         raise FileNotFoundError(f"{location} holds Parquet tables, but not quote_lines")
-    return CsvFiles(spark, location)
+    files = CsvFiles(spark, location)
+    if skipped := files.unreadable():
+        log.warning("Not read, since their names begin with _ or a dot: %s", ", ".join(skipped))
+    return files
 
 
 def read_quotes(

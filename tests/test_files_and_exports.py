@@ -1,16 +1,18 @@
 """Reading real vendor files, and what the exports and quarantines hold."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from chainmood.cli import jobs
-from chainmood.execution import small_table
+from chainmood.execution import shared_folder, small_table
 from chainmood.plans import indicators_sql, ingestion, ingestion_sql, quality, quality_sql
 from chainmood.plans.indicators import phase_quotes_extract
 from chainmood.schema import LINE_SCHEMA, QUOTE_COLUMNS, SENTIMENT_COLUMNS
-from chainmood.sources.exports import read_export, write_csv
+from chainmood.sources.exports import read_export, write_csv, write_sample
 from chainmood.sources.vendor_files import CsvFiles, LineTable
 from tests.markets import HEADER, HEAVY_DAY, as_line, numbered, odd_files, odd_market, quote
 from tests.support import assert_same_rows, frame, read_csv_folder, write_files
@@ -57,6 +59,40 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, csv_folder, confi
     assert_same_rows(CsvFiles(spark, csv_folder).lines(), expected)
 
 
+def test_only_the_first_line_and_blank_lines_of_a_real_file_are_skipped(spark, tmp_path):
+    # The stray lines are made up for this test.
+    first, second = as_line(quote(strike=1.0)), as_line(quote(strike=2.0))
+    lines = ["", first, "\t", "  ", second + "," * 1_100_000]
+    quotes = CsvFiles(spark, write_files(tmp_path, {"q.csv": lines})).quotes()
+    assert_same_rows(quotes.select("strike"), [[1.0], [None], [2.0]])
+
+
+def test_validation_lists_empty_and_hidden_files_and_leaves_no_copy(spark, tmp_path, caplog):
+    good = [HEADER, as_line(quote())]
+    folder = write_files(tmp_path / "in", {"q.csv": good, "empty.csv": [], "_q.csv": good})
+    stored = set(Path(shared_folder(spark)).rglob("*.parquet"))
+    report = quality.quote_file_validation(spark, folder, str(tmp_path))
+    assert_same_rows(
+        report.select("file_name", "header_ok", "data_lines"),
+        [("q.csv", True, 1), ("empty.csv", False, 0), ("_q.csv", False, 0)],
+    )
+    assert "_q.csv" in caplog.text
+    assert set(Path(shared_folder(spark)).rglob("*.parquet")) <= stored
+
+
+def test_lines_are_never_numbered_by_the_wrong_splits(spark, csv_folder, configure):
+    lines = CsvFiles(spark, csv_folder).lines()
+    configure({"spark.sql.files.maxPartitionBytes": "30k"})
+    with pytest.raises(PySparkException, match="between two scans"):
+        lines.collect()
+
+
+def test_a_sample_of_many_tasks_ends_as_one_file_with_one_header(spark, tmp_path):
+    write_sample(spark.range(0, 100, numPartitions=5), str(tmp_path))
+    (file,) = tmp_path.glob("*.csv")
+    assert file.read_text().split() == ["id", *map(str, range(100))]
+
+
 def test_other_tables_are_not_mistaken_for_vendor_files(spark, runs):
     with pytest.raises(FileNotFoundError, match="quote_lines"):
         ingestion.ingest_quote_files(spark, str(runs("clean_quotes", "odd").output))
