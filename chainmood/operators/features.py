@@ -17,7 +17,7 @@ from chainmood.operators.large_trades import LARGE_TRADE_LEVEL, size_threshold
 from chainmood.operators.measures import Ratio, mean_of, measure, rolled_up, tally
 from chainmood.operators.merging import newest
 from chainmood.operators.ordering import by_date, with_previous
-from chainmood.operators.sentiment import indicator_ratios
+from chainmood.operators.sentiment import SENTIMENT_INPUTS, indicator_ratios
 from chainmood.schema import SENTIMENT_COLUMNS
 
 RETURN_COLUMNS = ("underlying_last", "prev_price", "daily_return", "abs_return")
@@ -60,6 +60,9 @@ DAILY_FEATURES = (
     "avg_volume",
 )
 
+# The 16 of the vendor's 33 columns that the study computes with.
+STUDY_INPUTS = (*SENTIMENT_INPUTS, *CONTRACT_FEATURES, "c_theta")
+
 
 class DailyTables(NamedTuple):
     """The days with their chain averages, and the fund's distinct prices on each."""
@@ -108,12 +111,27 @@ def daily_tables(
     quotes: DataFrame, level: float = LARGE_TRADE_LEVEL, phases: Sequence[Phase] = STUDY_PHASES
 ) -> DailyTables:
     """Indicators, chain averages and prices from one scan, after that for the size threshold."""
-    ratios = indicator_ratios(size_threshold(quotes, level)) | _chain_ratios()
+    return daily_tables_at(quotes, size_threshold(quotes, level), phases)
+
+
+def daily_tables_at(
+    quotes: DataFrame, threshold: int | None, phases: Sequence[Phase] = STUDY_PHASES
+) -> DailyTables:
+    """The daily tables for a size threshold already known."""
+    ratios = indicator_ratios(threshold) | _chain_ratios()
     sums = materialize(tally(quotes, ["quote_date", "underlying_last"], ratios))
     days = sums.groupBy("quote_date", market_phase(phases=phases)).agg(*rolled_up(ratios))
     return DailyTables(materialize(days), daily_prices(sums))
 
 
+def recovered_daily_tables(enriched: DataFrame) -> DailyTables:
+    """The daily tables from one scan of enriched quotes, with their indicators as they are."""
+    ratios = _chain_ratios()
+    sums = materialize(tally(enriched, [*SENTIMENT_COLUMNS, "underlying_last"], ratios))
+    days = sums.groupBy(*SENTIMENT_COLUMNS).agg(*rolled_up(ratios))
+    return DailyTables(materialize(days), daily_prices(sums))
+
+
 def complete_daily_rows(tables: DailyTables) -> DataFrame:
     """One row per date and price that has every indicator, return and chain average."""
     joined = lookup_join(daily_returns(tables.prices), tables.days, ["quote_date"])

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from chainmood.execution import task_count
 
@@ -13,12 +14,19 @@ COPIES_PER_RUN = 20_000
 MAX_COPIES_PER_TASK = 5_000_000
 
 
+def _width(schema: StructType, prefix: str = "") -> str:
+    terms = [f"{BYTES_PER_FIELD * (len(schema) + 1)}L"]
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            terms.append(f"coalesce(octet_length({prefix}`{field.name}`), 0)")
+        elif isinstance(field.dataType, StructType):
+            terms.append(_width(field.dataType, f"{prefix}`{field.name}`."))
+    return " + ".join(terms)
+
+
 def size_in_bytes(rows: DataFrame) -> int:
-    """Measure a table of plain columns as Spark holds it in memory."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
-    width = " + ".join([f"{BYTES_PER_FIELD * (len(rows.columns) + 1)}L", *lengths])
-    return rows.agg(F.expr(f"sum({width})")).first()[0] or 0
+    """Measure a table of plain columns and structs as Spark holds it in memory."""
+    return rows.agg(F.expr(f"sum({_width(rows.schema)})")).first()[0] or 0
 
 
 def lookup_join(

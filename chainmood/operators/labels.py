@@ -66,11 +66,9 @@ def at_least(column: str, threshold: float | None) -> Column:
     return flag(F.col(column) >= F.lit(threshold).cast("double"))
 
 
-def stress_threshold(
-    days: DataFrame, level: float = LABEL_LEVEL, rank_error: float = 0.0
-) -> float | None:
+def stress_threshold(days: DataFrame, level: float = LABEL_LEVEL) -> float | None:
     """A quantile of the volatility proxy over the quotes of the model days."""
-    return quantile_threshold(model_days(days), "iv_proxy", level, "quote_count", rank_error)
+    return quantile_threshold(model_days(days), "iv_proxy", level, "quote_count")
 
 
 def with_stress_label(days: DataFrame, threshold: float | None) -> DataFrame:
@@ -83,32 +81,37 @@ def with_stress_label(days: DataFrame, threshold: float | None) -> DataFrame:
     )
 
 
-def label_high_stress(
-    days: DataFrame, level: float = LABEL_LEVEL, rank_error: float = 0.0
-) -> DataFrame:
+def label_high_stress(days: DataFrame, level: float = LABEL_LEVEL) -> DataFrame:
     """Label materialised days against the threshold of all their years."""
-    return with_stress_label(days, stress_threshold(days, level, rank_error))
+    return with_stress_label(days, stress_threshold(days, level))
 
 
-def stress_labels(quotes: DataFrame, rank_error: float = 0.0) -> DataFrame:
+def stress_labels(quotes: DataFrame, level: float = LABEL_LEVEL) -> DataFrame:
     """The stress labels straight from clean quotes.
 
     They don't depend on the sizes, so this needs no size threshold and scans the quotes once.
     """
     days = materialize(daily_sentiment_at(quotes, None))
-    return label_high_stress(days, rank_error=rank_error).select(
+    return label_high_stress(days, level).select(
         "quote_date", "quote_count", "iv_proxy", "stress_threshold", "high_stress"
     )
 
 
-def label_high_vol(
-    features: DataFrame, level: float = LABEL_LEVEL, rank_error: float = 0.0
-) -> DataFrame:
-    """Add `high_vol` to a materialised daily table in which every row counts once."""
-    threshold = quantile_threshold(features, "iv_proxy", level, rank_error=rank_error)
+def high_vol_threshold(features: DataFrame, level: float = LABEL_LEVEL) -> float | None:
+    """A quantile of the volatility proxy over the rows of the daily modelling table."""
+    return quantile_threshold(features, "iv_proxy", level)
+
+
+def with_high_vol_label(features: DataFrame, threshold: float | None) -> DataFrame:
+    """Add the `high_vol` label that follows from a given threshold."""
     return features.withColumn("high_vol", at_least("iv_proxy", threshold))
 
 
+def label_high_vol(features: DataFrame, level: float = LABEL_LEVEL) -> DataFrame:
+    """Add `high_vol` to a materialised daily table in which every row counts once."""
+    return with_high_vol_label(features, high_vol_threshold(features, level))
+
+
 def train_only_thresholds(quotes: DataFrame, years: YearSplit = STUDY_YEARS) -> DataFrame:
     """Fit both thresholds on the training years, apply them to all days, and mark changed labels.
 

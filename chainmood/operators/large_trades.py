@@ -13,13 +13,7 @@ from chainmood.functions.phases import STUDY_PHASES, Phase, market_phase
 from chainmood.functions.sizes import exceeds, is_large_trade, quote_size
 from chainmood.operators.cleaning import with_sizes
 from chainmood.operators.joins import lookup_join
-from chainmood.operators.quantiles import (
-    LARGEST_SKETCHED_INTEGER,
-    exact_quantiles,
-    expanding_quantile,
-    quantile_threshold,
-    sketch_accuracy,
-)
+from chainmood.operators.quantiles import exact_quantiles, expanding_quantile, quantile_threshold
 
 # The quantile of the call sizes that a large trade must exceed.
 LARGE_TRADE_LEVEL = 0.95
@@ -32,13 +26,8 @@ def _call_size_counts(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("c_size").count().select(quote_size("c_size").alias("size"), "count")
 
 
-def size_threshold(
-    quotes: DataFrame, level: float = LARGE_TRADE_LEVEL, rank_error: float = 0.0
-) -> int | None:
-    """A quantile of the readable call sizes, exact unless `rank_error` is set; None without any."""
-    if rank_error > 0:
-        sizes = quotes.select(quote_size("c_size").alias("size"))
-        return quantile_threshold(sizes, "size", level, rank_error=rank_error)
+def size_threshold(quotes: DataFrame, level: float = LARGE_TRADE_LEVEL) -> int | None:
+    """The exact quantile of the readable call sizes; None without any."""
     return quantile_threshold(_call_size_counts(quotes), "size", level, weight="count")
 
 
@@ -90,37 +79,18 @@ def point_in_time_large_trades(quotes: DataFrame, level: float = LARGE_TRADE_LEV
     )
 
 
-def monthly_size_thresholds(
-    quotes: DataFrame, level: float = LARGE_TRADE_LEVEL, rank_error: float = 0.01
-) -> DataFrame:
-    """Estimate the size threshold of every month and side in one scan, with count and maximum.
+def monthly_size_thresholds(quotes: DataFrame, level: float = LARGE_TRADE_LEVEL) -> DataFrame:
+    """The size threshold of every month and side, with count and maximum, from one scan.
 
-    If an estimate is too large for a sketch to hold exactly, exact quantiles replace them all.
+    Sizes are counted where they lie and ranked on the counts, so no month affects another.
     """
     keys = ["year", "month", "side"]
-    sized = with_sizes(quotes).select(
-        "year", "month", *[F.col(column).alias(side) for side, column in _SIDES.items()]
-    )
-    sides = [
-        F.struct(
-            F.lit(side).alias("side"),
-            F.count(side).alias("value_count"),
-            F.max(side).alias("max_size"),
-            F.percentile_approx(side, level, sketch_accuracy(rank_error)).alias("size_threshold"),
-        )
-        for side in _SIDES
-    ]
-    estimates = materialize(
-        sized.groupBy("year", "month")
-        .agg(F.array(*sides).alias("sides"))
-        .select("year", "month", F.inline("sides"))
-        .where("value_count > 0")
-    )
-    inexact = F.abs(F.col("size_threshold").cast("double")) >= LARGEST_SKETCHED_INTEGER
-    if estimates.where(inexact).isEmpty():
-        return estimates
-    sizes = sized.unpivot(["year", "month"], list(_SIDES), "side", "size")
-    exact = exact_quantiles(sizes, "size", [level], keys=keys)
-    return estimates.drop("size_threshold").join(
-        exact.select(*keys, F.col("value").alias("size_threshold")), keys
+    sides = [F.col(column).alias(side) for side, column in _SIDES.items()]
+    sizes = with_sizes(quotes).select("year", "month", *sides)
+    counts = sizes.unpivot(["year", "month"], list(_SIDES), "side", "size").groupBy(*keys, "size")
+    counts = materialize(counts.count()).where("size IS NOT NULL")
+    totals = counts.groupBy(*keys).agg(
+        F.sum("count").alias("value_count"), F.max("size").alias("max_size")
     )
+    thresholds = exact_quantiles(counts, "size", [level], "count", keys)
+    return totals.join(thresholds.select(*keys, F.col("value").alias("size_threshold")), keys)

@@ -23,9 +23,6 @@ from chainmood.functions.numeric import (
 from chainmood.functions.weighted import weight_of
 from chainmood.operators.ordering import by_date, running_totals
 
-# Sketches work in doubles, which hold whole numbers exactly only below this.
-LARGEST_SKETCHED_INTEGER = 2**53
-
 # A sketch gets this share of the allowed rank error, leaving room for the error of merging.
 SKETCH_ERROR_SHARE = 0.1
 
@@ -70,40 +67,12 @@ def sketch_accuracy(rank_error: float) -> int:
 
 
 def quantile_threshold(
-    rows: DataFrame, value: str, level: float, weight: str | None = None, rank_error: float = 0.0
+    rows: DataFrame, value: str, level: float, weight: str | None = None
 ) -> float | int | None:
-    """One quantile of a whole column, or None if it has no values.
-
-    With a `rank_error` above 0 it is estimated by a sketch, which needs no sort, and its rank is
-    off by at most that share of the values.
-    """
-    if rank_error > 0:
-        estimate = _sketched_quantile(rows, value, level, weight, rank_error)
-        if estimate is None or dict(rows.dtypes)[value] in ("float", "double"):
-            return estimate
-        if abs(estimate) < LARGEST_SKETCHED_INTEGER:
-            return int(estimate)
+    """One quantile of a whole column, or None if it has no values."""
     return exact_quantiles(rows, value, [level], weight).agg(F.min("value")).first()[0]
 
 
-def _sketched_quantile(
-    rows: DataFrame, value: str, level: float, weight: str | None, rank_error: float
-) -> float | None:
-    """Sketches take no weights, so a weighted value enters once per unit of its weight.
-
-    The unit is so small that all remainders together stay within the sketch's own error. The
-    number of entries follows the number of distinct values, however large their weights are.
-    """
-    error = rank_error * SKETCH_ERROR_SHARE
-    entries = rows.select(F.col(value).alias("value"))
-    if weight is not None:
-        counts = materialize(value_counts(rows, value, weight))
-        unit = max(1, int((counts.agg(F.avg("weight")).first()[0] or 0) * error))
-        units = F.floor(F.col("weight") / unit).cast("int")
-        entries = counts.select(F.explode(F.array_repeat("value", units)).alias("value"))
-    return next(iter(entries.approxQuantile("value", [level], error)), None)
-
-
 def expanding_quantile(rows: DataFrame, value: Column | str, level: float) -> DataFrame:
     """For each `quote_date`, the exact quantile of a whole-number column over all earlier dates.
 

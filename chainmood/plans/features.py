@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chainmood.models.evaluation import rank_features
 from chainmood.operators import features, labels
+from chainmood.operators.drift import feature_drift
 from chainmood.operators.ordering import chronological
 from chainmood.operators.sampling import split_random
 from chainmood.operators.sentiment import daily_sentiment, enrich_quotes
@@ -48,10 +49,13 @@ def high_stress_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_stress_labels_approx(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.01
+    spark: SparkSession, data_dir: str, level: float = labels.LABEL_LEVEL
 ) -> DataFrame:
-    """Label the high-stress days against a threshold that a quantile sketch estimates."""
-    return labels.stress_labels(load_quotes(spark, data_dir), rank_error)
+    """Label the high-stress days at a chosen level, for callers who would accept an estimate.
+
+    They get the exact threshold: ranking the weighted days costs less than sketching the quotes.
+    """
+    return labels.stress_labels(load_quotes(spark, data_dir), level)
 
 
 def train_only_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +82,26 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_features(examples, features.QUOTE_FEATURES, "high_stress")
 
 
+def feature_drift_report(
+    spark: SparkSession, data_dir: str, years: labels.YearSplit = labels.STUDY_YEARS
+) -> DataFrame:
+    """Measure how far each forest feature moves from the training years to the test years.
+
+    Daily means are rounded to nine decimals, so that rounding noise doesn't count as drift.
+    """
+    quotes = load_quotes(spark, data_dir)
+    tables = features.daily_tables(quotes)
+    examples = features.stress_examples(quotes, labels.label_high_stress(tables.days))
+    rounded = {name: F.round(name, 9) for name in features.CHAIN_AVERAGES}
+    days = features.complete_daily_rows(tables).withColumns(rounded)
+
+    def drift_of(model: str, rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+        return feature_drift(rows, names, years).select(F.lit(model).alias("model_name"), "*")
+
+    by_quote = drift_of("stress_forest", examples, features.QUOTE_FEATURES)
+    return by_quote.union(drift_of("volatility_forest", days, features.DAILY_FEATURES))
+
+
 def random_holdout_split(
     spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 42
 ) -> DataFrame:

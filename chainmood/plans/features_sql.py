@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of the feature and label jobs."""
 
+from chainmood.operators.features import DAILY_FEATURES as DAILY_COLUMNS
 from chainmood.operators.features import QUOTE_FEATURES
 from chainmood.plans.inputs_sql import WITH_STUDY, quantile
 
@@ -22,6 +23,8 @@ SELECT quote_date, count(*) AS quote_count, iv_proxy, stress_threshold, high_str
 FROM labelled GROUP BY ALL
 """
 
+HIGH_STRESS_LABELS_APPROX = HIGH_STRESS_LABELS
+
 TRAIN_ONLY_THRESHOLDS = f"""{WITH_STUDY},
 fitted AS (
     SELECT {quantile("c_size_num", 95, f"sized WHERE {_TRAINING}")} AS size,
@@ -62,3 +65,32 @@ SELECT split_name, feature, positives, negatives, wins / nullif(positives * nega
         ORDER BY abs(2 * wins - positives * negatives) DESC, feature)::INTEGER AS strength_rank
 FROM sums
 """
+
+_ROUNDED = ", ".join(f"round({name}, 9)" if "avg_" in name else name for name in DAILY_COLUMNS)
+
+FEATURE_DRIFT_REPORT = f"""{_WITH_EXAMPLES},
+listed AS (
+    SELECT 'stress_forest' AS model_name, unnest({list(QUOTE_FEATURES)}) AS feature
+    UNION ALL SELECT 'volatility_forest', unnest({list(DAILY_COLUMNS)})),
+observed AS (
+    SELECT 'stress_forest' AS model_name, split_name = 'train' AS early,
+        unnest({list(QUOTE_FEATURES)}) AS feature, unnest(features) AS x FROM examples
+    UNION ALL
+    SELECT 'volatility_forest', year(quote_date) < 2022, unnest({list(DAILY_COLUMNS)}),
+        unnest([{_ROUNDED}])
+    FROM features WHERE year(quote_date) IN (2020, 2021, 2022)),
+compared AS (
+    SELECT *,
+        sum(early::INTEGER) OVER upward / nullif(sum(early::INTEGER) OVER whole, 0)
+            - sum(1 - early::INTEGER) OVER upward / nullif(sum(1 - early::INTEGER) OVER whole, 0)
+            AS gap,
+        x < min(x) FILTER (early) OVER whole OR x > max(x) FILTER (early) OVER whole AS outside
+    FROM observed
+    WINDOW whole AS (PARTITION BY model_name, feature),
+        upward AS (PARTITION BY model_name, feature ORDER BY x))
+SELECT model_name, feature, count(*) FILTER (early) AS train_count,
+    count(*) FILTER (NOT early) AS test_count, quantile_disc(x, 0.5) FILTER (early) AS train_median,
+    quantile_disc(x, 0.5) FILTER (NOT early) AS test_median, max(abs(gap)) AS ks_distance,
+    avg(outside::INTEGER) FILTER (NOT early) AS outside_share
+FROM listed LEFT JOIN compared USING (model_name, feature) GROUP BY ALL
+"""

@@ -1,7 +1,5 @@
 """Jobs that derive the sentiment indicators and export them."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +8,18 @@ from chainmood.operators import cleaning, large_trades, sentiment
 from chainmood.operators.ordering import chronological
 from chainmood.operators.profiling import inferred_profile
 from chainmood.operators.sampling import sample_quotes, sampling_error
-from chainmood.plans.inputs import load_days, load_identified_quotes, load_quotes, output_folder
+from chainmood.plans.inputs import (
+    load_days,
+    load_identified_quotes,
+    load_quotes,
+    output_folder,
+    report_clean_count,
+)
 from chainmood.schema import INDICATORS, QUOTE_KEY, SENTIMENT_COLUMNS, SIZE_COLUMNS, VOLUME_COLUMNS
-from chainmood.sources.exports import read_export, write_csv, write_daily_sentiment
+from chainmood.sources.exports import read_enriched, read_export, write_csv, write_daily_sentiment
 from chainmood.sources.tables import working_copy
 from chainmood.sources.vendor_files import read_quotes
 
-log = logging.getLogger(__name__)
-
 
 def daily_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each day's put/call ratio, volatility proxy, large-trade share and market phase."""
@@ -27,16 +29,16 @@ def daily_sentiment(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def daily_sentiment_from_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, rank_error: float = 0.01
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Go from vendor files to the daily sentiment export, with an estimated size threshold.
+    """Go from vendor files to the daily sentiment export, and give the size threshold too.
 
     The files are parsed once, and only in the nine columns that the indicators need.
     """
     parsed = read_quotes(spark, data_dir, sentiment.SENTIMENT_INPUTS)
     with working_copy(cleaning.clean_quotes(parsed)) as quotes:
-        log.info("Read %d clean quotes", quotes.count())
-        threshold = large_trades.size_threshold(quotes, rank_error=rank_error)
+        report_clean_count(quotes)
+        threshold = large_trades.size_threshold(quotes)
         days = materialize(sentiment.daily_sentiment_at(quotes, threshold))
     write_daily_sentiment(days, output_folder(spark, output, "daily_sentiment_from_files"))
     return days.select(*SENTIMENT_COLUMNS, F.lit(threshold).cast("bigint").alias("size_threshold"))
@@ -60,6 +62,11 @@ def enriched_reload_profile(
     return inferred_profile(read_export(spark, written.path))
 
 
+def daily_sentiment_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover each day's sentiment and quote count from a folder of exported enriched quotes."""
+    return sentiment.distinct_daily(read_enriched(spark, data_dir, SENTIMENT_COLUMNS))
+
+
 def closing_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each day's indicators with every contract counted once, by its last reading."""
     quotes = load_quotes(spark, data_dir)
@@ -127,5 +134,5 @@ def point_in_time_large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each month's own size thresholds, to see whether one fits all times."""
+    """Give each month's own size thresholds, to see whether one fits all times."""
     return large_trades.monthly_size_thresholds(load_quotes(spark, data_dir))

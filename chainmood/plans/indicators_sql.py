@@ -75,3 +75,15 @@ SELECT quote_date, history_count, size_threshold, count(*) AS quote_count,
     CASE WHEN history_count > 0 THEN avg(is_large_trade) END AS ltf_ratio
 FROM {flagged("sized JOIN limits USING (quote_date)", "size_threshold")} GROUP BY 1, 2, 3
 """
+
+DAILY_SENTIMENT_FROM_EXPORT = f"""{WITH_STUDY}
+SELECT days.*, count(*) AS quote_count FROM days JOIN clean USING (quote_date) GROUP BY ALL
+"""
+
+SIZE_THRESHOLDS_APPROX = f"""{WITH_STUDY}
+SELECT year, month, side, count(*) AS value_count, max(size) AS max_size,
+    list(size ORDER BY size)[(95 * count(*) + 99) // 100] AS size_threshold
+FROM (SELECT year, month, unnest(['call', 'put']) AS side, unnest([c_size_num, p_size_num]) AS size
+      FROM sized)
+WHERE size IS NOT NULL GROUP BY ALL
+"""

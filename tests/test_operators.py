@@ -76,7 +76,7 @@ def test_each_indicator_alone(spark):
 def test_enriching_keeps_every_quote_and_can_be_undone(odd_quotes):
     days = sentiment.daily_sentiment(odd_quotes)
     enriched = sentiment.enrich_quotes(odd_quotes, days)
-    assert_same_rows(row_count(enriched), row_count(odd_quotes))
+    assert_same_rows(row_count(enriched), [[len(odd_quotes.collect())]])
     assert_same_rows(sentiment.distinct_daily(enriched).select(*days.columns), days)
 
 

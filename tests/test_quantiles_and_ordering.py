@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chainmood.execution import small_table
 from chainmood.operators.ordering import running_totals, with_previous
 from chainmood.operators.quantiles import exact_quantiles, expanding_quantile, quantile_threshold
-from tests.support import assert_same_rows, holds_rank
+from tests.support import assert_same_rows
 
 EXTREMES = [0, 1, -1, 2**63 - 1, -(2**63), 2**53 + 1, -(2**40) - 1]
 
@@ -32,11 +32,10 @@ def test_hand_worked_thresholds(spark):
     assert quantile_threshold(numbers, "id", 0.95) == 19
 
 
-@pytest.mark.parametrize("rank_error", [0, 0.01])
 @pytest.mark.parametrize("weight", [None, "w"])
-def test_no_values_give_no_threshold(spark, rank_error, weight):
+def test_no_values_give_no_threshold(spark, weight):
     nulls = small_table(spark, [(None, 1)], "v long, w long")
-    assert quantile_threshold(nulls, "v", 0.5, weight, rank_error) is None
+    assert quantile_threshold(nulls, "v", 0.5, weight) is None
 
 
 @pytest.mark.usefixtures("any_partitioning")
@@ -54,17 +53,22 @@ def test_weighted_quantiles_by_key_with_a_hot_value(spark):
 
 
 @pytest.mark.parametrize("level", [0.05, 0.75])
-def test_sketch_of_heavy_weights_keeps_its_rank_error(spark, level):
+def test_very_uneven_weights_give_the_exact_quantile(spark, level):
     draw = random.Random(4)
     rows = [(draw.random(), draw.choice([1, 7, 20_000])) for _ in range(300)]
     table = small_table(spark, rows, "v double, w long").repartition(4)
-    estimate = quantile_threshold(table, "v", level, "w", rank_error=0.01)
-    assert holds_rank([value for value, weight in rows for _ in range(weight)], estimate, level)
+    values = [value for value, weight in rows for _ in range(weight)]
+    assert quantile_threshold(table, "v", level, "w") == sorted_quantile(values, level)
 
 
-def test_sketch_never_invents_a_large_integer(spark):
+def test_a_single_quote_between_two_heavy_days_can_be_the_median(spark):
+    days = small_table(spark, [(1, 10**12), (2, 1), (3, 10**12)], "v double, w long")
+    assert quantile_threshold(days, "v", 0.5, "w") == 2
+
+
+def test_a_threshold_never_invents_a_large_integer(spark):
     table = small_table(spark, [[2**60 + step] for step in range(1, 101)], "v long")
-    assert quantile_threshold(table, "v", 0.95, rank_error=0.01) == 2**60 + 95
+    assert quantile_threshold(table, "v", 0.95) == 2**60 + 95
 
 
 @pytest.mark.parametrize("level", [0.1, 0.95])
