@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,45 +34,60 @@ JOB_MODULES = (
     live,
 )
 
-# How an option is read, by the type of its default. Lists of centres are given as JSON.
+# How an option is read, by the type of its default. Lists are given as JSON.
 OPTION_READERS = {int: int, float: float, tuple: json.loads}
+MAX_CELL_WIDTH = 120
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def option_reader(default: object) -> Callable[[str], object]:
+    """A group of settings, such as a forest's, is given as JSON with the fields to change."""
+    if hasattr(default, "_replace"):
+        return lambda text: default._replace(**json.loads(text))
+    return OPTION_READERS.get(type(default), str)
+
+
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of its keyword arguments."""
-    parser = argparse.ArgumentParser(prog="chainmood", description="Analytics for option quotes.")
+    parser = argparse.ArgumentParser(prog="chainmood", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the input tables or vendor files")
+        command.add_argument("data_dir", help="a folder of tables, vendor files or an export")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+        command.add_argument("--save", help="a new folder for the whole result, as Parquet")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=OPTION_READERS.get(type(option.default), str),
+                type=option_reader(option.default),
                 default=option.default,
-                help="default: %(default)s" if option.default else "default: a new scratch folder",
+                help="default: %(default)s" if option.default else None,
             )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job, log its figures, and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, rows_to_show = options.pop("job"), options.pop("show")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, rows_to_show, folder = (options.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chainmood").setLevel(logging.INFO)
     spark = build_session(f"chainmood {job.__name__}")
-    job(spark, **options).show(rows_to_show, truncate=False)
+    result = job(spark, **options)
+    if folder:
+        result.write.parquet(folder)
+        result = spark.read.schema(result.schema).parquet(folder)
+    result.show(rows_to_show, truncate=MAX_CELL_WIDTH)

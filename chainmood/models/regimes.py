@@ -5,6 +5,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -28,7 +30,7 @@ log = logging.getLogger(__name__)
 Centres = Sequence[Sequence[float]]
 
 REGIME_COUNT = 5
-SWEPT_COUNTS = range(2, 11)
+SWEPT_COUNTS = tuple(range(2, 11))
 SEED = 1
 MAX_ITERATIONS = 20
 
@@ -96,7 +98,11 @@ def fit_regimes(days: DataFrame, k: int = REGIME_COUNT, seed: int = SEED) -> Reg
 def fit_regime_range(
     days: DataFrame, counts: Sequence[int] = SWEPT_COUNTS, seed: int = SEED
 ) -> dict[int, RegimeModel]:
-    """`fit_regimes` for several numbers of regimes, side by side on the same components."""
+    """`fit_regimes` for several numbers of regimes, side by side on the same components.
+
+    A random start can end badly. So where adding a centre to the next smaller model already costs
+    less, that is refined and taken instead, and the cost never rises with the number of regimes.
+    """
     components = fit_pca(days)
     scaling = components.scaling
     log.info("The components explain %.6f of the variance", sum(components.explained_shares()))
@@ -105,12 +111,41 @@ def fit_regime_range(
     vector = array_to_vector(F.array(*components.coordinates())).alias("features")
     points = materialize(days.orderBy("quote_date").select(vector, "quote_count"))
 
-    def fit(k: int) -> RegimeModel:
+    def fit(k: int) -> _Appraisal:
         fitted = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="quote_count").fit(points)
         in_use = np.array(fitted.clusterCenters())[np.flatnonzero(fitted.summary.clusterSizes)]
-        return fill_regimes(days, RegimeModel(scaling, (in_use @ components.loadings).tolist()), k)
+        model = RegimeModel(scaling, (in_use @ components.loadings).tolist())
+        return _appraise(days, fill_regimes(days, model, k))
+
+    counts = sorted(counts)
+    fits = dict(zip(counts, concurrently(days.sparkSession, [partial(fit, k) for k in counts])))
+    for smaller, k in pairwise(counts):
+        if fits[smaller].grown_cost < fits[k].cost - ON_CENTRE:
+            grown = _without_empty(days, refine(days, fits[smaller].grown))
+            fits[k] = _appraise(days, fill_regimes(days, grown, k))
+    return {k: appraisal.model for k, appraisal in fits.items()}
+
+
+class _Appraisal(NamedTuple):
+    """A model and its cost, and both again with a further centre on the day that costs most."""
+
+    model: RegimeModel
+    cost: float
+    grown: RegimeModel
+    grown_cost: float
+
+
+def _appraise(days: DataFrame, model: RegimeModel) -> _Appraisal:
+    burden = F.struct(F.col("quote_count") * F.col("squared_distance"), "quote_date")
+    costliest = F.max_by(F.array(*model.scaling.z_scores()), burden)
+    cost, point = model.assign(days).agg(within_cluster_cost(), costliest).first()
+    grown = replace(model, centres=[*model.centres, point])
+    return _Appraisal(model, cost, grown, grown.assign(days).agg(within_cluster_cost()).first()[0])
+
 
-    return dict(zip(counts, concurrently(days.sparkSession, [partial(fit, k) for k in counts])))
+def _without_empty(days: DataFrame, model: RegimeModel) -> RegimeModel:
+    in_use = model.assign(days).select("regime").distinct().collect()
+    return replace(model, centres=[model.centres[row.regime] for row in sorted(in_use)])
 
 
 def fill_regimes(days: DataFrame, model: RegimeModel, k: int) -> RegimeModel:
@@ -121,9 +156,8 @@ def fill_regimes(days: DataFrame, model: RegimeModel, k: int) -> RegimeModel:
         farthest = away.agg(F.max_by(point, "squared_distance")).first()[0]
         if farthest is None:
             break
-        model = refine(days, replace(model, centres=[*model.centres, farthest]))
-        in_use = model.assign(days).select("regime").distinct().collect()
-        model = replace(model, centres=[model.centres[row.regime] for row in sorted(in_use)])
+        grown = replace(model, centres=[*model.centres, farthest])
+        model = _without_empty(days, refine(days, grown))
     return model
 
 

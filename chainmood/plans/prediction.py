@@ -1,21 +1,35 @@
 """Jobs that train models of stress and volatility, and test them on days they haven't seen."""
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmood.execution import materialize
 from chainmood.models import backtests, experiments, regression
-from chainmood.models.classifiers import feature_importance
+from chainmood.models.classifiers import ForestSettings, feature_importance
 from chainmood.models.evaluation import roc_curve
+from chainmood.models.experiments import STRESS_FOREST, VOLATILITY_FOREST
 from chainmood.models.stress_model import StressModel
+from chainmood.models.tuning import tune_volatility_forest
+from chainmood.models.volatility_model import VolatilityModel
 from chainmood.operators.features import (
+    DAILY_FEATURES,
     SENTIMENT_FEATURES,
+    STUDY_INPUTS,
     daily_features,
     daily_tables,
     next_day_examples,
 )
 from chainmood.operators.joins import lookup_join
-from chainmood.operators.labels import label_high_stress, split_by_year, stress_labels
+from chainmood.operators.labels import (
+    STUDY_YEARS,
+    YearSplit,
+    label_high_stress,
+    split_by_year,
+    stress_labels,
+)
 from chainmood.operators.large_trades import size_threshold
 from chainmood.operators.merging import winning_deliveries, without_keys
 from chainmood.operators.sampling import split_random
@@ -42,9 +56,11 @@ def iv_regression_holdout(
     return regression.iv_regression_report(*sides)
 
 
-def iv_regression_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def iv_regression_out_of_time(
+    spark: SparkSession, data_dir: str, years: YearSplit = STUDY_YEARS
+) -> DataFrame:
     """Regress the volatility proxy on the other indicators, testing on a later year."""
-    return regression.iv_regression_report(*split_by_year(load_model_days(spark, data_dir)))
+    return regression.iv_regression_report(*split_by_year(load_model_days(spark, data_dir), years))
 
 
 def _export(experiment: experiments.Experiment, folder: str, *extra: str) -> DataFrame:
@@ -58,67 +74,119 @@ def _with_test_auc(report: DataFrame, experiment: experiments.Experiment) -> Dat
 
 
 def stress_logistic_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, years: YearSplit = STUDY_YEARS
 ) -> DataFrame:
     """Predict each test quote's high stress from sentiment alone, and export the predictions."""
-    logistic = experiments.stress_logistic(label_high_stress(load_days(spark, data_dir)))
+    logistic = experiments.stress_logistic(label_high_stress(load_days(spark, data_dir)), years)
     folder = output_folder(spark, output, "stress_logistic_predictions")
     return _export(logistic, folder, *SENTIMENT_FEATURES)
 
 
 def stress_forest_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: YearSplit = STUDY_YEARS,
+    forest: ForestSettings = STRESS_FOREST,
 ) -> DataFrame:
     """Predict each test quote's high stress with a random forest; export and evaluate."""
     quotes = load_quotes(spark, data_dir)
-    forest = experiments.stress_forest(quotes, label_high_stress(daily_sentiment(quotes)))
+    labelled_days = label_high_stress(daily_sentiment(quotes))
+    tested = experiments.stress_forest(quotes, labelled_days, years, forest)
     folder = output_folder(spark, output, "stress_forest_predictions")
-    return _with_test_auc(_export(forest, folder), forest)
+    return _with_test_auc(_export(tested, folder), tested)
 
 
 def volatility_forest_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: YearSplit = STUDY_YEARS,
+    forest: ForestSettings = VOLATILITY_FOREST,
 ) -> DataFrame:
     """Flag the test year's high-volatility days from 14 daily features; export and evaluate."""
-    forest = experiments.volatility_forest(load_features(spark, data_dir))
+    features = load_features(spark, data_dir)
+    tested = experiments.volatility_forest(features, years=years, settings=forest)
     folder = output_folder(spark, output, "volatility_forest_predictions")
-    return _with_test_auc(_export(forest, folder, "underlying_last"), forest)
+    return _with_test_auc(_export(tested, folder, "underlying_last"), tested)
 
 
-def volatility_forest_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_forest_roc(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearSplit = STUDY_YEARS,
+    forest: ForestSettings = VOLATILITY_FOREST,
+) -> DataFrame:
     """Give the daily forest's ROC curve on the test year, for choosing an alert cut-off."""
-    forest = experiments.volatility_forest(load_features(spark, data_dir))
-    return roc_curve(forest.scored, forest.label)
+    features = load_features(spark, data_dir)
+    tested = experiments.volatility_forest(features, years=years, settings=forest)
+    return roc_curve(tested.scored, tested.label)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearSplit = STUDY_YEARS,
+    forest: ForestSettings = VOLATILITY_FOREST,
+) -> DataFrame:
     """Rank the daily features by how much the volatility forest relies on them."""
-    train, _ = split_by_year(load_features(spark, data_dir))
-    return feature_importance(spark, experiments.fit_volatility_forest(train))
+    train, _ = split_by_year(load_features(spark, data_dir), years)
+    return feature_importance(spark, experiments.fit_volatility_forest(train, settings=forest))
 
 
-def next_day_volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_volatility_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearSplit = STUDY_YEARS,
+    forest: ForestSettings = VOLATILITY_FOREST,
+) -> DataFrame:
     """Make the daily forest a true forecast: predict each day's label from the day before."""
     examples = materialize(next_day_examples(load_features(spark, data_dir)))
-    forecast = experiments.volatility_forest(examples, day="target_date")
+    forecast = experiments.volatility_forest(examples, DAILY_FEATURES, years, forest, "target_date")
     return forecast.predictions().select(
         "target_date", "feature_date", "high_vol", "prediction", "probability"
     )
 
 
-def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def classifier_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearSplit = STUDY_YEARS,
+    quote_forest: ForestSettings = STRESS_FOREST,
+    daily_forest: ForestSettings = VOLATILITY_FOREST,
+) -> DataFrame:
     """Compare the three classifiers on the test year by AUC and confusion counts."""
     quotes = load_quotes(spark, data_dir)
     tables = daily_tables(quotes)
-    candidates = experiments.study_experiments(
-        quotes, label_high_stress(tables.days), daily_features(tables)
-    )
+    inputs = quotes, label_high_stress(tables.days), daily_features(tables)
+    candidates = experiments.study_experiments(*inputs, years, quote_forest, daily_forest)
     return experiments.compare_experiments(spark, candidates)
 
 
-def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_set_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearSplit = STUDY_YEARS,
+    forest: ForestSettings = VOLATILITY_FOREST,
+) -> DataFrame:
     """Train the daily forest on sentiment alone, without spreads, and on all features."""
-    return experiments.compare_feature_sets(load_features(spark, data_dir))
+    features = load_features(spark, data_dir)
+    return experiments.compare_feature_sets(features, years=years, settings=forest)
+
+
+def volatility_forest_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    tree_counts: Sequence[int] = (100, 200, 300),
+    depths: Sequence[int] = (5, 10),
+    train_years: Sequence[int] = (2020,),
+    validation_years: Sequence[int] = (2021,),
+    test_years: Sequence[int] = (2022,),
+) -> DataFrame:
+    """Choose the daily forest's size and depth on validation years, then test the winner once."""
+    candidates = [ForestSettings(*size) for size in sorted(product(tree_counts, depths))]
+    features = load_features(spark, data_dir)
+    return tune_volatility_forest(features, candidates, train_years, validation_years, test_years)
 
 
 def single_indicator_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +228,22 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None =
     needed = deliveries.select(*SENTIMENT_INPUTS, *CONTRACT_KEY, *DELIVERY_ORDER)
     new_quotes = winning_deliveries(without_keys(needed, history_days, ["quote_date"]))
     return StressModel.load(spark, folder).score_days(new_quotes)
+
+
+def saved_forest_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: YearSplit = STUDY_YEARS,
+    forest: ForestSettings = VOLATILITY_FOREST,
+) -> DataFrame:
+    """Flag high volatility on the delivered days that the history lacks, with the saved forest.
+
+    The first run fits the forest and saves it in `output`. Later runs only load it and the feed.
+    """
+    folder = output_folder(spark, output, "saved_forest_scoring")
+    if not VolatilityModel.is_saved(spark, folder):
+        VolatilityModel.fit(load_quotes(spark, data_dir), years, forest).save(spark, folder)
+    deliveries = read_table(spark, data_dir, "quote_deliveries")
+    needed = deliveries.select(*STUDY_INPUTS, *CONTRACT_KEY, *DELIVERY_ORDER)
+    return VolatilityModel.load(spark, folder).score_new_days(winning_deliveries(needed))

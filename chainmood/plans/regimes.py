@@ -1,5 +1,7 @@
 """Jobs that look for market regimes in the indicators, without using the calendar."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainmood.models import components, regimes
@@ -29,9 +31,11 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected.select("quote_date", "market_phase", "quote_count", "pc1", "pc2", "pc3")
 
 
-def regime_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster into 2 to 10 regimes, and give the elbow and silhouette figures and the best."""
-    return regimes.sweep_regimes(load_model_days(spark, data_dir))
+def regime_k_sweep(
+    spark: SparkSession, data_dir: str, regime_counts: Sequence[int] = regimes.SWEPT_COUNTS
+) -> DataFrame:
+    """Cluster into each number of regimes; give the elbow and silhouette figures and the best."""
+    return regimes.sweep_regimes(load_model_days(spark, data_dir), regime_counts)
 
 
 def regime_clusters_export(

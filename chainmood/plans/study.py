@@ -1,61 +1,140 @@
-"""The whole study in one run: from the vendor's files to five exports and the models' figures."""
+"""The whole study in one run: from vendor files or an export to predictions and figures."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chainmood.execution import concurrently, small_table
+from chainmood.execution import concurrently, materialize, small_table
 from chainmood.models import regimes
-from chainmood.models.experiments import Experiment, study_experiments
+from chainmood.models.classifiers import ForestSettings
+from chainmood.models.experiments import (
+    STRESS_FOREST,
+    VOLATILITY_FOREST,
+    Experiment,
+    study_experiments,
+)
+from chainmood.operators import features, labels
 from chainmood.operators.cleaning import clean_quotes
-from chainmood.operators.features import CONTRACT_FEATURES, daily_features, daily_tables
-from chainmood.operators.labels import label_high_stress, model_days
+from chainmood.operators.labels import STUDY_YEARS, YearSplit, model_days
 from chainmood.operators.sampling import sample_quotes
-from chainmood.operators.sentiment import SENTIMENT_INPUTS
-from chainmood.plans.inputs import load_identified_quotes, output_folder
+from chainmood.plans.inputs import load_identified_quotes, output_folder, report_clean_count
+from chainmood.schema import INDICATORS, SIZE_COLUMNS
 from chainmood.sources import exports
 from chainmood.sources.tables import working_copy
 from chainmood.sources.vendor_files import read_quotes
 
 log = logging.getLogger(__name__)
 
-# The 16 of the vendor's 33 columns that the study computes with.
-STUDY_INPUTS = (*SENTIMENT_INPUTS, *CONTRACT_FEATURES, "c_theta")
 
-
-def full_study_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def full_study_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: YearSplit = STUDY_YEARS,
+    regime_counts: Sequence[int] = regimes.SWEPT_COUNTS,
+    quote_forest: ForestSettings = STRESS_FOREST,
+    daily_forest: ForestSettings = VOLATILITY_FOREST,
+) -> DataFrame:
     """Run the whole study on vendor files, and describe its five exports as they were written.
 
     Each export replaces its folder, so a stopped run can simply be repeated.
     """
     folder = output_folder(spark, output, "full_study_run")
-    return _run_study(read_quotes(spark, data_dir, STUDY_INPUTS), folder)
+    raw = read_quotes(spark, data_dir, features.STUDY_INPUTS)
+    return _run_study(raw, folder, regime_counts, years, quote_forest, daily_forest)
 
 
 def sample_rehearsal_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, fraction: float = 0.03
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fraction: float = 0.03,
+    years: YearSplit = STUDY_YEARS,
+    regime_counts: Sequence[int] = regimes.SWEPT_COUNTS,
+    quote_forest: ForestSettings = STRESS_FOREST,
+    daily_forest: ForestSettings = VOLATILITY_FOREST,
 ) -> DataFrame:
-    """Save a sample of the quotes and run the whole study on that file, as a cheap rehearsal."""
+    """Save a sample of the quotes and run the whole study on those files, as a cheap rehearsal."""
     folder = output_folder(spark, output, "sample_rehearsal_run")
-    with working_copy(sample_quotes(load_identified_quotes(spark, data_dir), fraction)) as sample:
-        written = exports.write_sample(sample, f"{folder}/sample")
-        saved = exports.read_export(spark, *written, exports.has_line_ends(sample))
-    return _run_study(saved.select(*STUDY_INPUTS), folder)
+    sample = sample_quotes(load_identified_quotes(spark, data_dir), fraction)
+    saved = exports.read_export(spark, *exports.write_csv(sample, f"{folder}/sample"))
+    raw = saved.select(*features.STUDY_INPUTS)
+    return _run_study(raw, folder, regime_counts, years, quote_forest, daily_forest)
+
+
+def study_from_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: YearSplit = STUDY_YEARS,
+    regime_counts: Sequence[int] = regimes.SWEPT_COUNTS,
+    quote_forest: ForestSettings = STRESS_FOREST,
+    daily_forest: ForestSettings = VOLATILITY_FOREST,
+) -> DataFrame:
+    """Resume the study from a folder of exported enriched quotes, with its indicators as stored.
+
+    Exports each classifier's predictions, and gives a row of figures per classifier and per number
+    of regimes. `quality` is the test AUC or the silhouette.
+    """
+    folder = output_folder(spark, output, "study_from_export")
+    inputs = [name for name in features.STUDY_INPUTS if name not in SIZE_COLUMNS]
+    stored = exports.read_enriched(spark, data_dir, [*inputs, *INDICATORS, "market_phase"])
+    with working_copy(stored) as quotes:
+        tables = features.recovered_daily_tables(quotes)
+        daily_rows = materialize(features.complete_daily_rows(tables))
+        thresholds = {
+            "high_stress": labels.stress_threshold(tables.days),
+            "high_vol": labels.high_vol_threshold(daily_rows),
+        }
+        days = labels.with_stress_label(tables.days, thresholds["high_stress"])
+        daily_rows = labels.with_high_vol_label(daily_rows, thresholds["high_vol"])
+        models = study_experiments(quotes, days, daily_rows, years, quote_forest, daily_forest)
+
+        def classifier_rows(name: str) -> list[tuple]:
+            tested = models[name]()
+            path = f"{folder}/{name}_predictions"
+            exports.write_predictions(tested.predictions(), path, tested.label)
+            *counts, auc = tested.figures()
+            return [(name, *counts[:3], thresholds[tested.label], None, auc)]
+
+        def regime_rows() -> list[tuple]:
+            size = days.agg(F.sum("quote_count")).first()[0]
+            return [
+                (f"regimes_{row.k}", size, None, None, None, row.centers, row.silhouette)
+                for row in _report_sweep(days, regimes.fit_regime_range(days, regime_counts))
+            ]
+
+        parts = concurrently(spark, [*(partial(classifier_rows, n) for n in models), regime_rows])
+    return small_table(
+        spark,
+        [row for part in parts for row in part],
+        "model_name string, train_count bigint, test_count bigint, test_positives bigint,"
+        " label_threshold double, centers array<array<double>>, quality double",
+    )
 
 
-def _run_study(raw: DataFrame, folder: str) -> DataFrame:
+def _run_study(
+    raw: DataFrame,
+    folder: str,
+    regime_counts: Sequence[int],
+    years: YearSplit,
+    quote_forest: ForestSettings,
+    daily_forest: ForestSettings,
+) -> DataFrame:
     """Parse the files and build the daily tables once, then run the five branches side by side."""
     spark = raw.sparkSession
     with working_copy(clean_quotes(raw)) as quotes:
-        log.info("Read %d clean quotes", quotes.count())
-        tables = daily_tables(quotes)
-        models = study_experiments(quotes, label_high_stress(tables.days), daily_features(tables))
+        report_clean_count(quotes)
+        tables = features.daily_tables(quotes)
+        inputs = quotes, labels.label_high_stress(tables.days), features.daily_features(tables)
+        models = study_experiments(*inputs, years, quote_forest, daily_forest)
+        clusters = partial(_export_regimes, model_days(tables.days), regime_counts)
         branches = {
             "daily_sentiment": partial(_export_sentiment, tables.days),
-            "regime_clusters_export": partial(_export_regimes, model_days(tables.days)),
+            "regime_clusters_export": clusters,
             **{f"{name}_predictions": partial(_export_test, run) for name, run in models.items()},
         }
         summaries = concurrently(
@@ -73,12 +152,16 @@ def _export_sentiment(days: DataFrame, path: str) -> tuple:
     return *_describe(days.sparkSession, exports.write_daily_sentiment(days, path)), None
 
 
-def _export_regimes(days: DataFrame, path: str) -> tuple:
-    models = regimes.fit_regime_range(days)
-    silhouettes = {}
-    for row in sorted(regimes.compare_regimes(days, models).collect()):
+def _report_sweep(days: DataFrame, models: dict[int, regimes.RegimeModel]) -> list[Row]:
+    rows = sorted(regimes.compare_regimes(days, models).collect())
+    for row in rows:
         log.info("%d regimes: silhouette %s, cost %.2f", row.k, row.silhouette, row.wcss)
-        silhouettes[row.k] = row.silhouette
+    return rows
+
+
+def _export_regimes(days: DataFrame, regime_counts: Sequence[int], path: str) -> tuple:
+    models = regimes.fit_regime_range(days, list({*regime_counts, regimes.REGIME_COUNT}))
+    silhouettes = {row.k: row.silhouette for row in _report_sweep(days, models)}
     clustered = regimes.clustered_quotes(days, models[regimes.REGIME_COUNT])
     written = exports.write_clusters(clustered, path)
     return *_describe(days.sparkSession, written), silhouettes.get(regimes.REGIME_COUNT)

@@ -3,19 +3,26 @@
 import math
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
 
-from chainmood.execution import materialize, small_table
-from chainmood.models.binning import fit_bins
+from chainmood.execution import small_table
 from chainmood.models.classifiers import ForestSettings, fit_forest
 from chainmood.models.evaluation import auc, confusion_counts, roc_curve
 from chainmood.models.regression import fit_iv_regression, regression_metrics
 from chainmood.models.stress_model import StressModel
+from chainmood.models.volatility_model import VolatilityModel
 from chainmood.operators.features import DAILY_FEATURES
+from chainmood.operators.sampling import bounded_sample
 from chainmood.plans import features_sql, indicators_sql, live_sql
-from chainmood.plans.prediction import saved_model_scoring
+from chainmood.plans.prediction import (
+    saved_forest_scoring,
+    saved_model_scoring,
+    stress_forest_predictions,
+    volatility_forest_tuning,
+)
 from tests import brute_force
 from tests.markets import odd_market
 from tests.support import assert_same_rows, pairwise_auc, read_csv_folder, write_tables
@@ -102,15 +109,57 @@ def test_saved_model_scores_new_days_like_the_fitted_one(runs, market):
     assert list(found.prediction.isna()) == list(found.put_call_ratio.isna())
 
 
-def test_a_later_run_scores_without_the_history(spark, runs, tmp_path):
-    first = runs("saved_model_scoring", "odd")
+@pytest.mark.parametrize("job", [saved_model_scoring, saved_forest_scoring])
+def test_a_later_run_scores_without_the_history(spark, runs, tmp_path, job):
+    first = runs(job.__name__, "odd")
     data_dir = write_tables(tmp_path, quote_deliveries=odd_market()["quote_deliveries"])
-    assert_same_rows(saved_model_scoring(spark, data_dir, str(first.output.parent)), first.table)
+    assert_same_rows(job(spark, data_dir, str(first.output.parent)), first.table)
 
 
-def test_a_folder_without_a_model_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("model", [StressModel, VolatilityModel])
+def test_a_folder_without_a_model_is_refused(spark, tmp_path, model):
     with pytest.raises(FileNotFoundError):
-        StressModel.load(spark, str(tmp_path))
+        model.load(spark, str(tmp_path))
+
+
+def test_the_saved_forest_is_the_fitted_one(spark, runs):
+    saved = VolatilityModel.load(spark, str(runs("saved_forest_scoring").output))
+    days = spark.createDataFrame(runs("daily_features").table).where("year(quote_date) = 2022")
+    columns = ["quote_date", "underlying_last", "probability"]
+    fitted = runs("volatility_forest_predictions").table.select(columns)
+    assert_same_rows(saved.classifier.score(days).select(columns), fitted)
+
+
+def test_new_days_continue_the_history(runs):
+    history = runs.sql(features_sql.DAILY_FEATURES).to_pandas()
+    prices = runs.sql(features_sql.DAILY_RETURNS).to_pandas()
+    delivered = runs.sql(live_sql.STREAM_DAILY_SENTIMENT).to_pandas().set_index("quote_date")
+    order = ["quote_date", "underlying_last"]
+    found = runs("saved_forest_scoring").rows.sort_values(order)
+    later = found[found.quote_date > prices.quote_date.max()]
+    assert not found.quote_date.isin(prices.quote_date).any()
+    assert later.prev_price.iloc[0] == prices.sort_values(order).underlying_last.iloc[-1]
+    assert list(found.ltf_ratio) == pytest.approx(list(delivered.ltf_ratio[found.quote_date]))
+    threshold = history.query("high_vol == 1").iv_proxy.min()
+    assert list(found.high_vol) == list(found.iv_proxy >= threshold)
+    assert pairwise_auc(found.probability, found.high_vol) >= 0.7
+
+
+def test_tuning_chooses_on_the_validation_year_and_tests_once(runs):
+    fits = dict(list(runs("volatility_forest_tuning").rows.groupby("fit_no")))
+    sizes = {n: (fit.tree_count.iloc[0], fit.max_depth.iloc[0]) for n, fit in fits.items()}
+    aucs = {number: pairwise_auc(fit.probability, fit.high_vol) for number, fit in fits.items()}
+    assert list(sizes.values())[:6] == list(product((100, 200, 300), (5, 10)))
+    assert sizes[7] == sizes[max(range(1, 7), key=lambda number: fits[number].auc.iloc[0])]
+    for number, fit in fits.items():
+        assert {day.year for day in fit.quote_date} == {2022 if number == 7 else 2021}
+        assert fit.auc.unique() == pytest.approx([aucs[number]])
+        assert aucs[number] >= (0.75 if number == 7 else 0.55)
+
+
+def test_tuning_refuses_to_look_at_the_test_year(spark, folders):
+    with pytest.raises(ValueError, match="overlap"):
+        volatility_forest_tuning(spark, folders["flat"], validation_years=[2021, 2022])
 
 
 @pytest.mark.parametrize("market", MARKETS)
@@ -128,20 +177,31 @@ def test_walk_forward_sees_only_the_past(runs, market):
     assert_same_rows(runs("stress_logistic_walk_forward", market).table, expected, tolerance=1e-7)
 
 
-def test_bins_keep_every_row_and_their_order(spark):
-    rows = spark.range(3200).selectExpr("double(id + 1) AS x", "7D AS flat")
-    bins = fit_bins(rows, ["x", "flat"])
-    cells = bins.collapse(rows)
-    assert_same_rows(cells, [(100.0 * step, 7.0, 100) for step in range(1, 33)])
-    assert_same_rows(bins.snap(cells), cells)
-    unseen = small_table(spark, [(-5, 0), (9999, 9), (None, 7)], "x double, flat double")
-    assert_same_rows(bins.snap(unseen), [(100.0, 7.0), (3200.0, 7.0), (None, 7.0)])
+def test_the_training_sample_is_bounded_fair_and_blind_to_partitioning(spark):
+    def drawn(partitions, max_rows):
+        rows = spark.range(0, 9000, numPartitions=partitions).selectExpr("id div 3 AS x")
+        return sorted(bounded_sample(rows, 9000, max_rows, seed=1).collect())
+
+    assert drawn(1, 9000) == [(x, 3) for x in range(3000)]
+    assert drawn(1, 600) == drawn(5, 600)
+    assert 300 < len(drawn(1, 600)) <= 600
+    assert np.mean([row.x for row in drawn(1, 600)]) == pytest.approx(1500, abs=200)
+
+
+def test_a_bound_on_training_leaves_every_test_quote_scored(spark, runs, folders):
+    forest = ForestSettings(trees=30, depth=10, max_training_rows=1500)
+    rows = stress_forest_predictions(spark, folders["sample"], forest=forest).toPandas()
+    examples = runs.sql(features_sql.STRESS_MODEL_INPUTS).to_pandas()
+    assert (examples.split_name == "train").sum() > 4 * forest.max_training_rows
+    assert Counter(rows.quote_date) == Counter(in_2022(examples).quote_date)
+    assert pairwise_auc(rows.probability, rows.high_stress) >= 0.65
 
 
-def test_a_forest_follows_the_weights(spark):
-    rows = [(0.0, 1, 99), (0.0, 0, 1), (1.0, 1, 1), (1.0, 0, 99)] * 20
-    train = materialize(small_table(spark, rows, "x double, y int, n long"))
-    forest = fit_forest(train, ["x"], "y", ForestSettings(trees=10, depth=2, seed=1), "n")
+def test_a_forest_weighs_equal_examples_by_their_number(spark):
+    cells = [(0.0, 1, 99), (0.0, 0, 1), (1.0, 1, 1), (1.0, 0, 99)]
+    rows = [(x + step * 1e-9, y) for x, y, n in cells for step in range(200) for _ in range(n)]
+    train = small_table(spark, rows, "x double, y int")
+    forest = fit_forest(train, ["x"], "y", ForestSettings(trees=10, depth=1, seed=1))
     scored = forest.score(small_table(spark, [[0.0], [1.0], [None]], "x double"))
     assert_same_rows(
         scored.selectExpr("x", "prediction", "probability", "raw_score / 10"),

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chainmood.execution import materialize, small_table
 from chainmood.models import regimes
@@ -71,6 +72,7 @@ def test_sweep_figures_follow_from_its_centres(runs, market):
     z, unscaled = brute_force.z_scores(quotes), quotes[list(INDICATORS)].to_numpy()
     sweep = runs("regime_k_sweep", market).rows.sort_values("k")
     assert list(sweep.k) == list(range(2, 11))
+    assert sweep.wcss.is_monotonic_decreasing
     for row in sweep.itertuples():
         distances = brute_force.squared_distances(z, np.stack(row.centers))
         groups = distances.argmin(axis=1)
@@ -81,6 +83,15 @@ def test_sweep_figures_follow_from_its_centres(runs, market):
     assert list(sweep.k[sweep.is_best]) == [sweep.k[sweep.silhouette.idxmax()]]
 
 
+def test_the_cost_never_rises_with_k_beside_a_heavy_day(spark):
+    draw = random.Random(8)
+    even = as_days(spark, [[draw.expovariate(1) ** 2 for _ in range(3)] for _ in range(120)])
+    heavy = F.expr("IF(quote_date = DATE '2020-01-09', 5000, quote_count)")
+    days = materialize(even.withColumn("quote_count", heavy))
+    costs = [row.wcss for row in regimes.sweep_regimes(days).orderBy("k").collect()]
+    assert costs == sorted(set(costs), reverse=True)
+
+
 def test_sweep_of_one_point_or_none(runs):
     assert runs("regime_k_sweep", "empty").rows.empty
     one_cluster = [(k, [[0.0] * 3], 0.0, None, False) for k in range(2, 11)]
