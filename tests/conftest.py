@@ -7,7 +7,7 @@ import pytest
 
 from chainmood.session import build_session
 from tests import markets
-from tests.support import JobRuns, write_tables
+from tests.support import JobRuns, recorded_plans, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,17 +44,27 @@ def any_partitioning(request, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": str(merge).lower()})
 
 
+class Folders(dict):
+    """Looks for the sample tables only when a test asks for them."""
+
+    def __missing__(self, name):
+        if name != "sample":
+            raise KeyError(name)
+        if "TEST_DATA_DIR" not in os.environ:
+            raise LookupError("Set TEST_DATA_DIR to the folder that holds the sample tables")
+        return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Data folders by name: the sample tables, and markets that the tests build."""
     built = {"odd": markets.odd_market(), "flat": markets.flat_market(), "empty": {}}
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        **{name: write_tables(tmp_path_factory.mktemp(name), **built[name]) for name in built},
-    }
+    return Folders(
+        {name: write_tables(tmp_path_factory.mktemp(name), **built[name]) for name in built}
+    )
 
 
 @pytest.fixture(scope="session")
 def runs(spark, folders, tmp_path_factory):
-    with ThreadPoolExecutor(6) as pool:
-        yield JobRuns(spark, folders, tmp_path_factory.mktemp("outputs"), pool)
+    with recorded_plans() as plans, ThreadPoolExecutor(6) as pool:
+        yield JobRuns(spark, folders, tmp_path_factory.mktemp("outputs"), pool, plans)

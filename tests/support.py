@@ -3,20 +3,26 @@
 import csv
 import inspect
 import math
+from collections import defaultdict
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 from typing import NamedTuple
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chainmood.cli import jobs
 from chainmood.schema import QUOTE_SCHEMA
 from chainmood.sources.tables import TABLE_SCHEMAS, table_path
 
+RUN_SETTING = "chainmood.tests.run"
+
 
 def arrow_table(rows, schema):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
@@ -124,9 +130,35 @@ def pairwise_auc(scores, labels):
     return float(np.mean(wins))
 
 
+@contextmanager
+def recorded_plans():
+    """Note the plan of all that is collected, saved or written, by the session's run name."""
+    plans = defaultdict(list)
+
+    def recording(action):
+        def record(rows, *arguments, **options):
+            if run := rows.sparkSession.conf.get(RUN_SETTING, None):
+                plans[run].append(physical_plan(rows))
+            return action(rows, *arguments, **options)
+
+        return record
+
+    names = ("checkpoint", "collect", "count", "isEmpty", "toArrow")
+    actions = {name: recording(getattr(DataFrame, name)) for name in names}
+    with mock.patch.multiple(DataFrame, write=property(recording(DataFrame.write.fget)), **actions):
+        yield plans
+
+
+def slow_operators(plans):
+    """The operators in some plans that pair all rows or leave the JVM."""
+    slow = ("CartesianProduct", "NestedLoopJoin", "Python", "InPandas", "InArrow")
+    return {name for name in slow if any(name in plan for plan in plans)}
+
+
 class Run(NamedTuple):
     table: pa.Table
     plan: str
+    all_plans: list[str]
     output: Path
 
     @property
@@ -137,14 +169,14 @@ class Run(NamedTuple):
 class JobRuns:
     """Runs each job once per data folder, however many tests look at its result."""
 
-    def __init__(self, spark, folders, outputs, pool):
+    def __init__(self, spark, folders, outputs, pool, plans):
         self._spark, self._folders, self._outputs, self._pool = spark, folders, outputs, pool
-        self._started = {}
+        self._plans, self._started = plans, {}
 
     def start(self, job, market):
         """Begin a run in the background. Small jobs leave most cores idle, so several overlap."""
         if (job, market) not in self._started:
-            self._started[job, market] = self._pool.submit(self._run, job, market)
+            self._started[job, market] = self._pool.submit(self.run, jobs()[job], market)
         return self._started[job, market]
 
     def __call__(self, job, market="sample"):
@@ -153,8 +185,15 @@ class JobRuns:
     def sql(self, query, market="sample"):
         return run_sql(self._folders[market], query)
 
-    def _run(self, name, market):
-        job, output = jobs()[name], self._outputs / market
+    def run(self, job, market):
+        """Run any function of a session and a data folder, in a session of its own."""
+        name, session = job.__name__, self._spark.newSession()
+        data_dir, output = self._folders[market], self._outputs / market
+        if name.endswith("_from_export"):
+            jobs()["enriched_quotes_export"](session, data_dir, f"{output}/for_{name}")
+            data_dir = f"{output}/for_{name}/enriched_quotes_export"
+        session.conf.set(RUN_SETTING, f"{name} on {market}")
         options = {"output": str(output)} if "output" in inspect.signature(job).parameters else {}
-        result = job(self._spark.newSession(), self._folders[market], **options)
-        return Run(result.toArrow(), physical_plan(result), output / name)
+        result = job(session, data_dir, **options)
+        table, plans = result.toArrow(), self._plans[f"{name} on {market}"]
+        return Run(table, physical_plan(result), plans, output / name)

@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from chainmood.cli import jobs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, slow_operators
 
 MARKETS = ["sample", "odd", "flat", "empty"]
 
@@ -31,10 +31,7 @@ def start_selected_runs(request, runs):
 @pytest.mark.parametrize("job", jobs())
 @pytest.mark.parametrize("market", MARKETS)
 def test_job_runs_in_the_jvm_without_pairing_all_rows(runs, job, market):
-    plan = runs(job, market).plan
-    assert "CartesianProduct" not in plan
-    assert "NestedLoopJoin" not in plan
-    assert "Python" not in plan
+    assert not slow_operators(runs(job, market).all_plans)
 
 
 @pytest.mark.parametrize("job", STATED)

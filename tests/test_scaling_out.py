@@ -12,7 +12,7 @@ from chainmood.operators.joins import lookup_join, repeat_rows, size_in_bytes
 from chainmood.operators.sentiment import SENTIMENT_INPUTS, daily_sentiment, daily_sentiment_at
 from chainmood.plans.inputs import load_quotes
 from tests.markets import quote
-from tests.support import assert_same_rows, physical_plan, write_tables
+from tests.support import assert_same_rows, physical_plan, slow_operators, write_tables
 
 
 def shuffles(plan):
@@ -39,9 +39,20 @@ def test_quotes_get_their_days_values_without_a_shuffle(runs, job):
     assert shuffles(runs(job, "odd").plan) == 0
 
 
+def test_a_cross_join_before_a_checkpoint_is_noticed(runs):
+    def pair_all_quotes(spark, data_dir):
+        days = load_quotes(spark, data_dir).select("quote_date")
+        return materialize(days.crossJoin(days.toDF("other_date")))
+
+    run = runs.run(pair_all_quotes, "flat")
+    assert not slow_operators([run.plan])
+    assert slow_operators(run.all_plans)
+
+
 def test_text_counts_towards_the_size_of_a_lookup(spark):
     names = small_table(spark, [(1, "x" * 1000), (2, None)], "id long, name string")
     assert size_in_bytes(names) == 1000 + 2 * 24
+    assert size_in_bytes(names.select(F.struct("*").alias("both"))) == 1000 + 2 * (24 + 16)
 
 
 @pytest.mark.parametrize("how", ["left", "left_anti"])
