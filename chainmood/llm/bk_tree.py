@@ -46,7 +46,7 @@ class BKForest(NamedTuple):
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Bounded batches of queries and the nodes of their bucket's tree within the radius.
 
-        By the triangle inequality, only edges within `radius` of a node's own distance are followed.
+        By the triangle inequality, only edges within `radius` of a node's distance are followed.
         """
         roots = np.minimum(np.searchsorted(self.buckets, buckets), len(self.buckets) - 1)
         queries = np.flatnonzero(self.buckets[roots] == buckets)

@@ -61,7 +61,7 @@ def _contractions(links: DataFrame, links_per_task: int) -> Iterator[DataFrame]:
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For links between the long columns `node` and `root`, each `node` with its component's `root`.
+    """For links between the longs `node` and `root`, each `node` with its component's `root`.
 
     Links are dealt out by their own hash, so a hub burdens no single task. Each task contracts its
     share; a node that got several roots links those in the next, smaller graph. Roots are drawn

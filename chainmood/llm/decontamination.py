@@ -90,7 +90,7 @@ class SeedIndex:
         self._places = Ragged(starts.values[rare][order], np.append(firsts, len(order)))
 
     def _candidates(self, docs: Ragged) -> Iterator[np.ndarray]:
-        """Distinct columns of item, document and band: where the item would start, in item lengths."""
+        """Distinct columns of item, document and band: the item's start, in item lengths."""
         starts = docs.windows(self._settings.seed_words).values
         hits, seeds = self._seeds.find(span_hashes(docs.values, starts, self._settings.seed_words))
         uses = self._places.sizes[seeds]
@@ -128,9 +128,10 @@ class SeedIndex:
         return [column[leaked] for column in columns]
 
 
-def _block_leaks(docs: DataFrame, block: pa.Table, settings: Sensitivity, id_type: str) -> DataFrame:
-    item_ids = block["item_id"].combine_chunks()
-    items = Words.folded(block["text"].combine_chunks()).hashes()
+def _block_leaks(docs: DataFrame, block: DataFrame, settings: Sensitivity) -> DataFrame:
+    fetched, id_type = block.toArrow(), block.schema["item_id"].dataType.simpleString()
+    item_ids = fetched["item_id"].combine_chunks()
+    items = Words.folded(fetched["text"].combine_chunks()).hashes()
     index = SeedIndex(items, _word_surprise(docs, items.values), settings)
 
     def search(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -155,11 +156,11 @@ def find_leaks(
     settings: Sensitivity = Sensitivity(),
     block_bytes: int = 8 * 2**20,
 ) -> DataFrame:
-    """One row for each document and item (`item_id`, `text`) that it leaks, with the best alignment.
+    """A row for each document and item (`item_id`, `text`) that it leaks, with the best alignment.
 
     Columns: `doc_id`, `text_hash`, `item_id`, `score`, `similarity` (1 for a whole copy), and the
-    passage as `start_word` and `end_word`; of equal alignments, the last. Words are lower-cased runs
-    of letters and digits. Null texts match nothing, and equal items count once, by their least id.
+    passage as `start_word` and `end_word`; of equal alignments, the last. Words are lower-cased
+    runs of letters and digits. Null texts match nothing. Equal items count once, by their least id.
 
     The benchmark is measured and sent to the executors in blocks of about `block_bytes`. Each block
     takes two map-only passes over all documents: one to count its words and one to search.
@@ -171,13 +172,11 @@ def find_leaks(
     )
     count = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     blocks = (items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == n) for n in range(count))
-    id_type = items.schema["item_id"].dataType.simpleString()
-    leaks = [_block_leaks(docs, block.toArrow(), settings, id_type) for block in blocks]
-    return reduce(DataFrame.union, leaks)
+    return reduce(DataFrame.union, [_block_leaks(docs, block, settings) for block in blocks])
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """Add `contaminated`, `n_leaks`, and the highest-scoring of the document's `find_leaks`, if any.
+    """Add `contaminated`, `n_leaks`, and the document's highest-scoring row of `find_leaks`.
 
     Of equal leaks, the one with the greatest item id is shown.
     """
@@ -190,6 +189,9 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
         .select(key, "n_leaks", "best.*")
     )
     kept = [named(name) for name in other_columns(docs, ["contaminated", *LEAK_COLUMNS])]
-    marked = lookup_join(docs.select(*kept, row_key().alias(key)), materialize(leaky), [key], "left")
-    flagged = marked.select(*kept, F.col("n_leaks").isNotNull().alias("contaminated"), *LEAK_COLUMNS)
-    return flagged.withColumn("n_leaks", F.coalesce("n_leaks", F.lit(0)))
+    keyed = docs.select(*kept, row_key().alias(key))
+    return (
+        lookup_join(keyed, materialize(leaky), [key], "left")
+        .withColumn("n_leaks", F.coalesce("n_leaks", F.lit(0)))
+        .select(*kept, (F.col("n_leaks") > 0).alias("contaminated"), *LEAK_COLUMNS)
+    )

@@ -11,7 +11,7 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of `documents`, `labels`, `benchmark` and `pages`, with whatever columns it has."""
+    """A table such as `documents`, `labels`, `benchmark` or `pages`, with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -14,16 +14,7 @@ from chainmood.llm.simhash import near_duplicate_groups
 from chainmood.llm.substring_dedup import remove_repeated_passages
 from chainmood.llm.toxicity import CUE_WORDS, score_toxicity, train_toxicity_chain
 from chainmood.llm.training import held_out
-from chainmood.llm.url_filter import UrlRule, filter_urls, train_url_model
-
-# The crawl policy: sites and sections that are allowed or blocked whatever the model says.
-URL_RULES = (
-    UrlRule("allow", "org", "/"),
-    UrlRule("block", "example.org", "/es/"),
-    UrlRule("block", "example.org", "/en/1"),
-    UrlRule("allow", "com", "/fr/"),
-    UrlRule("block", "com", "/de/"),
-)
+from chainmood.llm.url_filter import judge_pages
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str | Column) -> DataFrame:
@@ -105,10 +96,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_contaminated(_documents(spark, data_dir), benchmark).drop("text")
 
 
-def url_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
-    """Whether each page is allowed, by the crawl policy or else a model of the labelled URLs."""
-    model = train_url_model(labelled_urls)
-    return filter_urls(pages.select("page_id", "url"), URL_RULES, model).drop("url")
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of `pages` is allowed, by the crawl policy or else a model of `url_labels`."""
+    pages, labels = (read_corpus_table(spark, data_dir, name) for name in ("pages", "url_labels"))
+    return judge_pages(pages, labels)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

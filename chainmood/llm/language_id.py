@@ -103,7 +103,8 @@ def train_language_filters(
     words[filled["language"].to_numpy(), filled["word"].to_numpy()] = filled["bits"].to_numpy()
     slices = np.zeros(((len(totals) + 7) // 8, 2**slot_bits), np.uint8)
     for language, row in enumerate(words):
-        slices[language // 8] |= np.unpackbits(row.view(np.uint8), bitorder="little") << language % 8
+        bits = np.unpackbits(row.view(np.uint8), bitorder="little")
+        slices[language // 8] |= bits << language % 8
     fill = np.bitwise_count(words.view(np.uint64)).sum(axis=1) / 2**slot_bits
     return LanguageFilters(tuple(totals), slices, fill**PROBES)
 

@@ -15,6 +15,7 @@ CHARACTER_MAP, DUMMY_PREFIX, SQUEEZE_WHITESPACE = 2, 3, 4
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNIGRAM, BPE = 1, 2
 UNKNOWN_SURFACE = " ⁇ "
+FIXED_WIRE_SIZES = {1: 8, 5: 4}
 
 
 def _varint(data: bytes, place: int) -> tuple[int, int]:
@@ -32,7 +33,8 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         if tag & 7 == 0:
             value, place = _varint(message, place)
         else:
-            size, place = _varint(message, place) if tag & 7 == 2 else ({1: 8, 5: 4}[tag & 7], place)
+            if (size := FIXED_WIRE_SIZES.get(tag & 7)) is None:
+                size, place = _varint(message, place)
             value, place = message[place : place + size], place + size
         yield tag >> 3, value
 
@@ -72,7 +74,7 @@ class PieceModel:
         needs = {
             "the BPE or unigram algorithm": model.algorithm in (BPE, UNIGRAM),
             "byte fallback": model.kinds.count(BYTE) == 256,
-            "no user-defined or unused pieces": set(model.kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE},
+            "no user-defined pieces": set(model.kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE},
             "a piece for each character of its pieces": set("".join(known)) <= known.keys(),
             "no character normalization": not normalizer.get(CHARACTER_MAP),
             "whitespace kept as it is": not normalizer.get(SQUEEZE_WHITESPACE, True),

@@ -203,8 +203,12 @@ def judge(measured: DataFrame, calibration: Calibration) -> DataFrame:
     keyed = measured.withColumn(key, _stratum(calibration.stratum_column))
     worst = _worst_rule(calibration.levels)
     failed = F.when(F.col("base_failed"), "base").when(worst.excess > F.col(slack), worst.rule)
-    verdicts = {"kept": failed.isNull(), "failed_rule": failed, "false_rejection_bound": F.col(bound)}
-    return lookup_join(keyed, strata, [key], "left").withColumns(verdicts).drop(key, slack, bound)
+    return (
+        lookup_join(keyed, strata, [key], "left")
+        .withColumns({"kept": failed.isNull(), "failed_rule": failed})
+        .withColumn("false_rejection_bound", F.col(bound))
+        .drop(key, slack, bound)
+    )
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:

@@ -17,7 +17,9 @@ from chainmood.llm.columns import let, with_fields
 
 # Known shapes: a value assigned to a telling name, a cloud access key id, and a long hex string.
 BASE_KINDS = ("assign", "access", "hex")
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 MIN_ASSIGNED_LENGTH = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_STRING = "[0-9a-f]{24,}"
@@ -45,7 +47,7 @@ CHARACTER_CLASSES = (
 
 # Tokens that look random but aren't secrets. A pattern must match the whole token.
 ALLOW_LIST = (
-    r"[/_+-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?:[/_+-]++|$))++",  # words, numbers, slugs, paths
+    r"[/_+-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?:[/_+-]++|$))++",  # words, numbers and paths
     r"[a-z]*+(?:[A-Z][a-z]{2,}+)++",  # camel-case names
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",  # UUIDs
     r"(?i).*(?:example|placeholder|changeme|xxxxxx|abcdefgh|01234567).*",  # stand-ins, alphabets
@@ -56,13 +58,15 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
     """The running sums or maxima of an array, in log n passes instead of n copies of it."""
 
     def widen(totals: Column, power: Column) -> Column:
-        stride = F.pow(2, power).cast("int")
-        return F.transform(
-            totals, lambda total, place: combine(total, F.nvl(F.get(totals, place - stride), F.lit(0)))
-        )
+        def with_earlier(total: Column, place: Column) -> Column:
+            earlier = place - F.pow(2, power).cast("int")
+            return F.when(earlier >= 0, combine(total, totals[earlier])).otherwise(total)
+
+        return F.transform(totals, with_earlier)
 
     def scan(values: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, widen)
+        powers = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
+        return F.aggregate(powers, values, widen)
 
     return let(numbers, scan)
 

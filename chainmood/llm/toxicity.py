@@ -56,7 +56,8 @@ class WordCounts:
         """Without the other texts."""
         kept = chosen[self.rows]
         rows = (np.cumsum(chosen, dtype=np.int32) - 1)[self.rows[kept]]
-        return WordCounts(rows, self.words[kept], self.counts[kept], self.lengths[chosen], self.size)
+        cells = rows, self.words[kept], self.counts[kept]
+        return WordCounts(*cells, self.lengths[chosen], self.size)
 
     def design(self, chosen: np.ndarray, earlier: np.ndarray) -> Design:
         """The chosen words' counts, followed by the earlier categories' probabilities.
@@ -130,7 +131,9 @@ def _telling_words(texts: WordCounts, labels: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def out_of_fold(texts: WordCounts, earlier: np.ndarray, labels: np.ndarray, folds: int) -> np.ndarray:
+def out_of_fold(
+    texts: WordCounts, earlier: np.ndarray, labels: np.ndarray, folds: int
+) -> np.ndarray:
     """Each text's probability from a link that was chosen and fitted without its fold."""
     predictions = np.zeros(len(labels))
     for fold in range(folds):
@@ -141,8 +144,11 @@ def out_of_fold(texts: WordCounts, earlier: np.ndarray, labels: np.ndarray, fold
 
 
 def _hashed_parts(sample: pa.Table) -> list[Ragged]:
-    parts = (part for batch in sample.to_batches() for part in bounded(batch, "text", PORTION_BYTES))
-    return [_word_hashes(part["text"]) for part in parts] or [_word_hashes(pa.nulls(0, pa.string()))]
+    return [
+        _word_hashes(part["text"])
+        for batch in sample.to_batches()
+        for part in bounded(batch, "text", PORTION_BYTES)
+    ] or [_word_hashes(pa.array([], pa.string()))]
 
 
 def _without_near_copies(sample: pa.Table) -> pa.Table:
@@ -151,7 +157,8 @@ def _without_near_copies(sample: pa.Table) -> pa.Table:
     for part in _hashed_parts(sample):
         starts = part.windows(SHINGLE_WORDS)
         shingles = Ragged(span_hashes(part.values, starts.values, SHINGLE_WORDS), starts.offsets)
-        keys += [shingles[n].min() if size else part[n].sum() for n, size in enumerate(starts.sizes)]
+        for row, count in enumerate(shingles.sizes):
+            keys.append(shingles[row].min() if count else part[row].sum())
     return sample.take(np.sort(np.unique(keys, return_index=True)[1]))
 
 

@@ -45,8 +45,9 @@ def labelled_sample(
         .agg(F.min(F.struct("doc_id", "marks")).alias("first"))
         .orderBy("text_hash")
         .limit(max_rows)
-        .select("text_hash", "first.*", F.sum("size").over(Window.orderBy("text_hash")).alias("sum"))
-        .where(F.col("sum") <= max_bytes)
+        .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy("text_hash")))
+        .where(F.col("bytes_so_far") <= max_bytes)
+        .select("text_hash", "first.*")
         .select(row_key("text_hash").alias("key"), "marks")
     )
     texts = docs.select(row_key().alias("key"), F.make_valid_utf8("text").alias("text"))

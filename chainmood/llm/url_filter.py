@@ -29,6 +29,16 @@ class UrlRule:
     path: str
 
 
+# The default crawl policy: sites and sections that are allowed or blocked whatever the model says.
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """A weight per hash bucket, and the intercept, of the log-odds that a URL should be blocked."""
@@ -121,7 +131,7 @@ def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
 def filter_urls(
     urls: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
-    """Add `host`, `path`, the `rule` that fits or null, the `verdict` and the model's `block_score`.
+    """Add `host`, `path`, the `rule` that fits or null, the `verdict` and the `block_score`.
 
     The longest fitting rule decides; on a tie the longer host, and then "block". Without one, a URL
     is blocked if its score lies above `threshold`. Null and malformed URLs are scored as empty.
@@ -130,3 +140,11 @@ def filter_urls(
     scored = with_fields(ruled, F.struct(_block_score(model).alias("block_score")))
     by_model = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))
+
+
+def judge_pages(
+    pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule] = URL_RULES
+) -> DataFrame:
+    """Train on labelled URLs, and give each `page_id` the columns of `filter_urls`."""
+    urls = pages.select("page_id", "url")
+    return filter_urls(urls, rules, train_url_model(labelled)).drop("url")

@@ -8,7 +8,9 @@ import numpy as np
 import xxhash
 
 SECRET_SHAPES = {
-    "assign": r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    ),
     "access": "AKIA[A-Z0-9]+",
     "hex": "[0-9a-f]+",
 }
@@ -42,7 +44,8 @@ def without_repeats(docs, window):
     for doc_id, text in docs:
         own = words(text)
         runs = windows(own, window) if doc_id is not None else ()
-        gone = {n + k for n, run in enumerate(runs) if first[hash(run)] < doc_id for k in range(window)}
+        known = [start for start, run in enumerate(runs) if first[hash(run)] < doc_id]
+        gone = {start + step for start in known for step in range(window)}
         yield doc_id, len(own), len(gone), " ".join(w for n, w in enumerate(own) if n not in gone)
 
 
@@ -90,6 +93,7 @@ def local_alignment_score(item, passage):
     for word in item:
         above, row = row, [0]
         for n, other in enumerate(passage):
-            row.append(max(0, above[n] + (2 if word == other else -1), above[n + 1] - 1, row[n] - 1))
+            paired = above[n] + (2 if word == other else -1)
+            row.append(max(0, paired, above[n + 1] - 1, row[n] - 1))
         best = max(best, *row)
     return best

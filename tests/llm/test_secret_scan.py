@@ -65,8 +65,8 @@ def test_the_allow_list_suppresses_entropy_findings_only(spark):
     harmless += ["quickBrownFoxJumpsOverLazyDog", RANDOM_TOKEN + "EXAMPLE", "31415926535897932384"]
     assert spans_of(spark, harmless) == [[]] * 5
     assert all(spans_of(spark, harmless[1:], allow_list=()))
-    everything = [*ALLOW_LIST, ".*"]
-    assert spans_of(spark, [RANDOM_TOKEN, HEX_TOKEN], allow_list=everything) == [[], [("hex", 0, 32)]]
+    all_allowed = spans_of(spark, [RANDOM_TOKEN, HEX_TOKEN], allow_list=[*ALLOW_LIST, ".*"])
+    assert all_allowed == [[], [("hex", 0, 32)]]
 
 
 def test_overlapping_secrets_give_one_marker_without_python_or_a_shuffle(spark):
