@@ -23,7 +23,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def _same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run a step with further columns set aside, so that its own can't replace them."""
-    names = [name if name in DOCUMENT_COLUMNS else f"extra_{n}" for n, name in enumerate(docs.columns)]
+    columns = enumerate(docs.columns)
+    names = [name if name in DOCUMENT_COLUMNS else f"extra_{place}" for place, name in columns]
     return step(docs.toDF(*names)).select(names).toDF(*docs.columns)
 
 
