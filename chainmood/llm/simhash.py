@@ -3,12 +3,14 @@
 Two fingerprints within `r` bits agree on all but `r` of any blocks that the 64 bits are cut into.
 Each choice of agreeing blocks gives a fingerprint a bucket, and only its buckets' trees need
 searching. Buckets are packed into cells; a crowded cell is cut into several bounded shards, whose
-members search one another's trees. Tasks report spanning links, never all pairs.
+members search one another's trees. Where that would take too many shards, the crowd is bucketed
+again with finer blocks. Tasks report spanning links, never all pairs.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -56,14 +58,15 @@ def fingerprint(docs: DataFrame, shingle_words: int = 4, keep_text: bool = True)
     return annotate(docs, compute, "fingerprint long", drop=() if keep_text else ["text"])
 
 
-def bucket_masks(count: int, radius: int) -> list[int]:
-    """Masks, as signed longs, of which any two fingerprints within the radius agree under one.
-
-    More fingerprints get more and wider masks, so that buckets stay small.
-    """
+def block_count(count: int, radius: int) -> int:
+    """The fewest blocks that keep the buckets of so many unrelated fingerprints small."""
     needed_bits = math.log2(max(count, 1) / EXPECTED_BUCKET_SIZE)
     choices = range(radius + 1, 2 * radius + 2)
-    blocks = next((n for n in choices if 64 * (n - radius) / n >= needed_bits), choices[-1])
+    return next((n for n in choices if 64 * (n - radius) / n >= needed_bits), choices[-1])
+
+
+def bucket_masks(blocks: int, radius: int) -> list[int]:
+    """Masks, as signed longs, of which any two fingerprints within the radius agree under one."""
     bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
     masks = [sum(agreeing) for agreeing in combinations(bits, blocks - radius)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
@@ -75,19 +78,14 @@ def _build_shard(members: pa.Table) -> pa.Table:
     return members.select(["cell", "shard"])[:1].append_column("tree", tree)
 
 
-def _shard_trees(prints: DataFrame, masks: list[int], nodes: int, shard_size: int) -> DataFrame:
-    """One row per `cell` and `shard`, with the arrays of its forest joined as `tree`."""
+def _entries(prints: DataFrame, masks: list[int], cells: int) -> DataFrame:
+    """Each `fingerprint` with its `bucket` under every mask, and that bucket's `cell`."""
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    entries = (
-        prints.withColumn("mask", F.explode(F.array([F.lit(mask).cast("long") for mask in masks])))
+    return (
+        prints.withColumn("mask", F.explode(F.from_json(F.lit(json.dumps(masks)), "array<long>")))
         .select("fingerprint", bucket.alias("bucket"))
-        .withColumn("cell", F.pmod("bucket", F.lit(2 * nodes // shard_size + 1)))
+        .withColumn("cell", F.pmod("bucket", F.lit(cells)))
     )
-    shards = entries.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    sized = lookup_join(entries, materialize(shards.where("shards > 1")), ["cell"], "left")
-    shard = F.pmod(F.xxhash64("fingerprint"), F.coalesce("shards", F.lit(1)))
-    groups = sized.withColumn("shard", shard).drop("shards").groupBy("cell", "shard")
-    return materialize(groups.applyInArrow(_build_shard, "cell long, shard long, tree array<long>"))
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
@@ -106,23 +104,53 @@ def _search_shards(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[p
                 yield pa.record_batch({"node": prints[linked], "root": prints[sets.roots[linked]]})
 
 
+def _links_within_cells(entries: DataFrame, radius: int, broadcast: bool) -> DataFrame:
+    """Build a tree per shard of each cell, and let each shard search its own and the lower ones."""
+    trees = materialize(
+        entries.withColumn("shard", F.pmod(F.xxhash64("fingerprint"), "shards"))
+        .drop("shards")
+        .groupBy("cell", "shard")
+        .applyInArrow(_build_shard, "cell long, shard long, tree array<long>")
+    )
+    searched = F.explode(F.sequence(F.lit(0), "shard")).alias("shard")
+    return (
+        trees.select("cell", F.col("tree").alias("probes"), searched)
+        .join(trees.hint("broadcast" if broadcast else "merge"), ["cell", "shard"])
+        .select("tree", "probes")
+        .mapInArrow(partial(_search_shards, radius=radius), LINK_SCHEMA)
+    )
+
+
 def hamming_links(
-    prints: DataFrame, radius: int, shard_size: int = 2048, max_broadcast_bytes: int = 8 * 2**20
+    prints: DataFrame,
+    radius: int,
+    shard_size: int = 2048,
+    max_shards: int = 32,
+    max_broadcast_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """Links that connect the distinct values of `fingerprint` as all pairs within `radius` would.
 
-    The shard trees are broadcast if together they fit `max_broadcast_bytes`; otherwise each is
-    shuffled to the shards that search it. The links connect the same fingerprints either way.
+    Members of cells with over `max_shards` shards go on to a pass with finer blocks and a higher
+    limit. Finer blocks leave fewer bits free within a bucket, so with radius 4 the fourth pass
+    has no such cell. Trees are broadcast if together they fit `max_broadcast_bytes`, and otherwise
+    shuffled to the shards that search them. No setting changes what is connected.
     """
-    count = prints.count()
-    masks = bucket_masks(count, radius)
-    nodes = count * len(masks)
-    trees = _shard_trees(prints.select("fingerprint"), masks, nodes, shard_size)
-    searched = F.explode(F.sequence(F.lit(0), "shard")).alias("shard")
-    probes = trees.select("cell", F.col("tree").alias("probes"), searched)
-    strategy = "broadcast" if nodes * BYTES_PER_NODE <= max_broadcast_bytes else "merge"
-    meetings = probes.join(trees.hint(strategy), ["cell", "shard"]).select("tree", "probes")
-    return meetings.mapInArrow(partial(_search_shards, radius=radius), LINK_SCHEMA)
+    passes, blocks = [], 0
+    while True:
+        count = prints.count()
+        blocks = min(max(math.ceil(1.5 * blocks), block_count(count, radius)), 64)
+        masks = bucket_masks(blocks, radius)
+        nodes = count * len(masks)
+        entries = _entries(prints, masks, cells=2 * nodes // shard_size + 1)
+        sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
+        crowded, too_many = materialize(sizes.where("shards > 1")), F.col("shards") > max_shards
+        entries = lookup_join(entries, crowded, ["cell"], "left").fillna(1, ["shards"])
+        small = nodes * BYTES_PER_NODE <= max_broadcast_bytes
+        passes.append(_links_within_cells(entries.where(~too_many), radius, broadcast=small))
+        if crowded.where(too_many).isEmpty():
+            return reduce(DataFrame.union, passes)
+        prints = materialize(entries.where(too_many).select("fingerprint").distinct())
+        max_shards *= 8
 
 
 def near_duplicate_groups(

@@ -8,6 +8,7 @@ import pytest
 from chainmood.execution import small_table
 from chainmood.llm.components import connected_components
 from chainmood.llm.simhash import (
+    block_count,
     bucket_masks,
     drop_near_duplicates,
     hamming_links,
@@ -84,22 +85,23 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, [(7, text, "a"), (7, other, None), (None, third, "c")])
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
-def test_a_crowd_of_near_copies_is_split_without_losing_links(spark, max_broadcast_bytes):
+@pytest.mark.parametrize(("max_shards", "max_bytes", "passes"), [(2, 0, 2), (32, 2**20, 1)])
+def test_a_crowd_of_near_copies_is_split_without_losing_links(spark, max_shards, max_bytes, passes):
     draw = np.random.default_rng(2)
     crowd = np.packbits(draw.random((500, 64)) < 0.06).view(np.uint64)
     loners = draw.integers(0, 2**64, 300, np.uint64)
     prints = np.unique(np.concatenate((crowd, ~crowd[:50], loners)))
     table = small_table(spark, prints.view(np.int64)[:, None].tolist(), "fingerprint long")
-    links = hamming_links(table, 4, shard_size=64, max_broadcast_bytes=max_broadcast_bytes)
+    links = hamming_links(table, 4, 64, max_shards, max_bytes)
     pairs = np.array(links.collect()).view(np.uint64).tolist()
     assert plain.components(prints.tolist(), pairs) == plain.hamming_components(prints.tolist(), 4)
-    assert ("BroadcastHashJoin" in physical_plan(links)) == bool(max_broadcast_bytes)
+    plan = physical_plan(links).split("== Initial Plan ==")[0]
+    assert ("BroadcastHashJoin" in plan, plan.count("MapInArrow")) == (max_bytes > 0, passes)
 
 
 @pytest.mark.parametrize(("count", "masks"), [(0, 5), (10**6, 5), (10**8, 15), (10**11, 70)])
 def test_any_four_flipped_bits_spare_one_mask(count, masks):
-    found, draw = bucket_masks(count, 4), random.Random(3)
+    found, draw = bucket_masks(block_count(count, 4), 4), random.Random(3)
     assert len(found) == masks
     for _ in range(2000):
         flipped = sum(1 << bit for bit in draw.sample(range(64), 4))
