@@ -136,7 +136,7 @@ class SentimentStore:
 
     def _start(self, history: DataFrame) -> dict:
         threshold = size_threshold(history)
-        days = daily_sentiment_at(history, threshold)
+        days = materialize(daily_sentiment_at(history, threshold))
         self._days.replace(days.withColumn("status", F.lit("untouched")))
         return {"size_threshold": threshold}
 
