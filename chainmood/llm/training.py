@@ -36,10 +36,11 @@ def labelled_sample(
 
     Texts are taken in the order of `draw`, a hash of the text, so the sample doesn't depend on the
     partitioning and a much-copied text counts once. Only ids and sizes are shuffled to choose them.
+    A text that would fill over a quarter of the bytes is passed over, lest it crowd out the rest.
     """
     sizes = docs.select("doc_id", text_hash(), F.octet_length("text").alias("size"))
     chosen = (
-        sizes.where(F.col("size") <= max_bytes)
+        sizes.where(F.col("size") <= max_bytes // 4)
         .join(agreed_labels(labels, names), "doc_id")
         .groupBy("text_hash", "size")
         .agg(F.min(F.struct("doc_id", "marks")).alias("first"))

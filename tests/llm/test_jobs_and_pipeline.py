@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
+from chainmood import cli
 from chainmood.execution import concurrently, small_table
 from chainmood.llm import jobs, jobs_sql
 from chainmood.sources.tables import table_path
@@ -118,6 +119,16 @@ def test_the_documents_that_quote_the_benchmark_are_flagged(beside_input, folder
     assert list(rows.contaminated) == quoting
 
 
+def test_the_command_line_judges_pages_by_a_table_of_labelled_urls(spark, tmp_path):
+    urls = [f"https://{site}.example/{page}" for page in range(20) for site in ("news", "casino")]
+    table = pd.DataFrame({"page_id": range(40), "url": urls, "blocked": [False, True] * 20})
+    table[:30].to_parquet(table_path(tmp_path, "url_labels"))
+    table[30:].to_parquet(table_path(tmp_path, "pages"))
+    cli.main(["url_verdicts", str(tmp_path), "--save", f"{tmp_path}/out"], modules=[jobs])
+    verdicts = spark.read.parquet(f"{tmp_path}/out").select("page_id", "verdict")
+    assert_same_rows(verdicts, zip(range(30, 40), ["allow", "block"] * 5))
+
+
 def write_corpus(spark, folder, rows, items):
     more = ", lang string, source string, n_chars long, kept string, secrets string"
     full = [(doc_id, text, None, None, len(text or ""), "mine", "mine") for doc_id, text in rows]
