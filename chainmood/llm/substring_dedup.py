@@ -7,19 +7,20 @@ Searching every document in every shard would be quadratic, so shards are made b
    passages that each have one route. Routes that a single document uses can match nothing.
 2. Equal passages are merged, however many copies exist, and each distinct one goes to the shard
    of its route. A route with very many distinct passages, such as boilerplate in ever new
-   surroundings, is split: its windows are routed one by one, by their own hashes.
+   surroundings, is split: its frequent windows stay, and the others go by their own hashes.
 3. Each shard builds an FM-index and streams its passages through it. Matching statistics against
    documents with smaller ids give the intervals to remove.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmood.execution import materialize
@@ -30,7 +31,8 @@ from chainmood.llm.fm_index import FMIndex
 from chainmood.llm.words import Words, encoded
 
 ANCHOR_WORDS = 10
-MAX_SPLIT_ROUTES = 1_000_000
+MAX_BUSY_KEYS = 1_000_000
+NO_HASHES = HashSet(np.empty(0, np.uint64))
 PASSAGE_FIELDS = {"route": "long", "digest": "long", "start": "int", "size": "int"}
 MATCH_SCHEMA = "route long, digest long, owner long, for_owner boolean, skip long, length long"
 RESULT_SCHEMA = (
@@ -46,15 +48,32 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _cut(texts: pa.Array, window: int, split_routes: HashSet) -> Columns:
-    """Per text, the `PASSAGE_FIELDS` of its passages, which hold at most `window` windows each."""
-    words = Words(texts).hashes()
-    windows, anchor = words.windows(window), min(ANCHOR_WORDS, window)
-    anchors = span_hashes(words.values, np.arange(len(words.values) - anchor + 1), anchor)
-    routes = _sliding_minimum(anchors, window - anchor + 1)[windows.values]
-    if len(split := split_routes.find(routes)[0]):
-        routes[split] = span_hashes(words.values, windows.values[split], window)
-
+@dataclass(frozen=True)
+class Routing:
+    """Where windows go. The two sets only balance the shards: equal windows meet in any case."""
+
+    window: int
+    crowded_routes: HashSet = NO_HASHES
+    frequent_windows: HashSet = NO_HASHES
+
+    def routes(self, words: Ragged, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The route of the window at each start, and which of them are windows' own hashes."""
+        anchor = min(ANCHOR_WORDS, self.window)
+        anchors = span_hashes(words.values, np.arange(len(words.values) - anchor + 1), anchor)
+        routes = _sliding_minimum(anchors, self.window - anchor + 1)[starts]
+        if len(split := self.crowded_routes.find(routes)[0]):
+            own = span_hashes(words.values, starts[split], self.window)
+            staying = self.frequent_windows.find(own)[0]
+            split = np.delete(split, staying)
+            routes[split] = np.delete(own, staying)
+        return routes, split
+
+
+def _cut(texts: pa.Array, routing: Routing) -> Columns:
+    """Per text, the `PASSAGE_FIELDS` of its passages, which are shorter than two windows."""
+    words, window = Words(texts).hashes(), routing.window
+    windows = words.windows(window)
+    routes, _ = routing.routes(words, windows.values)
     places = ranges(0, windows.sizes)
     runs = np.flatnonzero((places == 0) | (routes != np.roll(routes, 1)))
     firsts = np.flatnonzero(ranges(0, np.diff(runs, append=len(routes))) % window == 0)
@@ -65,33 +84,43 @@ def _cut(texts: pa.Array, window: int, split_routes: HashSet) -> Columns:
     return [Ragged(field, offsets).to_arrow() for field in fields]
 
 
-def _passage_lists(docs: DataFrame, window: int, split_routes: np.ndarray) -> DataFrame:
-    cut = partial(_cut, window=window, split_routes=HashSet(split_routes.view(np.uint64)))
+def _passage_lists(docs: DataFrame, routing: Routing) -> DataFrame:
     schema = ", ".join(f"{name} array<{kind}>" for name, kind in PASSAGE_FIELDS.items())
     identified = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_hash(), "text")
-    return annotate(identified, cut, schema, drop=["text"])
+    return annotate(identified, partial(_cut, routing=routing), schema, drop=["text"])
 
 
 def _one_row_each(lists: DataFrame) -> DataFrame:
     return lists.select("doc_id", "text_hash", F.inline(F.arrays_zip(*PASSAGE_FIELDS)))
 
 
-def _crowded_routes(docs: DataFrame, window: int, route_passages: int) -> np.ndarray:
-    """The routes to split. Any beyond `MAX_SPLIT_ROUTES` are still matched, in larger shards."""
-    crowded = (
-        _one_row_each(_passage_lists(docs, window, np.empty(0, np.int64)))
-        .groupBy("route")
-        .agg(F.count_distinct(F.hash("digest")).alias("passages"))
-        .where(F.col("passages") > route_passages)
-        .orderBy(F.desc("passages"), "route")
-        .limit(MAX_SPLIT_ROUTES)
-    )
-    return crowded.toArrow()["route"].to_numpy()
+def _busiest(rows: DataFrame, key: str, load: Column, least: int) -> HashSet:
+    busy = rows.groupBy(key).agg(load.alias("load")).where(F.col("load") > least)
+    keys = busy.orderBy(F.desc("load"), key).limit(MAX_BUSY_KEYS).toArrow()[key]
+    return HashSet(keys.to_numpy().view(np.uint64))
+
+
+def _balanced_routing(docs: DataFrame, window: int, route_passages: int) -> Routing:
+    """Find the routes with many distinct passages, and their windows that recur within batches."""
+    passages = _one_row_each(_passage_lists(docs, Routing(window)))
+    variety = F.count_distinct(F.hash("digest"))
+    routing = Routing(window, _busiest(passages, "route", variety, route_passages))
+    if not routing.crowded_routes:
+        return routing
+
+    def count_split_windows(batch: pa.RecordBatch) -> Iterator[Columns]:
+        words = Words(batch["text"]).hashes()
+        routes, split = routing.routes(words, words.windows(window).values)
+        hashes, counts = np.unique(routes[split].view(np.int64), return_counts=True)
+        yield hashes[counts > 1], counts[counts > 1]
+
+    counts = map_portions(docs.select("text"), count_split_windows, "window long, n long")
+    return replace(routing, frequent_windows=_busiest(counts, "window", F.sum("n"), route_passages))
 
 
 def _shared_passages(docs: DataFrame, window: int, route_passages: int) -> DataFrame:
     """Every occurrence of a passage whose route more than one document uses."""
-    lists = _passage_lists(docs, window, _crowded_routes(docs, window, route_passages))
+    lists = _passage_lists(docs, _balanced_routing(docs, window, route_passages))
     passages = _one_row_each(materialize(lists))
     users = passages.groupBy("route").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
     return materialize(passages.join(users.where("several"), "route", "left_semi"))
