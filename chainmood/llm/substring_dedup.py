@@ -123,7 +123,9 @@ def _shared_passages(docs: DataFrame, window: int, route_passages: int) -> DataF
     lists = _passage_lists(docs, _balanced_routing(docs, window, route_passages))
     passages = _one_row_each(materialize(lists))
     users = passages.groupBy("route").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    return materialize(passages.join(users.where("several"), "route", "left_semi"))
+    # Saved first, since Spark won't split a hot key of a join that reuses an aggregate's shuffle.
+    shared = materialize(users.where("several").select("route"))
+    return materialize(passages.join(shared, "route", "left_semi"))
 
 
 def _extract(batch: pa.RecordBatch) -> Iterator[Columns]:
