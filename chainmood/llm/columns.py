@@ -45,6 +45,8 @@ def text_hash() -> Column:
 def row_key(hashed: Column | str | None = None) -> Column:
     """A join key for documents that is safe with null and repeated ids: the id and the text's hash.
 
-    Name the hash column for a table that no longer holds the text.
+    Name the hash column for a table that no longer holds the text. The type is always the same, so
+    that two joins of one table can share a shuffle.
     """
-    return F.struct("doc_id", text_hash() if hashed is None else hashed)
+    key = F.struct("doc_id", text_hash() if hashed is None else hashed)
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
