@@ -148,12 +148,12 @@ def _distinct_passages(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     )
     owners = docs.select("doc_id", "text", row_key().alias("key")).join(wanted, "key")
     schema = "route long, digest long, last long, owner long, passage string"
-    return map_portions(owners.select("doc_id", "text", "wanted"), _extract, schema).distinct()
+    return map_portions(owners.select("doc_id", "text", "wanted"), _extract, schema)
 
 
-def _search_shard(shard: pa.Table, window: int) -> pa.Table:
+def _search_shard(shard: pa.RecordBatch, window: int) -> Columns:
     """The maximal matches of each passage, as its owner sees them and as later holders do."""
-    words = pc.ascii_split_whitespace(shard["passage"].combine_chunks())
+    words = pc.ascii_split_whitespace(shard["passage"])
     symbols = pc.add(words.flatten().dictionary_encode().indices, 1)
     passages = pa.ListArray.from_arrays(words.offsets, symbols)
     owners, lasts = shard["owner"].to_numpy(), shard["last"].to_numpy()
@@ -165,14 +165,8 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     longest = index.matching_statistics(queries, np.concatenate((owners, lasts[copied])))
     starts = np.flatnonzero((longest >= window) & (np.roll(longest, 1) <= longest))
     query = queries.rows_at(starts)
-    return pa.table(
-        {
-            **{name: shard[name].take(sources[query]) for name in ("route", "digest", "owner")},
-            "for_owner": query < len(shard),
-            "skip": starts - queries.offsets[query],
-            "length": longest[starts],
-        }
-    )
+    matched = shard.select(["route", "digest", "owner"]).take(sources[query])
+    return [*matched.columns, query < len(shard), starts - queries.offsets[query], longest[starts]]
 
 
 def _repeated_spans(
@@ -180,16 +174,18 @@ def _repeated_spans(
 ) -> DataFrame:
     occurrences = _shared_passages(docs, window, route_passages)
     words = occurrences.agg(F.approx_count_distinct("digest") * F.avg("size")).first()[0] or 1
-
-    def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, window)
-
-    matches = (
+    # A set, because each copy of a repeated row offers the passages that the row owns.
+    shards = (
         _distinct_passages(docs, occurrences)
-        .withColumn("shard", F.pmod("route", F.lit(math.ceil(words / shard_words))))
-        .groupBy("shard")
-        .applyInArrow(search, MATCH_SCHEMA)
+        .groupBy(F.pmod("route", F.lit(math.ceil(words / shard_words))))
+        .agg(F.collect_set(F.struct("*")).alias("members"))
     )
+
+    def search(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for members in batch["members"]:
+            yield _search_shard(pa.RecordBatch.from_struct_array(members.values), window)
+
+    matches = map_portions(shards.select("members"), search, MATCH_SCHEMA, "members")
     start = F.col("start") + F.col("skip")
     return (
         occurrences.join(matches, ["route", "digest"])
