@@ -19,15 +19,21 @@ from chainmood.llm.suffixes import suffix_array
 
 SEPARATOR = 0x110000
 BLOCK_CHARACTERS = 2**18
+LOCKSTEP_CHARACTERS = 64
+PAIR_SLOTS = 1_048_573
 MAX_REMEMBERED_PAIRS = 500_000
 
 
 class Edges(NamedTuple):
-    """Edges by end, longest first; those that end after character `i` start at `offsets[i]`."""
+    """The edges that end in a block of the text, which begins at `start`, by end and longest first.
 
-    offsets: memoryview
-    lengths: memoryview
-    pieces: memoryview
+    Those that end with the block's character `i` begin at `offsets[i]`.
+    """
+
+    start: int
+    offsets: np.ndarray
+    lengths: np.ndarray
+    pieces: np.ndarray
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -51,9 +57,19 @@ class Neighbours(dict):
         self._pieces = model.pieces
         self._scores = {piece: model.scores[n] for piece, n in model.text_pieces().items()}
         self._histories: dict[int, list] = {}
+        self._recent = np.full(PAIR_SLOTS, -1)
+
+    def verdicts(self, keys: np.ndarray) -> np.ndarray:
+        """Many lookups at once, mostly answered by an array of recent `2 * key + verdict`."""
+        entries = self._recent[keys % PAIR_SLOTS]
+        if len(missed := np.flatnonzero(entries >> 1 != keys)):
+            new, which = np.unique(keys[missed], return_inverse=True)
+            self._recent[new % PAIR_SLOTS] = found = 2 * new + [self[key] for key in new.tolist()]
+            entries[missed] = found[which]
+        return (entries & 1).astype(bool)
 
     def _history(self, piece: int) -> list[tuple[float, str, str]]:
-        """Each merge's score, and the outer symbols before it. Empty if they don't make the piece."""
+        """Each merge's score and the outer symbols before it; empty if they miss the piece."""
         if piece not in self._histories:
             symbols, history = list(self._pieces[piece]), []
             while True:
@@ -98,7 +114,7 @@ class Segmenter:
         known = dict(sorted(model.text_pieces().items()))
         self._gap = len(model.pieces)
         self._ids = np.array(list(known.values()))
-        self._lengths = np.array([*map(len, model.pieces), 1])
+        self._lengths = np.array([*map(len, model.pieces), 1], np.int32)
         self._width = max(map(len, known))
         inside = np.arange(self._width) < self._lengths[self._ids, None]
         lowest = np.zeros(inside.shape, np.uint32)
@@ -107,7 +123,7 @@ class Segmenter:
         self._highest = _sort_keys(np.where(inside, lowest, SEPARATOR))
         self._characters = _code_points("".join(piece for piece in known if len(piece) == 1))
         self._byte_ids = np.array(model.byte_ids())
-        self._scores = [*model.scores, 0.0]
+        self._scores = np.array([*model.scores, 0.0])
         self._neighbours = Neighbours(model) if model.algorithm == BPE else None
 
     def segment(self, words: list[str]) -> Ragged:
@@ -115,13 +131,18 @@ class Segmenter:
         ends = np.cumsum([len(word) for word in words], dtype=np.int64)
         text = np.insert(_code_points("".join(words)), ends, SEPARATOR)
         relax = self._most_likely if self._neighbours is None else self._merged
-        last, lengths = relax(self._edges(text)), self._lengths.tolist()
-        path, place = array("q"), len(text)
-        while place:
-            path.append(place)
-            place -= lengths[last[place]]
-        stops = np.array(path)[::-1]
-        return self._spell_gaps(np.array(last)[stops], text[stops - 1])
+        last = np.full(len(text) + 1, self._gap, np.int32)
+        relax(self._edges(text), last)
+        stops = self._path(last)
+        return self._spell_gaps(last[stops], text[stops - 1])
+
+    def _path(self, last: np.ndarray) -> np.ndarray:
+        """Where the chosen pieces end: all places reached back from a gap, in doubling jumps."""
+        jumps = np.maximum(np.arange(len(last), dtype=np.int32) - self._lengths[last], 0)
+        reached = last == self._gap
+        while not reached[further := jumps[reached]].all():
+            reached[further], jumps = True, jumps[jumps]
+        return np.flatnonzero(reached)[1:]
 
     def _edges(self, text: np.ndarray) -> Iterator[Edges]:
         """The lattice, in blocks of bounded size that each get a suffix array of their own."""
@@ -138,35 +159,50 @@ class Segmenter:
             gaps = np.flatnonzero(~np.isin(block, self._characters))
             starts = np.concatenate((suffixes[ranges(firsts, counts)], gaps))
             pieces = np.repeat(np.append(self._ids, self._gap), np.append(counts, len(gaps)))
-            yield self._by_end(starts - context, pieces)
+            yield self._by_end(start, starts - context, pieces)
 
-    def _by_end(self, starts: np.ndarray, pieces: np.ndarray) -> Edges:
-        lengths = self._lengths[pieces]
+    def _by_end(self, block_start: int, starts: np.ndarray, pieces: np.ndarray) -> Edges:
+        lengths = self._lengths[pieces].astype(np.int64)
         packed = np.sort((starts + lengths - 1) << 40 | (self._width - lengths) << 28 | pieces)
         packed = packed[np.searchsorted(packed, 0) :]
         pieces = packed & (2**28 - 1)
         offsets = offsets_of(np.bincount(packed >> 40))
-        return Edges(offsets.data, self._lengths[pieces].data, pieces.data)
-
-    def _merged(self, blocks: Iterator[Edges]) -> array:
-        """BPE: keep the one edge that may follow the piece settled where the edge starts."""
-        last, apart, stride = array("i", [self._gap]), self._neighbours, self._neighbours.stride
-        for offsets, lengths, pieces in blocks:
-            for edge in offsets[:-1]:
-                while not apart[last[-lengths[edge]] * stride + (piece := pieces[edge])]:
+        return Edges(block_start, offsets, self._lengths[pieces], pieces)
+
+    def _merged(self, blocks: Iterator[Edges], last: np.ndarray) -> None:
+        """BPE: keep the one edge that may follow the piece settled where the edge starts.
+
+        All words advance together, a character at a time. Very long ones are finished singly.
+        """
+        apart, stride, settled = self._neighbours, self._neighbours.stride, last.data
+        for start, offsets, lengths, pieces in blocks:
+            gaps = np.flatnonzero(pieces[offsets[:-1]] == self._gap)
+            firsts = np.append(0, gaps + 1)
+            sizes = np.append(gaps, len(offsets) - 1) - firsts
+            for depth in range(min(sizes.max(), LOCKSTEP_CHARACTERS)):
+                places = firsts[sizes > depth] + depth
+                ends, edges = start + places + 1, offsets[places]
+                while len(ends):
+                    last[ends] = tried = pieces[edges]
+                    failed = ~apart.verdicts(last[ends - lengths[edges]] * np.int64(stride) + tried)
+                    ends, edges = ends[failed], edges[failed] + 1
+
+            rest = ranges(firsts + LOCKSTEP_CHARACTERS, np.maximum(sizes - LOCKSTEP_CHARACTERS, 0))
+            length_of, piece_of = lengths.data, pieces.data
+            for end, edge in zip((start + rest + 1).tolist(), offsets[rest].tolist()):
+                while not apart[settled[end - length_of[edge]] * stride + piece_of[edge]]:
                     edge += 1
-                last.append(piece)
-        return last
+                settled[end] = piece_of[edge]
 
-    def _most_likely(self, blocks: Iterator[Edges]) -> array:
+    def _most_likely(self, blocks: Iterator[Edges], last: np.ndarray) -> None:
         """Unigram: keep the edge with the highest total score, and of equal ones the longest."""
-        last, totals = array("i", [self._gap]), array("d", [0])
-        for offsets, lengths, pieces in blocks:
-            for first, stop in pairwise(offsets):
-                offers = [totals[-lengths[n]] + self._scores[pieces[n]] for n in range(first, stop)]
-                totals.append(max(offers))
-                last.append(pieces[first + offers.index(totals[-1])])
-        return last
+        totals = array("d", [0])
+        for _, offsets, lengths, pieces in blocks:
+            length_of, score_of = lengths.data, self._scores[pieces].data
+            for first, stop in pairwise(offsets.tolist()):
+                offers = [totals[-length_of[edge]] + score_of[edge] for edge in range(first, stop)]
+                last[len(totals)] = pieces[first + offers.index(best := max(offers))]
+                totals.append(best)
 
     def _spell_gaps(self, pieces: np.ndarray, characters: np.ndarray) -> Ragged:
         """Cut a path at the separators, and write its other gaps as UTF-8 byte ids."""
