@@ -6,6 +6,7 @@ is the mean of its vectors, and a softmax layer turns that into class probabilit
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ def _features(texts: pa.Array, buckets: int) -> Iterator[Ragged]:
     # A pair is hashed by its difference, so that all doubled words share one vector.
     differences = singles.values[firsts.values] - singles.values[firsts.values + 1]
     pairs = Ragged(mix(differences), firsts.offsets)
-    for hashes in (singles, pairs, *words.character_ngrams(CHARACTER_ORDERS)):
+    for hashes in chain([singles, pairs], words.character_ngrams(CHARACTER_ORDERS)):
         yield Ragged(hashes.values.view(np.int64) & (buckets - 1), hashes.offsets)
 
 

@@ -12,6 +12,7 @@ from chainmood.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges
 WHITESPACE = b" \t\n\x0b\x0c\r"
 SPACE = ord(" ")
 BEYOND_ASCII = bytes(range(128, 256))
+NGRAMS_PER_BLOCK = 2**21
 
 
 def _byte_flags(members: Collection[int]) -> bytes:
@@ -73,20 +74,24 @@ class Words:
         return overlapping[starts] & LOW_BYTES[np.minimum(lengths, 8)]
 
     def character_ngrams(self, orders: Collection[int]) -> Iterator[Ragged]:
-        """For each order, per text, hashes of the n-grams of its words with both ends marked."""
+        """For each order, per text, hashes of the n-grams of its words with both ends marked.
+
+        To bound memory, the orders are given again for each further block of a very long text.
+        """
         spaced = np.where(self._inside, np.frombuffer(self._buffer, np.uint8), np.uint8(SPACE))
         single_spaced = b" " + spaced[1:][self._inside[1:] | self._inside[:-1]].tobytes()
         points = np.frombuffer(single_spaced.decode().encode("utf-32-le"), np.uint32)
         in_word = points != SPACE
         text_starts = np.flatnonzero(~in_word)[self.offsets]
-        starts = np.arange(len(points) - 1)
-        hashes = points[:-1] + np.uint64(GOLDEN)
-        for order in range(1, max(orders) + 1):
-            if order > 2:
-                going_on = np.flatnonzero(in_word[order - 2 :].take(starts))
-                starts, hashes = starts.take(going_on), hashes.take(going_on)
-            if order > 1:
-                hashes *= np.uint64(GOLDEN)
-                hashes += points[order - 1 :].take(starts)
-            if order in orders:
-                yield Ragged(mix(hashes), np.searchsorted(starts, text_starts))
+        for first in range(0, len(points), NGRAMS_PER_BLOCK):
+            starts = np.arange(first, min(first + NGRAMS_PER_BLOCK, len(points) - 1))
+            hashes = points.take(starts) + np.uint64(GOLDEN)
+            for order in range(1, max(orders) + 1):
+                if order > 2:
+                    going_on = np.flatnonzero(in_word[order - 2 :].take(starts))
+                    starts, hashes = starts.take(going_on), hashes.take(going_on)
+                if order > 1:
+                    hashes *= np.uint64(GOLDEN)
+                    hashes += points[order - 1 :].take(starts)
+                if order in orders:
+                    yield Ragged(mix(hashes), np.searchsorted(starts, text_starts))

@@ -1,5 +1,7 @@
 """The array code that runs inside tasks, against brute force on random input."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -50,6 +52,16 @@ def test_character_ngrams_stay_within_their_marked_word(batch):
         assert_one_hash_each(hashes, [sum(row, []) for row in rows])
 
 
+def test_blocks_of_a_long_text_lose_no_ngram():
+    def ngrams():
+        parts = list(Words(pa.array(ODD_TEXTS)).character_ngrams([2, 4]))
+        return sorted(pair for part in parts for pair in zip(part.rows(), part.values))
+
+    at_once = ngrams()
+    with mock.patch("chainmood.llm.words.NGRAMS_PER_BLOCK", 37):
+        assert ngrams() == at_once
+
+
 def test_folded_words_ignore_case_and_any_punctuation():
     hashes = Words.folded(pa.array(["“Élan”—it's 42!", "élan it s 42"])).hashes()
     assert list(hashes[0]) == list(hashes[1])
