@@ -4,6 +4,7 @@ from datetime import date
 
 from chainmood.execution import small_table
 from chainmood.models.evaluation import rank_features
+from chainmood.models.regimes import regime_transitions
 from chainmood.operators import audits, phase_reports, sentiment, statistics, trends
 from chainmood.operators.cleaning import clean_quotes
 from chainmood.operators.drift import feature_drift
@@ -146,6 +147,13 @@ def test_features_rank_by_their_distance_from_chance(spark):
     )
 
 
+def test_regime_transitions(spark):
+    assigned = small_table(spark, list(zip(DAYS, [0, 0, 0, 1, 0])), "quote_date date, regime int")
+    assert_same_rows(
+        regime_transitions(assigned), [(0, 0, 2, 2 / 3), (0, 1, 1, 1 / 3), (1, 0, 1, 1.0)]
+    )
+
+
 def test_drift_between_the_years(spark):
     values = {2020: [1, 2], 2021: [2, 4], 2022: [0, 3, 4, 5, 6], 2023: [99]}
     rows = [(date(year, 6, 1), x) for year in values for x in values[year]]
