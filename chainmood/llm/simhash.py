@@ -170,7 +170,8 @@ def near_duplicate_groups(
     roots = connected_components(hamming_links(prints, max_distance, **search_settings))
     members = prints.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = members.groupBy("root").agg(F.min("first").alias("leader"))
+    # Saved first, so that Spark may split the join on a large group's root.
+    leaders = materialize(members.groupBy("root").agg(F.min("first").alias("leader")))
     return rows.join(members.join(leaders, "root"), "fingerprint").select(
         "doc_id",
         "text_hash",
