@@ -208,7 +208,7 @@ class Segmenter:
         """Cut a path at the separators, and write its other gaps as UTF-8 byte ids."""
         separators = characters == SEPARATOR
         unknown = (pieces == self._gap) & ~separators
-        counts = (~separators).astype(np.int64)
+        counts = (~separators).astype(np.int32)
         counts[unknown] += np.searchsorted([0x80, 0x800, 0x10000], characters[unknown], "right")
         spelled = characters[unknown].tobytes().decode("utf-32-le").encode()
         ids = np.repeat(pieces, counts)

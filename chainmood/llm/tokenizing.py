@@ -14,6 +14,7 @@ from chainmood.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, UNKNOWN, Piec
 from chainmood.llm.words import SPACE, encoded
 
 BATCH_BYTES = 8 * 2**20
+WORDS_PER_LATTICE = 40_000
 
 
 class Codec:
@@ -30,8 +31,8 @@ class Codec:
     def _surfaces(self) -> pa.Array:
         return pa.array(self._model.surfaces(), pa.binary())
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. No piece spans words, so each distinct word is segmented once."""
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All words, each with the spaces before it, and the number of each text's first word."""
         prefix, mark = b" " * self._model.dummy_prefix, SPACE_MARK.encode()
         spaced = [text and prefix + text.replace(mark, b" ") for text in encoded(texts)]
         data, text_starts = b"".join(spaced), offsets_of([len(text) for text in spaced])
@@ -41,11 +42,18 @@ class Codec:
         word_starts = np.flatnonzero(borders)
         buffers = [None, pa.py_buffer(word_starts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(word_starts) - 1, buffers)
+        return words.dictionary_encode(), np.searchsorted(word_starts, text_starts)
 
-        distinct = words.dictionary_encode()
-        segmented = self._segmenter.segment(distinct.dictionary.to_pylist())
-        ids = segmented.to_arrow().take(distinct.indices)
-        offsets = ids.offsets.take(np.searchsorted(word_starts, text_starts))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. No piece spans words, so each distinct word is segmented once."""
+        words, first_words = self._split(texts)
+        pa.default_memory_pool().release_unused()
+        parts = [
+            self._segmenter.segment(words.dictionary[start : start + WORDS_PER_LATTICE].to_pylist())
+            for start in range(0, len(words.dictionary) + 1, WORDS_PER_LATTICE)
+        ]
+        ids = pa.concat_arrays([part.to_arrow() for part in parts]).take(words.indices)
+        offsets = ids.offsets.take(first_words)
         return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
