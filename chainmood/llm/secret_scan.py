@@ -28,6 +28,9 @@ MIN_TOKEN_LENGTH = 20
 # Entropy sums are kept in integers of this scale, so that updating them never drifts.
 FIXED_POINT = 2**32
 
+# Long strings are handled in blocks of this many characters, never as one array of them all.
+BLOCK_CHARACTERS = 256
+
 
 @dataclass(frozen=True)
 class CharacterClass:
@@ -100,6 +103,12 @@ def _runs_of(alphabet: str, least: int) -> str:
     return f"{members}{{{least},}}"
 
 
+def _blocks(text: Column, overlap: int = 0) -> Column:
+    """A text in blocks, each followed by the next `overlap` characters, as far as there are any."""
+    ahead = f"(?=(.{{{overlap + 1},{overlap + BLOCK_CHARACTERS}}}))"
+    return F.regexp_extract_all(text, F.lit(f"(?s){ahead}.{{1,{BLOCK_CHARACTERS}}}"), 1)
+
+
 def peak_entropy(token: Column, alphabet: str, window: int) -> Column:
     """The highest Shannon entropy, in bits per character, of any window of a token.
 
@@ -138,9 +147,13 @@ def peak_entropy(token: Column, alphabet: str, window: int) -> Column:
 def _random_runs(tokens: Column, chars: CharacterClass, allow_list: Sequence[str]) -> Column:
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
 
+    def has_random_window(block: Column) -> Column:
+        return peak_entropy(block, chars.alphabet, chars.window) >= chars.min_bits
+
     def is_random(run: Column) -> Column:
-        entropy = peak_entropy(run.value, chars.alphabet, chars.window)
-        return ~run.value.rlike(f"^(?:{allowed})$") & (entropy >= chars.min_bits)
+        # Every window lies within a block, and the first random one settles a run of any length.
+        blocks = F.array_distinct(_blocks(run.value, overlap=chars.window - 1))
+        return ~run.value.rlike(f"^(?:{allowed})$") & F.exists(blocks, has_random_window)
 
     return F.filter(_matches_within(tokens, _runs_of(chars.alphabet, chars.window)), is_random)
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from chainmood.llm.secret_scan import (
     ALLOW_LIST,
     BASE_KINDS,
+    BLOCK_CHARACTERS,
+    CharacterClass,
     peak_entropy,
     redact_secrets,
     scan_secrets,
@@ -60,6 +62,15 @@ def test_each_class_finds_its_random_tokens_even_amid_padding(spark):
     ]
 
 
+def test_a_single_random_window_is_found_wherever_it_lies_in_a_long_run(spark):
+    all_different = CharacterClass("mixed", "stuvwxyz", window=8, min_bits=2.99)
+    padding = 2 * BLOCK_CHARACTERS
+    texts = ["s" * n + "stuvwxyz" + "z" * (padding - n) for n in range(padding + 1)]
+    near_miss = "stuvwxy" * BLOCK_CHARACTERS
+    found = spans_of(spark, [*texts, near_miss], classes=[all_different], allow_list=())
+    assert found == [[("mixed", 0, padding + 8)]] * len(texts) + [[]]
+
+
 def test_the_allow_list_suppresses_entropy_findings_only(spark):
     harmless = ["123e4567-e89b-12d3-a456-426614174f0c", "pack-my-box/with_5/dozen-liquor-jugs"]
     harmless += ["quickBrownFoxJumpsOverLazyDog", RANDOM_TOKEN + "EXAMPLE", "31415926535897932384"]
