@@ -199,20 +199,22 @@ def secret_spans(
 def redacted(text: Column, spans: Column, marker: str) -> Column:
     """The text with a marker for each run of overlapping or touching spans, given by start."""
 
-    def cut(chars: Column, reached: Column) -> Column:
+    def cut(blocks: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(chars, start + 1, end - start), "")
+            first, last = ((place / BLOCK_CHARACTERS).cast("int") for place in (start, end))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return around.substr(start % BLOCK_CHARACTERS + 1, end - start)
 
         def lead_up(span: Column, place: Column) -> Column:
             done = F.nvl(F.get(reached, place - 1), F.lit(0))
             opens_run = (place == 0) | (span.start > done)
             return F.when(opens_run, F.concat(between(done, span.start), F.lit(marker)))
 
-        rest = between(F.array_max(reached), F.size(chars))
+        rest = between(F.array_max(reached), F.size(blocks) * BLOCK_CHARACTERS)
         return F.concat(F.array_join(F.transform(spans, lead_up), ""), rest)
 
     ends = _running(spans["end"], F.greatest)
-    cleaned = let(F.split(text, ""), lambda chars: let(ends, lambda reached: cut(chars, reached)))
+    cleaned = let(_blocks(text), lambda blocks: let(ends, lambda reached: cut(blocks, reached)))
     return F.when(F.size(spans) > 0, cleaned).otherwise(text)
 
 

@@ -92,3 +92,10 @@ def test_overlapping_secrets_give_one_marker_without_python_or_a_shuffle(spark):
     assert_same_rows(redacted.drop("secrets"), enumerate(cases.values()))
     assert not slow_operators([physical_plan(redacted)])
     assert "Exchange" not in physical_plan(redacted)
+
+
+def test_redaction_keeps_every_other_character_wherever_the_secrets_lie(spark):
+    filler = "é😀\r\n\x00\u2028 " * BLOCK_CHARACTERS
+    gaps = [(filler[:n], filler[: n + 1], filler[: n % 3 * n]) for n in range(2 * BLOCK_CHARACTERS)]
+    redacted = redact_secrets(documents(spark, enumerate(map(HEX_TOKEN.join, gaps))))
+    assert [row.text for row in sorted(redacted.collect())] == list(map("[SECRET]".join, gaps))
