@@ -23,7 +23,6 @@ UNDETERMINED = "und"
 NGRAM_ORDERS = (2, 3, 4)
 PROBES = 3
 PROBE_BITS = 21
-MAX_LANGUAGES = 256
 COUNTED_BYTES = 2**21
 SCORED_BYTES = 2**17
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -66,14 +65,21 @@ def _count_ngrams(batch: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def train_language_filters(
-    docs: DataFrame, min_share: float = 5e-6, min_ratio: float = 0.25, slot_bits: int = 20
+    docs: DataFrame,
+    min_share: float = 5e-6,
+    min_ratio: float = 0.25,
+    slot_bits: int = 20,
+    max_filter_bytes: int = 32 * 2**20,
 ) -> LanguageFilters:
     """Build filters of `2 ** slot_bits` slots from all documents with a `lang` and a letter.
 
     An n-gram is typical of a language if it makes up `min_share` of its n-grams, and is at least
     `min_ratio` times as frequent there as in any other. Quotations and wrong labels therefore
     don't fill the filters as the corpus grows: none ever holds more than `1 / min_share` n-grams.
-    Counts stay on the cluster, and only the filters' bits are fetched.
+
+    Counts stay on the cluster, and only the filters' bits are fetched. Every task gets them, so if
+    they would exceed `max_filter_bytes` (by default, with over 256 languages) this raises a
+    `ValueError` rather than leave a language out.
     """
     if not 6 <= slot_bits <= PROBE_BITS:
         raise ValueError(f"slot_bits must lie between 6 and {PROBE_BITS}")
@@ -82,9 +88,9 @@ def train_language_filters(
     partial = map_portions(labelled, _count_ngrams, schema, limit=COUNTED_BYTES)
     counts = materialize(partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
     sizes = counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang")
-    totals = dict(sizes.limit(MAX_LANGUAGES + 1).collect())
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages")
+    if (needed := sizes.count() * 2**slot_bits // 8) > max_filter_bytes:
+        raise ValueError(f"The filters would take {needed} bytes, more than max_filter_bytes")
+    totals = dict(sizes.collect())
 
     number = F.array_position(F.lit(list(totals)).cast("array<string>"), F.col("lang")) - 1
     total = F.lit(list(totals.values())).cast("array<long>")[number]

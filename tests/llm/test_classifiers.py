@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from chainmood.execution import small_table
 from chainmood.llm.arrays import HashSet
@@ -141,3 +142,12 @@ def test_chance_hits_in_crowded_filters_are_discounted(spark):
     foreign = "".join(random.Random(5).choices([" ", *map(chr, range(0x4E00, 0x4F00))], k=30_000))
     assert filters.false_positive_rates.min() > 0.3
     assert np.abs(filters.coverage(pa.array([foreign]))).max() < 0.1
+
+
+def test_any_number_of_languages_is_learned_if_their_filters_fit(spark):
+    rows = [(n, "".join(chr(0x4E00 + 9 * n + k) for k in range(9)), f"l{n}") for n in range(300)]
+    docs = documents(spark, rows, ", lang string")
+    found = identify_language(docs, train_language_filters(docs, slot_bits=12)).collect()
+    assert [row.lang_pred for row in sorted(found)] == [lang for *_, lang in rows]
+    with pytest.raises(ValueError, match="max_filter_bytes"):
+        train_language_filters(docs, slot_bits=12, max_filter_bytes=299 * 2**12 // 8)
