@@ -12,7 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmood.execution import materialize
@@ -26,6 +26,7 @@ from chainmood.operators.joins import lookup_join
 # Added to the corpus size, so that no word is common merely because the corpus is tiny.
 PRIOR_WORDS = 50_000
 SCANNED_BYTES = 2**20
+BYTES_PER_WORD = 8
 MAX_CELLS = 2**20
 LEAK_COLUMNS = ("n_leaks", "item_id", "score", "similarity", "start_word", "end_word")
 
@@ -48,9 +49,24 @@ class Sensitivity:
     excerpt_words: int = 13
 
 
-def _word_surprise(docs: DataFrame, words: np.ndarray) -> np.ndarray:
-    """Minus log2 of each given word's share of all words in the corpus."""
-    vocabulary = HashSet(words)
+def _blocks(rows: DataFrame, key: str, size: Column, block_bytes: int) -> list[DataFrame]:
+    """Materialised rows, dealt by a distinct key into blocks of about `block_bytes` of `size`."""
+    count = math.ceil((rows.agg(F.sum(size)).first()[0] or 1) / block_bytes)
+    return [rows.where(F.pmod(F.xxhash64(key), F.lit(count)) == n) for n in range(count)]
+
+
+def _vocabulary(items: DataFrame) -> DataFrame:
+    """The hash of each distinct `word` of the items."""
+
+    def hash_words(batch: pa.RecordBatch) -> Iterator[Columns]:
+        yield [np.unique(Words.folded(batch["text"]).hashes().values.view(np.int64))]
+
+    return map_portions(items.select("text"), hash_words, "word long").distinct()
+
+
+def _word_surprise(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """Each `word` of a block with its `bits`: minus log2 of its share of the corpus's words."""
+    vocabulary = HashSet(words.toArrow()["word"].to_numpy().view(np.uint64))
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
         hashes = Words.folded(batch["text"]).hashes().values
@@ -62,7 +78,9 @@ def _word_surprise(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     totals = partial.groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(vocabulary) + 1)
     counts[totals["word"].to_numpy()] = totals["n"].to_numpy()
-    return np.log2((counts[-1] + PRIOR_WORDS) / (counts[vocabulary.find(words)[1]] + 1))
+    bits = np.log2((counts[-1] + PRIOR_WORDS) / (counts[:-1] + 1))
+    surprise = pa.table({"word": vocabulary.keys.view(np.int64), "bits": bits})
+    return materialize(docs.sparkSession.createDataFrame(surprise))
 
 
 def _slices(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Ragged:
@@ -128,11 +146,15 @@ class SeedIndex:
         return [column[leaked] for column in columns]
 
 
-def _block_leaks(docs: DataFrame, block: DataFrame, settings: Sensitivity) -> DataFrame:
+def _block_leaks(
+    docs: DataFrame, block: DataFrame, surprise: DataFrame, settings: Sensitivity
+) -> DataFrame:
     fetched, id_type = block.toArrow(), block.schema["item_id"].dataType.simpleString()
     item_ids = fetched["item_id"].combine_chunks()
     items = Words.folded(fetched["text"].combine_chunks()).hashes()
-    index = SeedIndex(items, _word_surprise(docs, items.values), settings)
+    used = surprise.join(_vocabulary(block), "word", "left_semi").toArrow().sort_by("word")
+    places = np.searchsorted(used["word"].to_numpy(), items.values.view(np.int64))
+    index = SeedIndex(items, used["bits"].to_numpy()[places], settings)
 
     def search(batch: pa.RecordBatch) -> Iterator[Columns]:
         for doc, item, *figures in index.leaks(Words.folded(batch["text"]).hashes()):
@@ -162,17 +184,21 @@ def find_leaks(
     passage as `start_word` and `end_word`; of equal alignments, the last. Words are lower-cased
     runs of letters and digits. Null texts match nothing. Equal items count once, by their least id.
 
-    The benchmark is measured and sent to the executors in blocks of about `block_bytes`. Each block
-    takes two map-only passes over all documents: one to count its words and one to search.
+    The benchmark's distinct words, to be counted, and then its items, to be searched for, are
+    measured and sent to the executors in blocks of about `block_bytes`. Each block takes one
+    map-only pass over all documents; by default one such pass counts a million words.
     """
     items = materialize(
         benchmark.where(F.col("text").isNotNull())
         .groupBy(F.make_valid_utf8("text").alias("text"))
         .agg(F.min("item_id").alias("item_id"))
     )
-    count = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    blocks = (items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == n) for n in range(count))
-    return reduce(DataFrame.union, [_block_leaks(docs, block, settings) for block in blocks])
+    words = materialize(_vocabulary(items))
+    word_blocks = _blocks(words, "word", F.lit(BYTES_PER_WORD), block_bytes)
+    surprise = reduce(DataFrame.union, [_word_surprise(docs, block) for block in word_blocks])
+    item_blocks = _blocks(items, "text", F.octet_length("text"), block_bytes)
+    leaks = [_block_leaks(docs, block, surprise, settings) for block in item_blocks]
+    return reduce(DataFrame.union, leaks)
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:

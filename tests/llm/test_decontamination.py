@@ -1,5 +1,7 @@
 """Benchmark items are found through edits, and similar but innocent text is left alone."""
 
+import random
+
 import pytest
 
 from chainmood.execution import small_table
@@ -42,6 +44,23 @@ def test_edited_copies_get_the_score_of_a_full_alignment(spark, benchmark, block
     )
 
 
+def test_the_corpus_is_counted_once_for_all_blocks_of_items(spark):
+    draw, words = random.Random(1), [f"w{n:02}" for n in range(100)]
+    items = [text_of(draw.choices(words, k=25)) for _ in range(30)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, enumerate(items))
+    benchmark = docs.withColumnRenamed("doc_id", "item_id")
+    found = find_leaks(docs.mapInArrow(tally, docs.schema), benchmark, block_bytes=1000)
+    assert_same_rows(found.select("doc_id", "item_id"), [(n, n) for n in range(30)])
+    assert rows_read.value == (1 + 3) * len(items)
+
+
 def test_an_item_in_most_documents_is_found_in_all_of_them(spark, benchmark):
     shouted = ", ".join(ITEMS[0]).upper()
     leaky = [(n, f"{text_of(prose(n, 5))}\n“{shouted}”") for n in range(200, 260)]
