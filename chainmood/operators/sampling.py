@@ -29,14 +29,16 @@ def split_random(quotes: DataFrame, test: float = 0.2, seed: int = 42) -> DataFr
     return quotes.withColumn("split_name", side).drop("row_id")
 
 
-def bounded_sample(rows: DataFrame, size: int, max_rows: int, seed: int) -> DataFrame:
-    """At most `max_rows` distinct rows of a table of `size`, each with its `count` of copies.
+def bounded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """At most `max_rows` distinct rows of a table, each with its `count` of copies.
 
     They are those with the least seeded hash of their values. A filter with a safe margin leaves
-    nearly all others behind in the scan, so only the sample is shuffled.
+    nearly all others behind in the scan, so only the sample is shuffled. The filter follows the
+    number of distinct rows, so that copies don't thin the sample out.
     """
+    distinct = rows.agg(F.approx_count_distinct(F.xxhash64(*rows.columns))).first()[0]
     draw = uniform_draw(F.struct(*rows.columns), seed)
-    likely = rows.where(draw < 2 * max_rows / max(size, 1))
+    likely = rows.where(draw < 2 * max_rows / max(distinct, 1))
     return likely.groupBy(*rows.columns).count().orderBy(draw).limit(max_rows)
 
 

@@ -180,14 +180,21 @@ def test_walk_forward_sees_only_the_past(runs, market):
 def test_the_training_sample_is_bounded_fair_and_blind_to_partitioning(spark):
     def drawn(partitions, max_rows):
         rows = spark.range(0, 9000, numPartitions=partitions).selectExpr("id div 3 AS x")
-        return sorted(bounded_sample(rows, 9000, max_rows, seed=1).collect())
+        return sorted(bounded_sample(rows, max_rows, seed=1).collect())
 
     assert drawn(1, 9000) == [(x, 3) for x in range(3000)]
     assert drawn(1, 600) == drawn(5, 600)
-    assert 300 < len(drawn(1, 600)) <= 600
+    assert len(drawn(1, 600)) == 600
     assert np.mean([row.x for row in drawn(1, 600)]) == pytest.approx(1500, abs=200)
 
 
+def test_copies_do_not_thin_the_training_sample_out(spark):
+    once = bounded_sample(spark.range(100).toDF("x"), 50, seed=1)
+    copied = bounded_sample(spark.range(100_000).selectExpr("id % 100 AS x"), 50, seed=1)
+    assert once.count() == 50
+    assert_same_rows(copied, once.selectExpr("x", "1000"))
+
+
 def test_a_bound_on_training_leaves_every_test_quote_scored(spark, runs, folders):
     forest = ForestSettings(trees=30, depth=10, max_training_rows=1500)
     rows = stress_forest_predictions(spark, folders["sample"], forest=forest).toPandas()
