@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from chainmood.execution import shared_folder
 from chainmood.operators.ordering import chronological
 from chainmood.schema import INDICATORS, QUOTE_SCHEMA, SENTIMENT_COLUMNS, SENTIMENT_SCHEMA
-from chainmood.sources.files import extend_file, staging_folder
+from chainmood.sources.files import extend_file, require_replaceable, staging_folder
 
 CLUSTER_COLUMNS = ("quote_date", *INDICATORS, "prediction")
 
@@ -28,7 +28,8 @@ class Export(NamedTuple):
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> Export:
-    """Replace a folder with the rows. Text keeps its spaces; empty text is quoted, null isn't."""
+    """Replace an export with the rows. Text keeps its spaces; empty text is quoted, null isn't."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 COPY_BUFFER_BYTES = 2**20
 
+# What Spark's writers leave in a folder: parts, partition folders, markers, checksums and staging.
+WRITTEN_BY_SPARK = "{part-*,*=*,_SUCCESS,_temporary,_*metadata,__magic*,.*.crc,.spark-staging-*}"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +32,15 @@ def same_place(spark: SparkSession, path: str, other: str) -> bool:
     return system.makeQualified(location).equals(other_system.makeQualified(other_location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless a path is free or holds only Spark's output, so a wrong path costs no files."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        output = spark._jvm.org.apache.hadoop.fs.GlobFilter(WRITTEN_BY_SPARK)
+        if len(system.listStatus(location, output)) < len(system.listStatus(location)):
+            raise FileExistsError(f"{path} holds files that no job wrote, so it isn't replaced")
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob pattern."""
     system, location = _locate(spark, pattern)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chainmood.execution import shared_folder
 from chainmood.schema import DELIVERY_SCHEMA, LINE_SCHEMA, PHASE_RANGE_SCHEMA, QUOTE_SCHEMA
-from chainmood.sources.files import staging_folder
+from chainmood.sources.files import require_replaceable, staging_folder
 
 TABLE_SCHEMAS = {
     "option_quotes": QUOTE_SCHEMA,
@@ -41,6 +41,7 @@ def with_row_id(table: DataFrame) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Write rows as a Parquet table in place of an earlier one, and return the stored rows."""
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partitions) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -13,6 +13,7 @@ from chainmood.plans import indicators_sql, ingestion, ingestion_sql, quality, q
 from chainmood.plans.indicators import phase_quotes_extract
 from chainmood.schema import LINE_SCHEMA, QUOTE_COLUMNS, SENTIMENT_COLUMNS
 from chainmood.sources.exports import read_export, write_csv, write_sample
+from chainmood.sources.tables import replace_table
 from chainmood.sources.vendor_files import CsvFiles, LineTable
 from tests.markets import HEADER, HEAVY_DAY, as_line, numbered, odd_files, odd_market, quote
 from tests.support import assert_same_rows, frame, read_csv_folder, write_files
@@ -142,6 +143,23 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     assert read_export(spark, written.path).dtypes == rows.dtypes
 
 
+@pytest.mark.parametrize("write", [write_csv, write_sample, replace_table])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("mine")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="no job wrote"):
+            write(spark.range(3), str(path))
+    assert list(tmp_path.iterdir()) == [notes]
+    assert notes.read_text() == "mine"
+
+
+def test_what_a_stopped_write_left_is_replaced(spark, tmp_path):
+    write_files(tmp_path / "_temporary" / "0", {"part-00001.parquet": ["cut short"]})
+    write_files(tmp_path / "year=2020", {"part-00000.parquet": ["cut short"]})
+    assert_same_rows(replace_table(spark.range(2), str(tmp_path)), [[0], [1]])
+
+
 def test_daily_sentiment_is_exported_in_date_order(runs):
     run = runs("daily_sentiment", "odd")
     written = read_csv_folder(run.output)
