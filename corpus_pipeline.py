@@ -5,7 +5,10 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the `
 unchanged. Empty tables give empty results.
 """
 
+import logging
 from collections.abc import Callable
+from functools import partial
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ from chainmood.llm.quality_rules import quality_rules
 from chainmood.llm.secret_scan import redact_secrets
 from chainmood.llm.simhash import drop_near_duplicates
 from chainmood.llm.tokenizing import encode
+from chainmood.sources.files import exists, same_place, settle_once
+
+log = logging.getLogger(__name__)
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -67,16 +73,40 @@ STAGES = [
 ]
 
 
+def _stored_once(
+    spark: SparkSession, output: str, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """A stage's table, which is computed unless its receipt shows that an earlier run finished it.
+
+    What a stopped attempt wrote is left alone, and the next one takes a numbered folder.
+    """
+
+    def store() -> dict:
+        folders = chain([name], (f"{name}-{attempt}" for attempt in count(2)))
+        folder = next(folder for folder in folders if not exists(spark, f"{output}/{folder}"))
+        compute().write.parquet(f"{output}/{folder}")
+        return {"folder": folder, "documents": spark.read.parquet(f"{output}/{folder}").count()}
+
+    receipt = settle_once(spark, f"{output}/{name}.json", store)
+    log.info("%d documents are left after %s", receipt["documents"], name)
+    return spark.read.parquet(f"{output}/{receipt['folder']}")
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, and return the last one's table.
 
     Each result is written as Parquet and read again, so a lost executor costs part of one stage at
-    most. The tables go under `output`, which must not hold them yet, or into the shared folder.
+    most. The tables go under `output` or into a new shared folder, each with a receipt
+    `<stage>.json` that gives its `folder` and number of `documents`.
+
+    Run again with the same `output`, the pipeline goes on after its last finished stage. Changed
+    documents therefore need a new `output`; one that belongs to another `sf_dir` is refused.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
+    source = settle_once(spark, f"{output}/source.json", lambda: {"folder": sf_dir})["folder"]
+    if not same_place(spark, source, sf_dir):
+        raise ValueError(f"{output} holds the stages of another corpus, {source}")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        docs = _stored_once(spark, output, name, partial(stage, spark, docs, sf_dir))
     return docs
