@@ -1,6 +1,7 @@
 """The corpus jobs on the sample tables, and the pipeline on a made-up corpus full of faults."""
 
 import hashlib
+import json
 import zlib
 from functools import partial
 
@@ -9,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from chainmood import cli
@@ -167,3 +169,29 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path, mod
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids").collect() == []
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    write_corpus(spark, tmp_path, [(n, "text") for n in range(5)], [])
+    output, started = tmp_path / "out", []
+
+    def run_with(folder=tmp_path, **conditions):
+        def stage(name, spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, partial(stage, n)) for n in conditions])
+        return corpus_pipeline.run(spark, str(folder), str(output))
+
+    with pytest.raises(PySparkException, match="stopped"):
+        run_with(first="doc_id > 0", second="assert_true(doc_id < 4, 'stopped') IS NULL")
+    spark.range(9).toDF("doc_id").write.parquet(f"{output}/second", mode="append")
+    result = run_with(first="doc_id > 0", second="doc_id < 4")
+
+    assert started == ["first", "second", "second"]
+    assert_same_rows(result.select("doc_id"), [[1], [2], [3]])
+    receipt = json.loads((output / "second.json").read_text())
+    assert receipt == {"folder": "second-2", "documents": 3}
+    write_corpus(spark, tmp_path / "other", [], [])
+    with pytest.raises(ValueError, match="another corpus"):
+        run_with(tmp_path / "other", first="doc_id > 0")
