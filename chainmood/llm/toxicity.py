@@ -2,7 +2,8 @@
 
 Each link is a logistic regression on a text's word counts and on the probabilities of the links
 before it. While training, those probabilities are out-of-fold predictions, so that a link learns
-how far to trust its predecessors on texts they haven't seen.
+how far to trust its predecessors on texts they haven't seen. The stem of a long word counts as a
+further word, so that inflected forms share their evidence in languages with few labels.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,6 +25,7 @@ CUE_WORDS = {
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "worthless"),
 }
 
+STEM_BYTES = 7
 MIN_LIFT = 2
 MAX_WORDS_PER_LINK = 5_000
 SHORT_TEXT_WORDS = 100
@@ -111,13 +113,14 @@ class ToxicityChain:
 
 
 def _word_hashes(texts: pa.Array) -> Ragged:
-    return Words.folded(texts).hashes()
+    return Words.folded(texts).hashes_and_stems(STEM_BYTES)
 
 
 def _telling_words(texts: WordCounts, labels: np.ndarray) -> np.ndarray:
     """The words that most clearly multiply a text's odds of being positive by over `MIN_LIFT`.
 
-    A word's likelihood ratio must exceed the number of words tried, so that few pass by chance.
+    Words are taken, clearest first, as long as the likelihood ratio exceeds the number of words
+    tried divided by the number taken. Few of them then pass by chance.
     """
     holders = np.bincount(texts.words, minlength=texts.size)
     positive = np.bincount(texts.words[labels[texts.rows]], minlength=texts.size)
@@ -125,9 +128,10 @@ def _telling_words(texts: WordCounts, labels: np.ndarray) -> np.ndarray:
     share = np.clip(positive / np.maximum(holders, 1), bar, 1 - 1e-9)
     evidence = positive * np.log(share / bar)
     evidence += (holders - positive) * np.log((1 - share) / (1 - bar))
-    clear = np.flatnonzero(evidence > np.log1p(texts.size))
+    ranked = np.argsort(-evidence, kind="stable")[:MAX_WORDS_PER_LINK]
+    clear = evidence[ranked] > np.log1p(texts.size / np.arange(1, len(ranked) + 1))
     chosen = np.zeros(texts.size, bool)
-    chosen[clear[np.argsort(-evidence[clear], kind="stable")[:MAX_WORDS_PER_LINK]]] = True
+    chosen[ranked[np.logical_and.accumulate(clear)]] = True
     return chosen
 
 

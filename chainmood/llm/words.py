@@ -69,7 +69,14 @@ class Words:
         np.add.at(hashes, owners, mix(further + mix(skipped.view(np.uint64))))
         return Ragged(mix(hashes), self.offsets)
 
-    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def hashes_and_stems(self, stem_bytes: int) -> Ragged:
+        """Like `hashes`, with a hash of the first `stem_bytes` (up to 8) before words that long."""
+        stemmed = np.flatnonzero(self._ends - self._starts >= stem_bytes)
+        stems = mix(self._eight_bytes(self._starts[stemmed], stem_bytes))
+        offsets = self.offsets + np.searchsorted(stemmed, self.offsets)
+        return Ragged(np.insert(self.hashes().values, stemmed, stems), offsets)
+
+    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         overlapping = np.ndarray(len(self._buffer) - 7, "<u8", self._buffer, strides=1)
         return overlapping[starts] & LOW_BYTES[np.minimum(lengths, 8)]
 

@@ -70,6 +70,17 @@ def test_cue_words_split_an_overall_label_into_categories(spark):
     assert (scores > 0.5).tolist() == [[True, False, True], [False, False, True], [False] * 3]
 
 
+def test_an_unseen_form_of_a_slur_is_known_by_its_stem(spark):
+    rows = [
+        (n, text_of(prose(n, 40), [f"snargle{n}"] * (n % 5 == 0)), int(n % 5 == 0))
+        for n in range(200)
+    ]
+    docs = documents(spark, rows, ", toxic int")
+    texts = pa.array(["you Snarglewort", None, "a snarling dog", "", "snargle"])
+    flagged = train_toxicity_chain(docs, docs).predict(texts)[:, 0] > 0.5
+    assert flagged.tolist() == [True, False, False, False, True]
+
+
 def test_an_out_of_fold_prediction_never_sees_its_own_label():
     hashes = Words(pa.array(["grunk" if n % 3 else "calm" for n in range(90)])).hashes()
     texts, labels = WordCounts.of([hashes], HashSet(hashes.values)), np.arange(90) % 3 > 0
