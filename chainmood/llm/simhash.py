@@ -30,7 +30,8 @@ from chainmood.operators.joins import lookup_join
 HASH_SEED = 42
 SHINGLES_PER_TALLY = 2**15
 EXPECTED_BUCKET_SIZE = 256
-BYTES_PER_NODE = 8 * len(BKForest._fields)
+BYTES_PER_NUMBER = 8
+BYTES_PER_NODE = BYTES_PER_NUMBER * len(BKForest._fields)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -72,9 +73,12 @@ def bucket_masks(blocks: int, radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _forest(members: pa.Table) -> BKForest:
+    return BKForest.build(members["bucket"].to_numpy(), members["fingerprint"].to_numpy())
+
+
 def _build_shard(members: pa.Table) -> pa.Table:
-    forest = BKForest.build(members["bucket"].to_numpy(), members["fingerprint"].to_numpy())
-    tree = pa.array([np.concatenate(forest)])
+    tree = pa.array([np.concatenate(_forest(members))])
     return members.select(["cell", "shard"])[:1].append_column("tree", tree)
 
 
@@ -88,6 +92,17 @@ def _entries(prints: DataFrame, masks: list[int], cells: int) -> DataFrame:
     )
 
 
+def _spanning_links(tree: BKForest, probes: BKForest, radius: int) -> pa.Table:
+    """At most one link per fingerprint, which together connect all matches of probes in a tree."""
+    both = np.concatenate((tree.fingerprints, probes.fingerprints))
+    prints, numbers = np.unique(both, return_inverse=True)
+    sets = UnionFind(len(prints))
+    for queries, nodes in tree.search(probes.buckets, probes.fingerprints, radius):
+        sets.join(numbers[len(tree.fingerprints) + queries], numbers[nodes])
+    linked = np.flatnonzero(sets.roots != np.arange(len(prints)))
+    return pa.table({"node": prints[linked], "root": prints[sets.roots[linked]]})
+
+
 def _search_shards(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for packed in zip(batch["tree"], batch["probes"]):
@@ -95,16 +110,21 @@ def _search_shards(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[p
                 BKForest(*np.split(arrays.values.to_numpy(), len(BKForest._fields)))
                 for arrays in packed
             )
-            both = np.concatenate((tree.fingerprints, probes.fingerprints))
-            prints, numbers = np.unique(both, return_inverse=True)
-            sets = UnionFind(len(prints))
-            for queries, nodes in tree.search(probes.buckets, probes.fingerprints, radius):
-                sets.join(numbers[len(tree.fingerprints) + queries], numbers[nodes])
-            if len(linked := np.flatnonzero(sets.roots != np.arange(len(prints)))):
-                yield pa.record_batch({"node": prints[linked], "root": prints[sets.roots[linked]]})
+            if len(links := _spanning_links(tree, probes, radius)):
+                yield from links.to_batches()
+
 
+def _links_in_place(entries: DataFrame, radius: int) -> DataFrame:
+    """Build and search the tree of each one-shard cell in one task, without storing it."""
 
-def _links_within_cells(entries: DataFrame, radius: int, broadcast: bool) -> DataFrame:
+    def search(members: pa.Table) -> pa.Table:
+        forest = _forest(members)
+        return _spanning_links(forest, forest, radius)
+
+    return entries.drop("shards").groupBy("cell").applyInArrow(search, LINK_SCHEMA)
+
+
+def _links_between_shards(entries: DataFrame, radius: int, max_broadcast_bytes: int) -> DataFrame:
     """Build a tree per shard of each cell, and let each shard search its own and the lower ones."""
     trees = materialize(
         entries.withColumn("shard", F.pmod(F.xxhash64("fingerprint"), "shards"))
@@ -112,10 +132,12 @@ def _links_within_cells(entries: DataFrame, radius: int, broadcast: bool) -> Dat
         .groupBy("cell", "shard")
         .applyInArrow(_build_shard, "cell long, shard long, tree array<long>")
     )
+    tree_bytes = BYTES_PER_NUMBER * (trees.agg(F.sum(F.size("tree"))).first()[0] or 0)
+    strategy = "broadcast" if tree_bytes < max_broadcast_bytes else "merge"
     searched = F.explode(F.sequence(F.lit(0), "shard")).alias("shard")
     return (
         trees.select("cell", F.col("tree").alias("probes"), searched)
-        .join(trees.hint("broadcast" if broadcast else "merge"), ["cell", "shard"])
+        .join(trees.hint(strategy), ["cell", "shard"])
         .select("tree", "probes")
         .mapInArrow(partial(_search_shards, radius=radius), LINK_SCHEMA)
     )
@@ -132,10 +154,13 @@ def hamming_links(
 
     Members of cells with over `max_shards` shards go on to a pass with finer blocks and a higher
     limit. Finer blocks leave fewer bits free within a bucket, so with radius 4 the fourth pass
-    has no such cell. Trees are broadcast if together they fit `max_broadcast_bytes`, and otherwise
-    shuffled to the shards that search them. No setting changes what is connected.
+    has no such cell.
+
+    Trees are broadcast if together they fit `max_broadcast_bytes`. Beyond that, a cell's only tree
+    is searched where it is built, and just those of split cells travel: by broadcast if they fit,
+    or else by shuffle. No setting changes what is connected.
     """
-    passes, blocks = [], 0
+    links, blocks = [], 0
     while True:
         count = prints.count()
         blocks = min(max(math.ceil(1.5 * blocks), block_count(count, radius)), 64)
@@ -145,10 +170,12 @@ def hamming_links(
         sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
         crowded, too_many = materialize(sizes.where("shards > 1")), F.col("shards") > max_shards
         entries = lookup_join(entries, crowded, ["cell"], "left").fillna(1, ["shards"])
-        small = nodes * BYTES_PER_NODE <= max_broadcast_bytes
-        passes.append(_links_within_cells(entries.where(~too_many), radius, broadcast=small))
+        if nodes * BYTES_PER_NODE >= max_broadcast_bytes:
+            links.append(_links_in_place(entries.where("shards = 1"), radius))
+            entries = entries.where("shards > 1")
+        links.append(_links_between_shards(entries.where(~too_many), radius, max_broadcast_bytes))
         if crowded.where(too_many).isEmpty():
-            return reduce(DataFrame.union, passes)
+            return reduce(DataFrame.union, links)
         prints = materialize(entries.where(too_many).select("fingerprint").distinct())
         max_shards *= 8
 

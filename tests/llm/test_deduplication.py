@@ -85,8 +85,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, [(7, text, "a"), (7, other, None), (None, third, "c")])
 
 
-@pytest.mark.parametrize(("max_shards", "max_bytes", "passes"), [(2, 0, 2), (32, 2**20, 1)])
-def test_a_crowd_of_near_copies_is_split_without_losing_links(spark, max_shards, max_bytes, passes):
+@pytest.mark.parametrize(
+    ("max_shards", "max_bytes", "passes", "in_place"),
+    [(2, 0, 2, True), (32, 100_000, 1, True), (32, 2**20, 1, False)],
+)
+def test_a_crowd_of_near_copies_is_split_without_losing_links(
+    spark, max_shards, max_bytes, passes, in_place
+):
     draw = np.random.default_rng(2)
     crowd = np.packbits(draw.random((500, 64)) < 0.06).view(np.uint64)
     loners = draw.integers(0, 2**64, 300, np.uint64)
@@ -97,6 +102,7 @@ def test_a_crowd_of_near_copies_is_split_without_losing_links(spark, max_shards,
     assert plain.components(prints.tolist(), pairs) == plain.hamming_components(prints.tolist(), 4)
     plan = physical_plan(links).split("== Initial Plan ==")[0]
     assert ("BroadcastHashJoin" in plan, plan.count("MapInArrow")) == (max_bytes > 0, passes)
+    assert ("FlatMapGroupsInArrow" in plan) == in_place
 
 
 @pytest.mark.parametrize(("count", "masks"), [(0, 5), (10**6, 5), (10**8, 15), (10**11, 70)])
