@@ -1,6 +1,7 @@
 """Substring and near-duplicate removal against brute force, however the work is split."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -101,7 +102,8 @@ def test_a_crowd_of_near_copies_is_split_without_losing_links(
     pairs = np.array(links.collect()).view(np.uint64).tolist()
     assert plain.components(prints.tolist(), pairs) == plain.hamming_components(prints.tolist(), 4)
     plan = physical_plan(links).split("== Initial Plan ==")[0]
-    assert ("BroadcastHashJoin" in plan, plan.count("MapInArrow")) == (max_bytes > 0, passes)
+    trees_broadcast = bool(re.search(r"BroadcastHashJoin \[cell#\w+, shard#", plan))
+    assert (trees_broadcast, plan.count("MapInArrow")) == (max_bytes > 0, passes)
     assert ("FlatMapGroupsInArrow" in plan) == in_place
 
 
